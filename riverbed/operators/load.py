@@ -112,15 +112,17 @@ def number_rows(df: DataFrame, order: Sequence[str], start: Column | int = 1, id
 
 
 def append_log(spark: SparkSession, path: str, rows: DataFrame, order: Sequence[str],
-               id_col: str = "id") -> DataFrame:
+               columns: Sequence[str] | None = None, id_col: str = "id") -> DataFrame:
     """Append ``rows`` to the log at ``path`` with ids continuing after the
-    largest stored id, numbered in ``order``. Never deduplicates."""
+    largest stored id, numbered in ``order``. Never deduplicates. ``columns``
+    are the stored columns (the id first); by default the id and all of ``rows``."""
     start = 1
     if table_exists(spark, path):
         top = spark.read.parquet(path).agg(F.max(id_col)).first()[0]
         start = (top or 0) + 1
     numbered = number_rows(rows, order, start=start, id_col=id_col)
-    numbered.select(id_col, *[c for c in rows.columns if c != id_col]).write.mode("append").parquet(path)
+    columns = list(columns) if columns else [id_col] + [c for c in rows.columns if c != id_col]
+    numbered.select(*columns).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -196,12 +198,14 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def conform(batch: DataFrame, schema: T.StructType, required: Sequence[str],
             max_lengths: Mapping[str, int] | None = None,
-            defaults: Mapping[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
+            defaults: Mapping[str, Column] | None = None,
+            carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Cast ``batch`` to ``schema`` and split it into conforming and rejected rows.
 
     Omitted columns take ``defaults`` (else NULL). A row is rejected when a
     ``required`` column is NULL or a string is longer (in code points) than its
-    ``max_lengths`` entry; rejected rows carry the broken rules in ``reasons``."""
+    ``max_lengths`` entry; rejected rows carry the broken rules in ``reasons``.
+    ``carry`` columns (such as ordering columns) pass through unchanged."""
     defaults = defaults or {}
     cols = []
     for f in schema.fields:
@@ -212,7 +216,7 @@ def conform(batch: DataFrame, schema: T.StructType, required: Sequence[str],
         else:
             c = defaults.get(f.name, F.lit(None)).cast(f.dataType)
         cols.append(c.alias(f.name))
-    typed = batch.select(*cols)
+    typed = batch.select(*cols, *[F.col(c) for c in carry if c not in schema.fieldNames()])
     rules = [F.when(F.col(c).isNull(), F.lit(f"{c}_null")) for c in required]
     rules += [F.when(F.char_length(F.col(c)) > n, F.lit(f"{c}_too_long")) for c, n in (max_lengths or {}).items()]
     reasons = F.filter(F.array(*rules), lambda r: r.isNotNull()) if rules else F.array().cast("array<string>")
@@ -220,3 +224,32 @@ def conform(batch: DataFrame, schema: T.StructType, required: Sequence[str],
     good = marked.filter(F.size("reasons") == 0).drop("reasons")
     bad = marked.filter(F.size("reasons") > 0)
     return good, bad
+
+
+def load_insert_missing(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
+                        keys: Sequence[str], order: Sequence[str], required: Sequence[str] = (),
+                        max_lengths: Mapping[str, int] | None = None,
+                        quarantine: str | None = None) -> DataFrame:
+    """Insert-if-absent of ``batch`` into the keyed table at ``path``.
+
+    Creates or widens the table first, sets rows that break its contract apart
+    (written to ``quarantine``), then appends the first row of every key not yet
+    stored. Replaying the same batch appends nothing. Returns the table."""
+    ensure_table(spark, path, schema)
+    good, bad = conform(batch, schema, list(keys) + list(required), max_lengths, carry=order)
+    if quarantine:
+        bad.write.mode("overwrite").parquet(quarantine)
+    target = spark.read.schema(schema).parquet(path)
+    new_rows = insert_missing(target, good, keys, order).select(*schema.fieldNames())
+    new_rows.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def load_upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
+                keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Upsert of ``batch`` into the keyed table at ``path``, last row by ``order``
+    winning within the batch. Replaying the same batch gives the same table."""
+    ensure_table(spark, path, schema)
+    target = spark.read.schema(schema).parquet(path)
+    write_state(upsert(target, batch, keys, order, on_duplicate="last"), path, sort_by=keys)
+    return spark.read.schema(schema).parquet(path)

@@ -26,7 +26,8 @@ SESSION_SETTINGS = {
 
 def build_session(master: str | None = None, app_name: str = "riverbed", **settings: str) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in {**SESSION_SETTINGS, **settings}.items():
