@@ -87,19 +87,24 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def summary(creatures: DataFrame, types: DataFrame, stats: DataFrame, abilities: DataFrame) -> DataFrame:
-    """One enriched row per base creature: types, stats, tiers and roles, and
-    its abilities joined in slot order, greatest hidden ability and count."""
-    ab = summarize_children(ability_rows(abilities), "pokemon_id", "ability_name", "slot", "is_hidden")
+def summary_from_models(base: DataFrame, slots: DataFrame, pivot: DataFrame, abilities: DataFrame) -> DataFrame:
+    """The summary from the four shaped models: abilities are aggregated per
+    creature before the joins, so every base row survives exactly once."""
+    ab = summarize_children(abilities, "pokemon_id", "ability_name", "slot", "is_hidden")
     ab = ab.select("pokemon_id", F.col("joined").alias("abilities"), F.col("flagged_max").alias("hidden_ability"),
                    F.col("rows").alias("ability_count"))
-    joined = (base_model(creatures)
-              .join(type_slots(types), "pokemon_id", "left")
-              .join(stat_pivot(stats), "pokemon_id", "left")
+    joined = (base.join(slots, "pokemon_id", "left")
+              .join(pivot, "pokemon_id", "left")
               .join(ab, "pokemon_id", "left"))
     return classify(joined).select(*SUMMARY_COLUMNS)
 
 
+def summary(creatures: DataFrame, types: DataFrame, stats: DataFrame, abilities: DataFrame) -> DataFrame:
+    """One enriched row per base creature: types, stats, tiers and roles, and
+    its abilities joined in slot order, greatest hidden ability and count."""
+    return summary_from_models(base_model(creatures), type_slots(types), stat_pivot(stats), ability_rows(abilities))
+
+
 def type_combination_counts(creatures: DataFrame, types: DataFrame, stats: DataFrame) -> DataFrame:
     """Number of creatures per type combination and power tier."""
     base = base_model(creatures).select("pokemon_id")

@@ -118,6 +118,12 @@ def focus_monthly(snapshots: DataFrame, points: DataFrame, app_ids: Sequence[int
     return _join_monthly(apps, monthly, small_apps=True)
 
 
+def focus_monthly_from_models(focus: DataFrame, monthly: DataFrame, small_focus: bool = True) -> DataFrame:
+    """The focus monthly model from the focus games and monthly players models.
+    The focus model holds one row per listed id, so it is broadcast."""
+    return _join_monthly(focus, monthly, small_apps=small_focus)
+
+
 def catalog_monthly(snapshots: DataFrame, points: DataFrame) -> DataFrame:
     """Monthly figures joined to current details for every app whose latest
     snapshot succeeded."""

@@ -64,8 +64,13 @@ def daily_quality(daily: DataFrame, hourly: DataFrame) -> DataFrame:
     """Reported daily values against the hourly rollup, with signed deltas
     (reported minus derived). Days only the hourly side has are dropped; a
     reported day without hours has NULL deltas and samples."""
-    reported = daily_model(daily).select(*PLACE_DAY, *DAILY_MEASURES)
-    derived = daily_from_hourly(hourly).select(
+    return quality_from_models(daily_model(daily), daily_from_hourly(hourly))
+
+
+def quality_from_models(daily: DataFrame, rollup: DataFrame) -> DataFrame:
+    """The reconciliation from the daily model and the hourly rollup model."""
+    reported = daily.select(*PLACE_DAY, *DAILY_MEASURES)
+    derived = rollup.select(
         *PLACE_DAY, "temperature_2m_max_from_hourly", "temperature_2m_min_from_hourly",
         "precipitation_sum_from_hourly", "hourly_samples")
     joined = reported.join(derived, PLACE_DAY, "left")

@@ -26,16 +26,20 @@ def _dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_weather_hourly(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> str:
+def stream_weather_hourly(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                          period: str = "month") -> str:
     """Insert-if-absent of hourly rows as they land: per (time, latitude,
     longitude) the row with the smallest inserted_at, then load_seq, even when
-    it arrives after another row of its key. Partitioned by the day of time."""
+    it arrives after another row of its key. Partitioned by the ``period``
+    (``month`` or ``day``) of time: a forecast load covers 17 days, so a batch
+    touches one or two months."""
     table, checkpoint = _dirs(spark, source_dir, "weather_hourly")
+    part = F.trunc(F.to_date("time"), "month") if period == "month" else F.to_date("time")
     stream = landing_stream(spark, source_dir, "weather_hourly", LANDING_SCHEMAS["weather_hourly"],
-                            max_files_per_trigger).withColumn("day", F.to_date("time"))
+                            max_files_per_trigger).withColumn("period", part)
     keys = ["time", "latitude", "longitude"]
     run_to_end(stream, checkpoint,
-               keyed_handler(table, "day", lambda df: keep_first(df, keys, ["inserted_at", "load_seq"])))
+               keyed_handler(table, "period", lambda df: keep_first(df, keys, ["inserted_at", "load_seq"])))
     return table
 
 
@@ -91,7 +95,7 @@ def stream_fetch_outcomes(spark: SparkSession, source_dir: str, max_files_per_tr
 def weather_hourly_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keyed hourly table maintained by the stream."""
     table = stream_weather_hourly(spark, source_dir)
-    return spark.read.parquet(table).drop("load_seq", "day")
+    return spark.read.parquet(table).drop("load_seq", "period")
 
 
 def player_counts_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
