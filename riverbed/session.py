@@ -69,6 +69,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Version of the folder layout of written tables, stream progress and state.
+# Raised whenever a table's layout changes, so saved progress of an older
+# layout is never resumed against a new one.
+LAYOUT_VERSION = 2
+
+
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     """Folder holding the tables built from one input folder.
 
@@ -78,4 +84,4 @@ def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     source_dir = source_dir.rstrip("/")
     digest = hashlib.sha256(source_dir.encode("utf-8")).hexdigest()[:12]
     base = os.path.basename(source_dir) or "root"
-    return f"{shared_dir(spark)}/riverbed-warehouse/{base}-{digest}"
+    return f"{shared_dir(spark)}/riverbed-warehouse/v{LAYOUT_VERSION}/{base}-{digest}"
