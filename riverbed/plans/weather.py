@@ -11,7 +11,7 @@ Models: ``settle_hourly`` / ``settle_daily`` (the keyed raw tables),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.aggregate import rollup_daily
@@ -86,6 +86,30 @@ def quality_from_models(daily: DataFrame, rollup: DataFrame) -> DataFrame:
     )
 
 
+def forecast_revisions(hourly: DataFrame) -> DataFrame:
+    """How later loads revise first-written hourly forecasts, per place and day.
+
+    For every hour and place, the first-written row is the stored value; rows
+    of later loads (other load sequences) are re-deliveries. Per place and
+    local date: hours delivered again, hours whose temperature changed (NULL
+    against a value counts as a change), and the largest absolute change."""
+    w = Window.partitionBy(*HOURLY_KEYS).orderBy(F.col("inserted_at").asc(), F.col("load_seq").asc())
+    first = F.first("temperature_2m").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    first_seq = F.first("load_seq").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    marked = hourly.select(*HOURLY_KEYS, "temperature_2m", "load_seq", first.alias("first_temp"),
+                           first_seq.alias("first_seq"))
+    later = F.col("load_seq") != F.col("first_seq")
+    per_key = marked.groupBy(*HOURLY_KEYS).agg(
+        F.max(later).alias("redelivered"),
+        F.max(later & ~F.col("temperature_2m").eqNullSafe(F.col("first_temp"))).alias("revised"),
+        F.max(F.when(later, F.abs(F.col("temperature_2m") - F.col("first_temp")))).alias("largest"))
+    return per_key.groupBy("latitude", "longitude", F.to_date("time").alias("observed_date")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if("redelivered").alias("hours_redelivered"),
+        F.count_if("revised").alias("hours_revised"),
+        F.max("largest").alias("max_abs_temperature_revision"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -136,6 +160,11 @@ def weather_daily_quality(spark: SparkSession, source_dir: str) -> DataFrame:
                          "weather_daily_quality", [("observed_date", "not_null")])
 
 
+def weather_forecast_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revisions of first-written hourly forecasts by later loads, per place and day."""
+    return forecast_revisions(read_table(spark, source_dir, "weather_hourly"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _FIRST_HOURLY = """
@@ -193,3 +222,19 @@ SELECT d.date AS observed_date, d.latitude, d.longitude,
        r.hourly_samples
 FROM daily d LEFT JOIN rollup r
   ON d.date = r.observed_date AND d.latitude = r.latitude AND d.longitude = r.longitude"""
+
+FORECAST_REVISIONS_SQL = """
+WITH marked AS (
+  SELECT time, latitude, longitude, temperature_2m, load_seq,
+         first(temperature_2m ORDER BY inserted_at, load_seq) OVER k AS first_temp,
+         first(load_seq ORDER BY inserted_at, load_seq) OVER k AS first_seq
+  FROM weather_hourly WINDOW k AS (PARTITION BY time, latitude, longitude)),
+per_key AS (
+  SELECT time, latitude, longitude, bool_or(load_seq <> first_seq) AS redelivered,
+         bool_or(load_seq <> first_seq AND temperature_2m IS DISTINCT FROM first_temp) AS revised,
+         max(CASE WHEN load_seq <> first_seq THEN abs(temperature_2m - first_temp) END) AS largest
+  FROM marked GROUP BY 1, 2, 3)
+SELECT latitude, longitude, CAST(timezone('UTC', time) AS DATE) AS observed_date, count(*) AS hours,
+       count(*) FILTER (WHERE redelivered) AS hours_redelivered, count(*) FILTER (WHERE revised) AS hours_revised,
+       max(largest) AS max_abs_temperature_revision
+FROM per_key GROUP BY 1, 2, 3"""

@@ -28,6 +28,7 @@ CASES = [
     (weather.weather_daily_model, weather.DAILY_MODEL_SQL),
     (weather.weather_daily_from_hourly, weather.DAILY_FROM_HOURLY_SQL),
     (weather.weather_daily_quality, weather.DAILY_QUALITY_SQL),
+    (weather.weather_forecast_revisions, weather.FORECAST_REVISIONS_SQL),
     (creatures.creature_base, creatures.BASE_SQL),
     (creatures.creature_type_slots, creatures.TYPE_SLOTS_SQL),
     (creatures.creature_stat_pivot, creatures.STAT_PIVOT_SQL),
