@@ -69,6 +69,11 @@ def series_mismatches(parsed: DataFrame) -> DataFrame:
     return found.select("response_id", F.explode("m").alias("m")).select("response_id", "m.*")
 
 
+def check_aligned(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split parsed forecasts into accepted responses and the mismatch report."""
+    return accepted_forecasts(parsed), series_mismatches(parsed)
+
+
 def accepted_forecasts(parsed: DataFrame) -> DataFrame:
     """Responses whose every present series matches its axis in both blocks.
 

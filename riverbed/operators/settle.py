@@ -48,3 +48,8 @@ def last_written(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Settle a landing last-write-wins by its load time and load sequence."""
     stamp = "ingested_at" if "ingested_at" in df.columns else "inserted_at"
     return keep_latest(df, keys, [stamp, "load_seq"]).drop("load_seq")
+
+
+def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Latest row per key by ``order`` (the newest first); see ``keep_latest``."""
+    return keep_latest(df, keys, order)

@@ -16,6 +16,7 @@ from riverbed.functions.logic import (POWER_DEFAULT, POWER_TIERS, SPEED_DEFAULT,
 from riverbed.operators.aggregate import pivot_max, summarize_children
 from riverbed.operators.load import publish_model
 from riverbed.operators.settle import first_written
+from riverbed.operators.transform import enrich, project_typed
 from riverbed.session import warehouse_dir
 from riverbed.sources.tables import read_table
 
@@ -33,36 +34,56 @@ NAME_LIMIT = 100
 POWER_TIER_VALUES = ("Legendary", "Strong", "Average", "Weak")
 
 
+SETTLE_KEYS = {
+    "creatures": ["id"],
+    "creature_types": ["pokemon_id", "slot"],
+    "creature_stats": ["pokemon_id", "stat_name"],
+    "creature_abilities": ["pokemon_id", "slot"],
+}
+
+
 def base_model(creatures: DataFrame) -> DataFrame:
     """One typed row per creature; the name is cut to 100 code points."""
-    settled = first_written(creatures, ["id"])
-    return settled.select(
-        F.col("id").alias("pokemon_id"),
-        F.substring("name", 1, NAME_LIMIT).alias("pokemon_name"),
-        F.col("height").alias("height_decimeters"),
-        F.col("weight").alias("weight_hectograms"),
-        "base_experience",
-        F.col("sprite_front_default").alias("sprite_url"),
-    )
+    return base_from_settled(first_written(creatures, SETTLE_KEYS["creatures"]))
+
+
+def base_from_settled(settled: DataFrame) -> DataFrame:
+    return project_typed(settled, {
+        "pokemon_id": "id",
+        "pokemon_name": F.substring("name", 1, NAME_LIMIT),
+        "height_decimeters": "height",
+        "weight_hectograms": "weight",
+        "base_experience": "base_experience",
+        "sprite_url": "sprite_front_default",
+    })
 
 
 def type_slots(types: DataFrame) -> DataFrame:
     """Primary and secondary type per creature (slots 1 and 2); other slots
     still give the creature its row."""
-    settled = first_written(types, ["pokemon_id", "slot"])
+    return slots_from_settled(first_written(types, SETTLE_KEYS["creature_types"]))
+
+
+def slots_from_settled(settled: DataFrame) -> DataFrame:
     return pivot_max(settled, "pokemon_id", "slot", "type_name", TYPE_SLOTS)
 
 
 def stat_pivot(stats: DataFrame) -> DataFrame:
     """The six named base stats as columns, and their total (NULL if any is missing)."""
-    settled = first_written(stats, ["pokemon_id", "stat_name"])
+    return pivot_from_settled(first_written(stats, SETTLE_KEYS["creature_stats"]))
+
+
+def pivot_from_settled(settled: DataFrame) -> DataFrame:
     pivoted = pivot_max(settled, "pokemon_id", "stat_name", "base_stat", STAT_COLUMNS)
     return pivoted.withColumn("total_stats", row_total([F.col(c) for c in STAT_COLUMNS.values()]))
 
 
 def ability_rows(abilities: DataFrame) -> DataFrame:
     """One row per creature and ability slot; a NULL hidden flag is false."""
-    settled = first_written(abilities, ["pokemon_id", "slot"])
+    return abilities_from_settled(first_written(abilities, SETTLE_KEYS["creature_abilities"]))
+
+
+def abilities_from_settled(settled: DataFrame) -> DataFrame:
     return settled.select("pokemon_id", "slot", "ability_name",
                           F.coalesce(F.col("is_hidden"), F.lit(False)).alias("is_hidden"))
 
@@ -93,9 +114,7 @@ def summary_from_models(base: DataFrame, slots: DataFrame, pivot: DataFrame, abi
     ab = summarize_children(abilities, "pokemon_id", "ability_name", "slot", "is_hidden")
     ab = ab.select("pokemon_id", F.col("joined").alias("abilities"), F.col("flagged_max").alias("hidden_ability"),
                    F.col("rows").alias("ability_count"))
-    joined = (base.join(slots, "pokemon_id", "left")
-              .join(pivot, "pokemon_id", "left")
-              .join(ab, "pokemon_id", "left"))
+    joined = enrich(base, [slots, pivot, ab], "pokemon_id")
     return classify(joined).select(*SUMMARY_COLUMNS)
 
 

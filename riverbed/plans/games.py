@@ -24,6 +24,7 @@ from riverbed.functions.json import json_int, json_text
 from riverbed.operators.aggregate import rollup_monthly
 from riverbed.operators.load import materialize, publish_model, write_state
 from riverbed.operators.settle import keep_latest, last_written
+from riverbed.operators.transform import attach_metrics, keep_keys
 from riverbed.session import warehouse_dir
 from riverbed.sources.tables import read_table
 
@@ -80,7 +81,12 @@ def current_app_details(snapshots: DataFrame) -> DataFrame:
     """Latest snapshot per app, kept only if that fetch succeeded: an app whose
     latest fetch failed has no row."""
     latest = keep_latest(snapshots, SNAPSHOT_KEYS, ["ingested_at", "load_seq"])
-    return typed_details(latest.filter(F.col("success") == F.lit(True)))
+    return details_from_keyed(latest)
+
+
+def details_from_keyed(keyed: DataFrame) -> DataFrame:
+    """Current app details from the keyed app details table (latest per app)."""
+    return typed_details(keyed.filter(F.col("success") == F.lit(True)))
 
 
 def last_good_app_details(snapshots: DataFrame) -> DataFrame:
@@ -94,20 +100,25 @@ def monthly_players(points: DataFrame, source: str = SERIES_SOURCE) -> DataFrame
     non-NULL counts (2 places, half away from zero), peak, minimum and the row
     count, NULL counts included."""
     settled = settle_player_counts(points.filter(F.col("source") == F.lit(source)))
-    return rollup_monthly(settled, "appid", "observed_at", "concurrent_players")
+    return monthly_from_settled(settled, source)
+
+
+def monthly_from_settled(series: DataFrame, source: str = SERIES_SOURCE) -> DataFrame:
+    """Monthly figures from the keyed player series table."""
+    kept = series.filter(F.col("source") == F.lit(source))
+    return rollup_monthly(kept, "appid", "observed_at", "concurrent_players")
 
 
 def focus_games(details: DataFrame, app_ids: Sequence[int] = FOCUS_APP_IDS) -> DataFrame:
     """Current app details of the focus apps."""
-    return details.filter(F.col("app_id").isin(*[int(a) for a in app_ids]))
+    return keep_keys(details, "app_id", app_ids)
 
 
 def _join_monthly(apps: DataFrame, monthly: DataFrame, small_apps: bool) -> DataFrame:
+    """``small_apps`` holds at most one row per listed id: a bounded side,
+    safe to broadcast."""
     apps = apps.select("app_id", "app_name", "app_type", "is_free", "price_currency", "price_final_cents")
-    if small_apps:
-        # At most one row per listed id: a bounded side, safe to broadcast.
-        apps = F.broadcast(apps)
-    return monthly.join(apps, "app_id", "inner").select(*MONTHLY_JOINED_COLUMNS)
+    return attach_metrics(apps, monthly, "app_id", small_catalog=small_apps).select(*MONTHLY_JOINED_COLUMNS)
 
 
 def focus_monthly(snapshots: DataFrame, points: DataFrame, app_ids: Sequence[int] = FOCUS_APP_IDS) -> DataFrame:

@@ -61,9 +61,12 @@ def load_forecasts(spark: SparkSession, source_dir: str) -> dict[str, str]:
     loaded in both blocks or in neither; if a stop falls between the two
     writes, replaying inserts what is missing. Returns the table folders."""
     wh = _wh(spark, source_dir)
-    responses = read_table(spark, source_dir, "api_responses").persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = N.parse_forecasts(read_table(spark, source_dir, "api_responses")).drop("body").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        hourly, daily, rejects = forecast_rows(responses)
+        accepted, rejects = N.check_aligned(parsed)
+        hourly = N.unnest_parallel(accepted, "hourly", "timestamp", "time")
+        daily = N.unnest_parallel(accepted, "daily", "date", "date")
         rejects.write.mode("overwrite").parquet(f"{wh}/quarantine/weather_forecast_rejects")
         paths = {"hourly": f"{wh}/raw/weather_hourly_ingested", "daily": f"{wh}/raw/weather_daily_ingested"}
         load_insert_missing(spark, paths["hourly"], WEATHER_HOURLY_COLUMNS, hourly,
@@ -73,7 +76,7 @@ def load_forecasts(spark: SparkSession, source_dir: str) -> dict[str, str]:
                             ["date", "latitude", "longitude"], FIRST_FETCH,
                             quarantine=f"{wh}/quarantine/weather_daily_rows")
     finally:
-        responses.unpersist()
+        parsed.unpersist()
     return paths
 
 
@@ -108,7 +111,11 @@ CREATURE_TABLES = {
 
 def creature_rows(responses: DataFrame) -> dict[str, DataFrame]:
     """Parent and child rows of the stored creature documents."""
-    docs = N.parse_creatures(responses)
+    return creature_rows_of(N.parse_creatures(responses))
+
+
+def creature_rows_of(docs: DataFrame) -> dict[str, DataFrame]:
+    """Parent and child rows of parsed creature documents."""
     return {
         "creatures": N.flatten_entity(docs),
         "creature_types": N.creature_types(docs),
@@ -121,16 +128,16 @@ def load_creatures(spark: SparkSession, source_dir: str) -> dict[str, str]:
     """Load the four creature tables of one batch, insert-if-absent, with rows
     breaking a table's contract set apart. Returns the table folders."""
     wh = _wh(spark, source_dir)
-    responses = read_table(spark, source_dir, "api_responses").persist(StorageLevel.MEMORY_AND_DISK)
+    docs = N.parse_creatures(read_table(spark, source_dir, "api_responses")).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {}
     try:
-        rows = creature_rows(responses)
+        rows = creature_rows_of(docs)
         for name, (schema, keys, required, lengths) in CREATURE_TABLES.items():
             paths[name] = f"{wh}/raw/{name}_ingested"
             load_insert_missing(spark, paths[name], schema, rows[name], keys, FIRST_FETCH, required, lengths,
                                 quarantine=f"{wh}/quarantine/{name}_rows")
     finally:
-        responses.unpersist()
+        docs.unpersist()
     return paths
 
 
@@ -169,7 +176,7 @@ def _json_keep_nulls(*cols):
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def fetch_log_rows(responses: DataFrame) -> DataFrame:
+def audit_rows(responses: DataFrame) -> DataFrame:
     """One audit row per game-source response: outcome, error and a JSON summary
     (``name`` for app details, ``points`` for chart data, ``excerpt`` for probes)."""
     details = N.unwrap_envelope(responses).select(
@@ -199,7 +206,7 @@ def fetch_log_rows(responses: DataFrame) -> DataFrame:
 def game_fetch_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The audit log of every stored game-source fetch, ids 1..n by fetch time
     then response id, written as the log table."""
-    rows = fetch_log_rows(read_table(spark, source_dir, "api_responses"))
+    rows = audit_rows(read_table(spark, source_dir, "api_responses"))
     numbered = number_rows(rows, ["fetched_at", "response_id"]).select(*FETCH_LOG_COLUMNS.fieldNames())
     path = f"{_wh(spark, source_dir)}/logs/game_fetch_log"
     numbered.write.mode("overwrite").parquet(path)
@@ -217,7 +224,7 @@ def game_details_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     responses = read_table(spark, source_dir, "api_responses")
     rows = app_detail_rows(responses).withColumn("pos", F.lit(0))
     table = load_upsert(spark, f"{wh}/raw/app_details_ingested", APP_DETAILS_COLUMNS, rows, ["appid"], LAST_FETCH)
-    log = fetch_log_rows(responses.filter(F.col("source") == "steam_store_appdetails"))
+    log = audit_rows(responses.filter(F.col("source") == "steam_store_appdetails"))
     append_log(spark, f"{wh}/logs/fetch_log", log, ["fetched_at", "response_id"], FETCH_LOG_COLUMNS.fieldNames())
     return table
 
@@ -230,7 +237,7 @@ def player_series_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     points = N.explode_points(N.decode_points(responses))
     table = load_upsert(spark, f"{wh}/raw/player_series_ingested", PLAYER_SERIES_COLUMNS, points,
                         ["source", "appid", "observed_at"], LAST_FETCH)
-    log = fetch_log_rows(responses.filter(F.col("source") == "steamcharts_chart_data"))
+    log = audit_rows(responses.filter(F.col("source") == "steamcharts_chart_data"))
     append_log(spark, f"{wh}/logs/fetch_log", log, ["fetched_at", "response_id"], FETCH_LOG_COLUMNS.fieldNames())
     return table
 

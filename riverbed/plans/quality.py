@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,38 +62,63 @@ def _suite() -> list[Check]:
 DECLARED_SUITE: tuple[Check, ...] = tuple(_suite())
 
 
-def build_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Every model and settled creature table the declared suite names, as lazy frames."""
+def build_models(spark: SparkSession, source_dir: str) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """Every model and settled creature table the declared suite names, as
+    lazy frames, and the persisted settled landings they share (release them
+    with ``unpersist`` when done).
+
+    Each landing is settled once and persisted, and every model reads the
+    settled frame, so a landing used by several models is scanned and
+    shuffled once."""
     t = {n: read_table(spark, source_dir, n) for n in (
         "raw_customers", "weather_hourly", "weather_daily", "app_snapshots", "player_counts",
         "creatures", "creature_types", "creature_stats", "creature_abilities")}
-    details = games.current_app_details(t["app_snapshots"])
-    return {
+    keep = StorageLevel.MEMORY_AND_DISK
+    hourly = weather.settle_hourly(t["weather_hourly"]).persist(keep)
+    daily = weather.settle_daily(t["weather_daily"]).persist(keep)
+    series = games.settle_player_counts(t["player_counts"]).persist(keep)
+    keyed = games.settle_app_snapshots(t["app_snapshots"]).persist(keep)
+    settled = {n: first_written(t[n], keys).persist(keep) for n, keys in creatures.SETTLE_KEYS.items()}
+    details = games.details_from_keyed(keyed)
+    monthly = games.monthly_from_settled(series)
+    daily_m = weather.daily_from_settled(daily)
+    rollup = weather.rollup_from_settled(hourly)
+    base = creatures.base_from_settled(settled["creatures"])
+    slots = creatures.slots_from_settled(settled["creature_types"])
+    pivot = creatures.pivot_from_settled(settled["creature_stats"])
+    abilities = creatures.abilities_from_settled(settled["creature_abilities"])
+    focus = games.focus_games(details)
+    models = {
         "customer_summary": customers.summary(t["raw_customers"]),
-        "weather_hourly_model": weather.hourly_model(t["weather_hourly"]),
-        "weather_daily_model": weather.daily_model(t["weather_daily"]),
-        "weather_daily_from_hourly": weather.daily_from_hourly(t["weather_hourly"]),
-        "weather_daily_quality": weather.daily_quality(t["weather_daily"], t["weather_hourly"]),
-        "game_monthly_players": games.monthly_players(t["player_counts"]),
+        "weather_hourly_model": weather.hourly_from_settled(hourly),
+        "weather_daily_model": daily_m,
+        "weather_daily_from_hourly": rollup,
+        "weather_daily_quality": weather.quality_from_models(daily_m, rollup),
+        "game_monthly_players": monthly,
         "game_app_details": details,
-        "game_focus_games": games.focus_games(details),
-        "game_focus_monthly": games.focus_monthly(t["app_snapshots"], t["player_counts"]),
-        "creature_base": creatures.base_model(t["creatures"]),
-        "creature_type_slots": creatures.type_slots(t["creature_types"]),
-        "creature_stat_pivot": creatures.stat_pivot(t["creature_stats"]),
-        "creature_ability_rows": creatures.ability_rows(t["creature_abilities"]),
-        "creature_summary": creatures.summary(t["creatures"], t["creature_types"], t["creature_stats"],
-                                              t["creature_abilities"]),
-        "creatures": first_written(t["creatures"], ["id"]),
-        "creature_types": first_written(t["creature_types"], ["pokemon_id", "slot"]),
-        "creature_stats": first_written(t["creature_stats"], ["pokemon_id", "stat_name"]),
-        "creature_abilities": first_written(t["creature_abilities"], ["pokemon_id", "slot"]),
+        "game_focus_games": focus,
+        "game_focus_monthly": games.focus_monthly_from_models(focus, monthly),
+        "creature_base": base,
+        "creature_type_slots": slots,
+        "creature_stat_pivot": pivot,
+        "creature_ability_rows": abilities,
+        "creature_summary": creatures.summary_from_models(base, slots, pivot, abilities),
+        **settled,
     }
+    return models, [hourly, daily, series, keyed, *settled.values()]
 
 
 def data_test_report(spark: SparkSession, source_dir: str, suite: Sequence[Check] = DECLARED_SUITE) -> DataFrame:
-    """One row per check with its failure count and pass/fail status."""
-    return run_checks(build_models(spark, source_dir), suite)
+    """One row per check with its failure count and pass/fail status.
+
+    The report is small (one row per check) and is computed once, then its
+    persisted inputs are released."""
+    models, shared = build_models(spark, source_dir)
+    try:
+        return run_checks(models, suite).checkpoint(eager=True)
+    finally:
+        for frame in shared:
+            frame.unpersist()
 
 
 # ---------------------------------------------------------------- load contract

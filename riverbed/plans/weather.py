@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riverbed.operators.aggregate import rollup_daily
 from riverbed.operators.load import materialize, publish_model
 from riverbed.operators.settle import first_written
+from riverbed.operators.transform import project_typed, reconcile
 from riverbed.session import warehouse_dir
 from riverbed.sources.tables import read_table
 
@@ -42,22 +43,33 @@ def settle_daily(daily: DataFrame) -> DataFrame:
 
 def hourly_model(hourly: DataFrame) -> DataFrame:
     """One typed row per hour and place; ``observed_date`` is the unshifted date."""
-    settled = settle_hourly(hourly)
-    return settled.select(
-        F.col("time").alias("observed_at"), F.to_date("time").alias("observed_date"),
-        *HOURLY_MEASURES, *PLACE_COLUMNS)
+    return hourly_from_settled(settle_hourly(hourly))
+
+
+def hourly_from_settled(settled: DataFrame) -> DataFrame:
+    """The hourly model from the keyed hourly table."""
+    return project_typed(settled, {"observed_at": "time", "observed_date": F.to_date("time"),
+                                   **{c: c for c in HOURLY_MEASURES + PLACE_COLUMNS}})
 
 
 def daily_model(daily: DataFrame) -> DataFrame:
     """One typed row per reported day and place."""
-    settled = settle_daily(daily)
-    return settled.select(F.col("date").alias("observed_date"), *DAILY_MEASURES, *PLACE_COLUMNS)
+    return daily_from_settled(settle_daily(daily))
+
+
+def daily_from_settled(settled: DataFrame) -> DataFrame:
+    """The daily model from the keyed daily table."""
+    return project_typed(settled, {"observed_date": "date", **{c: c for c in DAILY_MEASURES + PLACE_COLUMNS}})
 
 
 def daily_from_hourly(hourly: DataFrame) -> DataFrame:
     """Roll first-written hourly rows up to one row per local date and place."""
-    rows = settle_hourly(hourly).withColumn("observed_date", F.to_date("time"))
-    return rollup_daily(rows, PLACE_DAY)
+    return rollup_from_settled(settle_hourly(hourly))
+
+
+def rollup_from_settled(settled: DataFrame) -> DataFrame:
+    """The daily rollup from the keyed hourly table."""
+    return rollup_daily(settled.withColumn("observed_date", F.to_date("time")), PLACE_DAY)
 
 
 def daily_quality(daily: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -73,16 +85,16 @@ def quality_from_models(daily: DataFrame, rollup: DataFrame) -> DataFrame:
     derived = rollup.select(
         *PLACE_DAY, "temperature_2m_max_from_hourly", "temperature_2m_min_from_hourly",
         "precipitation_sum_from_hourly", "hourly_samples")
-    joined = reported.join(derived, PLACE_DAY, "left")
+    joined = reconcile(reported, derived, PLACE_DAY, [
+        ("temperature_2m_max", "temperature_2m_max_from_hourly", "delta_max_temp"),
+        ("temperature_2m_min", "temperature_2m_min_from_hourly", "delta_min_temp"),
+        ("precipitation_sum", "precipitation_sum_from_hourly", "delta_precipitation_sum")])
     return joined.select(
         *PLACE_DAY,
         "temperature_2m_max", "temperature_2m_max_from_hourly",
         "temperature_2m_min", "temperature_2m_min_from_hourly",
         "precipitation_sum", "precipitation_sum_from_hourly",
-        (F.col("temperature_2m_max") - F.col("temperature_2m_max_from_hourly")).alias("delta_max_temp"),
-        (F.col("temperature_2m_min") - F.col("temperature_2m_min_from_hourly")).alias("delta_min_temp"),
-        (F.col("precipitation_sum") - F.col("precipitation_sum_from_hourly")).alias("delta_precipitation_sum"),
-        "hourly_samples",
+        "delta_max_temp", "delta_min_temp", "delta_precipitation_sum", "hourly_samples",
     )
 
 

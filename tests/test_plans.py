@@ -20,7 +20,7 @@ def test_no_python_outside_fetching(spark, data_dir):
               weather.daily_quality(read_table(spark, src, "weather_daily"), read_table(spark, src, "weather_hourly")),
               creatures.summary(*[read_table(spark, src, n) for n in ("creatures", "creature_types",
                                                                        "creature_stats", "creature_abilities")]),
-              ingest.fetch_log_rows(responses), ingest.forecast_rows(responses)[0]]
+              ingest.audit_rows(responses), ingest.forecast_rows(responses)[0]]
     for df in frames:
         text = plan(df)
         assert "Python" not in text and "ArrowEval" not in text and "MapInPandas" not in text
