@@ -15,7 +15,7 @@ with ``checkpoint()``, so the folder being replaced is never read while written.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -226,30 +226,82 @@ def conform(batch: DataFrame, schema: T.StructType, required: Sequence[str],
     return good, bad
 
 
+def merge_partitions(updates: DataFrame, path: str, partition_col: str,
+                     resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``updates`` into the table at ``path``, touching only the
+    partitions (values of ``partition_col``) that ``updates`` contains.
+
+    ``resolve`` turns stored plus new rows of those partitions into the rows to
+    keep. The merged rows are checkpointed before the overwrite, so the
+    partitions being replaced are never read while written. The touched values
+    are collected to the driver: one per partition, bounded by the batch's span."""
+    spark = updates.sparkSession
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    combined = updates
+    if table_exists(spark, path):
+        stored = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_col).isin(touched))
+        combined = stored.unionByName(updates)
+    merged = resolve(combined).checkpoint(eager=True).repartition(partition_col)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
 def load_insert_missing(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
                         keys: Sequence[str], order: Sequence[str], required: Sequence[str] = (),
                         max_lengths: Mapping[str, int] | None = None,
-                        quarantine: str | None = None) -> DataFrame:
+                        quarantine: str | None = None,
+                        partition: tuple[str, Column] | None = None) -> DataFrame:
     """Insert-if-absent of ``batch`` into the keyed table at ``path``.
 
     Creates or widens the table first, sets rows that break its contract apart
     (written to ``quarantine``), then appends the first row of every key not yet
-    stored. Replaying the same batch appends nothing. Returns the table."""
+    stored. Replaying the same batch appends nothing. With ``partition`` (a
+    column name and its expression, derived from the key), the table is
+    partitioned by it and only the stored partitions the batch touches are
+    compared. Returns the table."""
     ensure_table(spark, path, schema)
     good, bad = conform(batch, schema, list(keys) + list(required), max_lengths, carry=order)
     if quarantine:
         bad.write.mode("overwrite").parquet(quarantine)
-    target = spark.read.schema(schema).parquet(path)
-    new_rows = insert_missing(target, good, keys, order).select(*schema.fieldNames())
-    new_rows.write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    stored_schema = schema
+    if partition is None:
+        target = spark.read.schema(schema).parquet(path)
+        new_rows = insert_missing(target, good, keys, order).select(*schema.fieldNames())
+        new_rows.write.mode("append").parquet(path)
+        return spark.read.schema(schema).parquet(path)
+    name, expr = partition
+    good = good.withColumn(name, expr)
+    stored_schema = T.StructType(list(schema.fields) + [T.StructField(name, good.schema[name].dataType)])
+    touched = [r[0] for r in good.select(name).distinct().collect()]
+    target = spark.read.schema(stored_schema).parquet(path).filter(F.col(name).isin(touched))
+    new_rows = insert_missing(target, good, keys, order).select(*stored_schema.fieldNames())
+    new_rows.write.mode("append").partitionBy(name).parquet(path)
+    return spark.read.schema(stored_schema).parquet(path).drop(name)
 
 
 def load_upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
-                keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+                keys: Sequence[str], order: Sequence[str],
+                partition: tuple[str, Column] | None = None) -> DataFrame:
     """Upsert of ``batch`` into the keyed table at ``path``, last row by ``order``
-    winning within the batch. Replaying the same batch gives the same table."""
-    ensure_table(spark, path, schema)
-    target = spark.read.schema(schema).parquet(path)
-    write_state(upsert(target, batch, keys, order, on_duplicate="last"), path, sort_by=keys)
-    return spark.read.schema(schema).parquet(path)
+    winning within the batch. Replaying the same batch gives the same table.
+
+    With ``partition`` (derived from the key), only the partitions the batch
+    touches are rewritten; otherwise the next state of the whole table is."""
+    if partition is None:
+        ensure_table(spark, path, schema)
+        target = spark.read.schema(schema).parquet(path)
+        write_state(upsert(target, batch, keys, order, on_duplicate="last"), path, sort_by=keys)
+        return spark.read.schema(schema).parquet(path)
+    name, expr = partition
+    updates = (keep_latest(batch, keys, order).withColumn(name, expr)
+               .select(*schema.fieldNames(), name).withColumn("__from_batch", F.lit(1)))
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("__from_batch", F.coalesce(F.col("__from_batch"), F.lit(0)))
+        return keep_latest(ranked, keys, ["__from_batch"]).drop("__from_batch")
+
+    merge_partitions(updates, path, name, resolve)
+    stored = T.StructType(list(schema.fields) + [T.StructField(name, updates.schema[name].dataType)])
+    return spark.read.schema(stored).parquet(path).drop(name)

@@ -16,6 +16,25 @@ from pyspark.sql import types as T
 
 from riverbed.functions.json import json_fragment
 
+def unnest(exploded: DataFrame) -> DataFrame:
+    """Rows of an outer ``posexplode`` that carry an element.
+
+    The outer form plus this filter replaces the inner form on purpose: for an
+    inner explode Spark infers a non-empty-array filter and pushes it below the
+    projection that builds the array, which evaluates the whole decode twice."""
+    return exploded.filter(F.col("pos").isNotNull())
+
+
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread decoding over the cluster when the responses come in fewer
+    partitions than it has cores (a few large files or row groups); input that
+    is already split that finely is left as it is, without a shuffle."""
+    sc = responses.sparkSession.sparkContext
+    if responses.rdd.getNumPartitions() < sc.defaultParallelism:
+        return responses.repartition(sc.defaultParallelism)
+    return responses
+
+
 # ---------------------------------------------------------------- forecasts (parallel arrays)
 
 HOURLY_SERIES = ("temperature_2m", "apparent_temperature", "relative_humidity_2m", "precipitation",
@@ -47,7 +66,7 @@ def parse_forecasts(responses: DataFrame) -> DataFrame:
     """Forecast responses with status 200 and a body, with the body parsed as ``doc``."""
     ok = responses.filter((F.col("source") == "weather_forecast") & (F.col("status_code") == 200)
                           & F.col("body").isNotNull())
-    return ok.withColumn("doc", F.from_json("body", forecast_schema()))
+    return spread(ok).withColumn("doc", F.from_json("body", forecast_schema()))
 
 
 def axis_length(block: str) -> Column:
@@ -66,7 +85,8 @@ def series_mismatches(parsed: DataFrame) -> DataFrame:
                 F.lit(block).alias("block"), F.lit(s).alias("series"),
                 F.size(arr).alias("series_length"), axis_length(block).alias("axis_length"))))
     found = parsed.select("response_id", F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("m"))
-    return found.select("response_id", F.explode("m").alias("m")).select("response_id", "m.*")
+    return (unnest(found.select("response_id", F.posexplode_outer("m").alias("pos", "m")))
+            .select("response_id", "m.*"))
 
 
 def check_aligned(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,9 +113,9 @@ def unnest_parallel(accepted: DataFrame, block: str, axis_type: str, axis_name:
     Element i of every series belongs to time i; an absent series gives NULLs.
     Coordinates come from the body, else from the requested ones; the other
     place fields repeat on every row."""
-    exploded = accepted.select(
+    exploded = unnest(accepted.select(
         "response_id", "fetched_at", "doc", "requested_latitude", "requested_longitude",
-        F.posexplode(F.col(f"doc.{block}.time")).alias("pos", "axis"))
+        F.posexplode_outer(F.col(f"doc.{block}.time")).alias("pos", "axis")))
     return exploded.select(
         F.col("axis").cast(axis_type).alias(axis_name),
         *[F.get(F.col(f"doc.{block}.{s}"), F.col("pos")).alias(s) for s in FORECAST_BLOCKS[block]],
@@ -138,8 +158,8 @@ def parse_creatures(responses: DataFrame) -> DataFrame:
     """Creature documents: status 200 and a non-empty JSON object body, parsed as ``doc``.
 
     An explicit JSON null reads the same as a missing key."""
-    docs = responses.filter((F.col("source") == "creature_detail") & (F.col("status_code") == 200)
-                            & (F.size(F.json_object_keys("body")) > 0))
+    docs = spread(responses.filter(F.col("source") == "creature_detail")).filter(
+        (F.col("status_code") == 200) & (F.size(F.json_object_keys("body")) > 0))
     return docs.select("response_id", "fetched_at", F.from_json("body", creature_schema()).alias("doc"))
 
 
@@ -155,8 +175,8 @@ def flatten_entity(docs: DataFrame) -> DataFrame:
 def explode_children(docs: DataFrame, array: str, fields: Sequence[tuple[str, Column]]) -> DataFrame:
     """One row per element of ``doc.<array>``, carrying the parent id; a missing
     array gives no rows. ``fields`` are (name, expression over ``e``)."""
-    exploded = docs.select("response_id", "fetched_at", F.col("doc.id").alias("pokemon_id"),
-                           F.posexplode(F.col(f"doc.{array}")).alias("pos", "e"))
+    exploded = unnest(docs.select("response_id", "fetched_at", F.col("doc.id").alias("pokemon_id"),
+                                  F.posexplode_outer(F.col(f"doc.{array}")).alias("pos", "e")))
     return exploded.select("pokemon_id", *[expr.alias(name) for name, expr in fields],
                            F.col("fetched_at").alias("inserted_at"), "response_id", "pos")
 
@@ -181,8 +201,8 @@ def expand_listing(responses: DataFrame, limit: int = 500) -> DataFrame:
     each listing body's ``results``, with their 0-based position."""
     listing = responses.filter((F.col("source") == "creature_listing") & (F.col("status_code") == 200))
     schema = "struct<results:array<struct<name:string,url:string>>>"
-    items = listing.select("response_id", F.posexplode(F.from_json("body", schema).getField("results"))
-                           .alias("position", "item"))
+    items = listing.select("response_id", F.posexplode_outer(F.from_json("body", schema).getField("results"))
+                           .alias("position", "item")).filter(F.col("position").isNotNull())
     return items.filter(F.col("position") < limit).select(
         "response_id", F.col("position").cast("int").alias("position"),
         F.col("item.name").alias("name"), F.col("item.url").alias("url"))
@@ -202,7 +222,7 @@ def unwrap_envelope(responses: DataFrame) -> DataFrame:
     success. Four scalars are read from it, the six fragments and the whole
     ``data`` are kept as JSON text (the text ``null`` when missing or
     unsuccessful). A failed fetch still gives a row, with success false."""
-    rows = responses.filter(F.col("source") == "steam_store_appdetails")
+    rows = spread(responses.filter(F.col("source") == "steam_store_appdetails"))
     entry_text = F.when(_response_ok(), F.try_element_at(F.from_json("body", "map<string,string>"),
                                                          F.col("request_key")))
     entry = F.from_json(entry_text, "struct<success:boolean,data:string>")
@@ -243,7 +263,7 @@ def decode_points(responses: DataFrame, source: str = "steamcharts") -> DataFram
     are skipped, and the first pair with a NULL or non-numeric part stops the
     body, keeping the pairs before it) and ``stopped_at`` (1-based position of
     that pair among the pairs, 0 when none)."""
-    rows = responses.filter(F.col("source") == "steamcharts_chart_data")
+    rows = spread(responses.filter(F.col("source") == "steamcharts_chart_data"))
     elems = F.when(F.col("status_code").isNotNull() & (F.col("status_code") < 400),
                    F.try_parse_json(F.col("body")).try_cast("array<variant>"))
     staged = rows.withColumn("elems", elems)
@@ -260,8 +280,8 @@ def decode_points(responses: DataFrame, source: str = "steamcharts") -> DataFram
 
 def explode_points(decoded: DataFrame) -> DataFrame:
     """One row per kept point: UTC time from epoch milliseconds, value truncated toward zero."""
-    exploded = decoded.select("response_id", "fetched_at", "request_key", "series_source",
-                              F.posexplode("points").alias("pos", "p"))
+    exploded = unnest(decoded.select("response_id", "fetched_at", "request_key", "series_source",
+                                     F.posexplode_outer("points").alias("pos", "p")))
     ms = F.col("p")[0].cast("decimal(38,3)")
     return exploded.select(
         F.col("series_source").alias("source"),

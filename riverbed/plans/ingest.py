@@ -30,6 +30,8 @@ from riverbed.sources.tables import (APP_DETAILS_COLUMNS, CREATURE_ABILITY_COLUM
                                      read_table)
 
 FIRST_FETCH = ["inserted_at", "response_id", "pos"]
+# Hash buckets of the app details table: an upsert rewrites only the buckets it touches.
+APP_BUCKETS = 64
 LAST_FETCH = ["ingested_at", "response_id", "pos"]
 
 
@@ -71,10 +73,12 @@ def load_forecasts(spark: SparkSession, source_dir: str) -> dict[str, str]:
         paths = {"hourly": f"{wh}/raw/weather_hourly_ingested", "daily": f"{wh}/raw/weather_daily_ingested"}
         load_insert_missing(spark, paths["hourly"], WEATHER_HOURLY_COLUMNS, hourly,
                             ["time", "latitude", "longitude"], FIRST_FETCH,
-                            quarantine=f"{wh}/quarantine/weather_hourly_rows")
+                            quarantine=f"{wh}/quarantine/weather_hourly_rows",
+                            partition=("month", F.trunc(F.to_date("time"), "month")))
         load_insert_missing(spark, paths["daily"], WEATHER_DAILY_COLUMNS, daily,
                             ["date", "latitude", "longitude"], FIRST_FETCH,
-                            quarantine=f"{wh}/quarantine/weather_daily_rows")
+                            quarantine=f"{wh}/quarantine/weather_daily_rows",
+                            partition=("month", F.trunc(F.col("date"), "month")))
     finally:
         parsed.unpersist()
     return paths
@@ -83,13 +87,13 @@ def load_forecasts(spark: SparkSession, source_dir: str) -> dict[str, str]:
 def weather_forecast_ingest_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hourly raw table after loading the stored forecasts."""
     path = load_forecasts(spark, source_dir)["hourly"]
-    return spark.read.schema(WEATHER_HOURLY_COLUMNS).parquet(path)
+    return spark.read.schema(WEATHER_HOURLY_COLUMNS).parquet(path).select(*WEATHER_HOURLY_COLUMNS.fieldNames())
 
 
 def weather_forecast_ingest_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily raw table after loading the stored forecasts."""
     path = load_forecasts(spark, source_dir)["daily"]
-    return spark.read.schema(WEATHER_DAILY_COLUMNS).parquet(path)
+    return spark.read.schema(WEATHER_DAILY_COLUMNS).parquet(path).select(*WEATHER_DAILY_COLUMNS.fieldNames())
 
 
 def weather_forecast_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,31 +180,45 @@ def _json_keep_nulls(*cols):
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def audit_rows(responses: DataFrame) -> DataFrame:
-    """One audit row per game-source response: outcome, error and a JSON summary
-    (``name`` for app details, ``points`` for chart data, ``excerpt`` for probes)."""
-    details = N.unwrap_envelope(responses).select(
+def detail_audit(details: DataFrame) -> DataFrame:
+    """Audit rows of unwrapped app-detail responses: outcome and ``{"name": ...}``."""
+    return details.select(
         "response_id", F.lit("steam_store_appdetails").alias("source"), "endpoint", "appid", "status_code",
         F.col("success").alias("ok"), "error_message", _json_keep_nulls(F.col("name")).alias("payload"),
         "fetched_at")
-    decoded = N.decode_points(responses)
+
+
+def chart_audit(decoded: DataFrame) -> DataFrame:
+    """Audit rows of decoded chart responses: ok only for a clean JSON array,
+    with ``{"points": n}``; otherwise no payload and an error text."""
     chart_ok = (F.coalesce(F.col("status_code") < 400, F.lit(False)) & F.col("is_array")
                 & (F.col("stopped_at") == 0))
     reason = (F.when(F.col("status_code").isNull(), F.lit("no response"))
               .when(F.col("status_code") >= 400, F.concat(F.lit("HTTP status "), F.col("status_code").cast("string")))
               .when(~F.col("is_array"), F.lit("body is not a JSON array"))
               .otherwise(F.concat(F.lit("unconvertible point at position "), F.col("stopped_at").cast("string"))))
-    charts = decoded.select(
+    return decoded.select(
         "response_id", F.lit("steamcharts_chart_data").alias("source"), "endpoint",
         F.col("request_key").cast("bigint").alias("appid"), "status_code", chart_ok.alias("ok"),
         F.when(chart_ok, F.col("error_message")).otherwise(F.coalesce(F.col("error_message"), reason))
         .alias("error_message"),
         F.when(chart_ok, _json_keep_nulls(F.size("points").alias("points"))).alias("payload"),
         "fetched_at")
-    probes = N.classify_probe(responses).select(
+
+
+def probe_audit(classified: DataFrame) -> DataFrame:
+    """Audit rows of classified probe responses, with ``{"excerpt": ...}``."""
+    return classified.select(
         "response_id", F.lit("steamdb_charts_probe").alias("source"), "endpoint", "appid", "status_code", "ok",
         "error_message", _json_keep_nulls(F.col("excerpt")).alias("payload"), "fetched_at")
-    return details.unionByName(charts).unionByName(probes)
+
+
+def audit_rows(responses: DataFrame) -> DataFrame:
+    """One audit row per game-source response: outcome, error and a JSON summary
+    (``name`` for app details, ``points`` for chart data, ``excerpt`` for probes)."""
+    return (detail_audit(N.unwrap_envelope(responses))
+            .unionByName(chart_audit(N.decode_points(responses)))
+            .unionByName(probe_audit(N.classify_probe(responses))))
 
 
 def game_fetch_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,11 +239,15 @@ def app_detail_rows(responses: DataFrame) -> DataFrame:
 def game_details_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the stored app details, last fetch wins, and append their fetch-log rows."""
     wh = _wh(spark, source_dir)
-    responses = read_table(spark, source_dir, "api_responses")
-    rows = app_detail_rows(responses).withColumn("pos", F.lit(0))
-    table = load_upsert(spark, f"{wh}/raw/app_details_ingested", APP_DETAILS_COLUMNS, rows, ["appid"], LAST_FETCH)
-    log = audit_rows(responses.filter(F.col("source") == "steam_store_appdetails"))
-    append_log(spark, f"{wh}/logs/fetch_log", log, ["fetched_at", "response_id"], FETCH_LOG_COLUMNS.fieldNames())
+    rows = app_detail_rows(read_table(spark, source_dir, "api_responses")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table = load_upsert(spark, f"{wh}/raw/app_details_ingested", APP_DETAILS_COLUMNS,
+                            rows.withColumn("pos", F.lit(0)), ["appid"], LAST_FETCH,
+                            partition=("bucket", F.pmod(F.xxhash64("appid"), F.lit(APP_BUCKETS)).cast("int")))
+        append_log(spark, f"{wh}/logs/fetch_log", detail_audit(rows), ["fetched_at", "response_id"],
+                   FETCH_LOG_COLUMNS.fieldNames())
+    finally:
+        rows.unpersist()
     return table
 
 
@@ -233,12 +255,15 @@ def player_series_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the stored chart points, last fetch (then later element) wins, and
     log each response as ok or failed with its point count."""
     wh = _wh(spark, source_dir)
-    responses = read_table(spark, source_dir, "api_responses")
-    points = N.explode_points(N.decode_points(responses))
-    table = load_upsert(spark, f"{wh}/raw/player_series_ingested", PLAYER_SERIES_COLUMNS, points,
-                        ["source", "appid", "observed_at"], LAST_FETCH)
-    log = audit_rows(responses.filter(F.col("source") == "steamcharts_chart_data"))
-    append_log(spark, f"{wh}/logs/fetch_log", log, ["fetched_at", "response_id"], FETCH_LOG_COLUMNS.fieldNames())
+    decoded = N.decode_points(read_table(spark, source_dir, "api_responses")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table = load_upsert(spark, f"{wh}/raw/player_series_ingested", PLAYER_SERIES_COLUMNS,
+                            N.explode_points(decoded), ["source", "appid", "observed_at"], LAST_FETCH,
+                            partition=("month", F.trunc(F.to_date("observed_at"), "month")))
+        append_log(spark, f"{wh}/logs/fetch_log", chart_audit(decoded), ["fetched_at", "response_id"],
+                   FETCH_LOG_COLUMNS.fieldNames())
+    finally:
+        decoded.unpersist()
     return table
 
 

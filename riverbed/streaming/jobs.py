@@ -16,7 +16,8 @@ from riverbed.operators.settle import keep_first, keep_latest
 from riverbed.plans.games import typed_details
 from riverbed.session import warehouse_dir
 from riverbed.sources.tables import LANDING_SCHEMAS
-from riverbed.streaming.keyed import bucket, keyed_handler, landing_stream, merge_partitions, run_to_end
+from riverbed.operators.load import merge_partitions
+from riverbed.streaming.keyed import bucket, keyed_handler, landing_stream, run_to_end
 
 APP_BUCKETS = 64
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.operators.load import table_exists
+from riverbed.operators.load import merge_partitions
 
 
 def landing_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -37,27 +37,6 @@ def landing_stream(spark: SparkSession, folder: str, name: str, schema: T.Struct
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def merge_partitions(updates: DataFrame, path: str, partition_col: str,
-                     resolve: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge ``updates`` into the table at ``path``, touching only the
-    partitions (values of ``partition_col``) that ``updates`` contains.
-
-    ``resolve`` turns stored plus new rows of those partitions into the rows to
-    keep. The merged rows are checkpointed before the overwrite, so the
-    partitions being replaced are never read while written."""
-    spark = updates.sparkSession
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    combined = updates
-    if table_exists(spark, path):
-        stored = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_col).isin(touched))
-        combined = stored.unionByName(updates)
-    merged = resolve(combined).checkpoint(eager=True).repartition(partition_col)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-
-
 def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
                output_mode: str = "append") -> None:
     """Process everything available now, then stop. Progress is kept in
