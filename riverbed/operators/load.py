@@ -243,7 +243,10 @@ def merge_partitions(updates: DataFrame, path: str, partition_col: str,
     if table_exists(spark, path):
         stored = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_col).isin(touched))
         combined = stored.unionByName(updates)
-    merged = resolve(combined).checkpoint(eager=True).repartition(partition_col)
+    # Sorting within tasks (not repartitioning by the partition column) keeps
+    # many writers per partition, so a partition holding a hot key is not
+    # written by one task.
+    merged = resolve(combined).checkpoint(eager=True).sortWithinPartitions(partition_col)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 

@@ -47,3 +47,22 @@ def test_pivots_use_one_aggregation(spark, data_dir):
     assert plan(df).count("HashAggregate") == 2
     assert "pivot" not in plan(df).lower()
     assert df.filter(F.col("pokemon_id").isNotNull()).count() >= 0
+
+
+def test_no_single_partition_exchange_in_models(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    t = {n: read_table(spark, src, n) for n in ("app_snapshots", "player_counts", "weather_hourly", "weather_daily")}
+    frames = [games.catalog_monthly(t["app_snapshots"], t["player_counts"]), games.peak_month(t["player_counts"]),
+              weather.forecast_revisions(t["weather_hourly"]),
+              weather.daily_quality(t["weather_daily"], t["weather_hourly"])]
+    for df in frames:
+        assert "SinglePartition" not in plan(df)
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    src = os.path.join(data_dir, "odd")
+    points = read_table(spark, src, "player_counts")
+    base = sorted(map(tuple, games.monthly_players(points).collect()))
+    for n in (1, 3, 17):
+        shuffled = points.repartition(n)
+        assert sorted(map(tuple, games.monthly_players(shuffled).collect())) == base
