@@ -274,8 +274,10 @@ def decode_points(responses: DataFrame, source: str = "steamcharts") -> DataFram
     staged = staged.withColumn("stopped_at", F.coalesce(F.array_position(bad, True), F.lit(0)).cast("int"))
     kept = F.when(F.col("stopped_at") == 0, F.col("pairs")).otherwise(
         F.slice(F.col("pairs"), 1, F.col("stopped_at") - 1))
-    return staged.withColumn("points", kept).withColumn("is_array", F.col("elems").isNotNull()).withColumn(
-        "series_source", F.lit(source))
+    return staged.select(
+        "response_id", "source", "request_key", "endpoint", "status_code", "error_message", "fetched_at",
+        kept.alias("points"), F.col("elems").isNotNull().alias("is_array"), "stopped_at",
+        F.lit(source).alias("series_source"))
 
 
 def explode_points(decoded: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,23 +61,20 @@ def _suite() -> list[Check]:
 DECLARED_SUITE: tuple[Check, ...] = tuple(_suite())
 
 
-def build_models(spark: SparkSession, source_dir: str) -> tuple[dict[str, DataFrame], list[DataFrame]]:
-    """Every model and settled creature table the declared suite names, as
-    lazy frames, and the persisted settled landings they share (release them
-    with ``unpersist`` when done).
+def build_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Every model and settled creature table the declared suite names, as lazy frames.
 
-    Each landing is settled once and persisted, and every model reads the
-    settled frame, so a landing used by several models is scanned and
-    shuffled once."""
+    Models derive from one settled frame per landing. The frames are not
+    cached: each check reads only the columns it needs, and caching a whole
+    settled landing (wide JSON payloads included) costs more than it saves."""
     t = {n: read_table(spark, source_dir, n) for n in (
         "raw_customers", "weather_hourly", "weather_daily", "app_snapshots", "player_counts",
         "creatures", "creature_types", "creature_stats", "creature_abilities")}
-    keep = StorageLevel.MEMORY_AND_DISK
-    hourly = weather.settle_hourly(t["weather_hourly"]).persist(keep)
-    daily = weather.settle_daily(t["weather_daily"]).persist(keep)
-    series = games.settle_player_counts(t["player_counts"]).persist(keep)
-    keyed = games.settle_app_snapshots(t["app_snapshots"]).persist(keep)
-    settled = {n: first_written(t[n], keys).persist(keep) for n, keys in creatures.SETTLE_KEYS.items()}
+    hourly = weather.settle_hourly(t["weather_hourly"])
+    daily = weather.settle_daily(t["weather_daily"])
+    series = games.settle_player_counts(t["player_counts"])
+    keyed = games.settle_app_snapshots(t["app_snapshots"])
+    settled = {n: first_written(t[n], keys) for n, keys in creatures.SETTLE_KEYS.items()}
     details = games.details_from_keyed(keyed)
     monthly = games.monthly_from_settled(series)
     daily_m = weather.daily_from_settled(daily)
@@ -105,20 +101,12 @@ def build_models(spark: SparkSession, source_dir: str) -> tuple[dict[str, DataFr
         "creature_summary": creatures.summary_from_models(base, slots, pivot, abilities),
         **settled,
     }
-    return models, [hourly, daily, series, keyed, *settled.values()]
+    return models
 
 
 def data_test_report(spark: SparkSession, source_dir: str, suite: Sequence[Check] = DECLARED_SUITE) -> DataFrame:
-    """One row per check with its failure count and pass/fail status.
-
-    The report is small (one row per check) and is computed once, then its
-    persisted inputs are released."""
-    models, shared = build_models(spark, source_dir)
-    try:
-        return run_checks(models, suite).checkpoint(eager=True)
-    finally:
-        for frame in shared:
-            frame.unpersist()
+    """One row per check with its failure count and pass/fail status."""
+    return run_checks(build_models(spark, source_dir), suite)
 
 
 # ---------------------------------------------------------------- load contract
