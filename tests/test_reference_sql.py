@@ -8,7 +8,7 @@ import pytest
 
 from riverbed.plans import corpus, creatures, customers, games, ingest, quality, weather
 from riverbed.streaming import jobs as streams
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 JSON_COLUMNS = ("price_overview", "developers", "publishers", "categories", "genres", "release_date", "payload")
 
