@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import json_int, json_text
@@ -169,6 +169,37 @@ def approx_median_players(points: DataFrame, source: str = SERIES_SOURCE, accura
     )
 
 
+def price_changes(snapshots: DataFrame, period: str = "day") -> DataFrame:
+    """Every successful snapshot whose final price or currency differs from
+    the app's previous successful snapshot (by ingested_at, then load_seq).
+
+    An app may hold a large share of all snapshots, so ordering is split by
+    ``period`` (day or month of ingested_at): rows are compared with their
+    predecessor inside each (app, period), and the first row of a period with
+    the last row of the app's previous non-empty period, taken from a small
+    per-period table. No task has to sort all snapshots of one app."""
+    po = F.col("price_overview")
+    rows = snapshots.filter(F.col("success") == F.lit(True)).select(
+        "appid", "ingested_at", "load_seq",
+        F.date_trunc(period, "ingested_at").alias("period"),
+        F.struct(json_int(po, "final").alias("final"), json_text(po, "currency").alias("currency")).alias("price"))
+    order = [F.col("ingested_at"), F.col("load_seq")]
+    inside = Window.partitionBy("appid", "period").orderBy(*order)
+    rows = rows.withColumn("previous", F.lag("price").over(inside)).withColumn(
+        "first_of_period", F.row_number().over(inside) == 1)
+    lasts = rows.groupBy("appid", "period").agg(
+        F.max_by("price", F.struct(*order)).alias("last_price"))
+    across = Window.partitionBy("appid").orderBy("period")
+    boundaries = lasts.select("appid", "period", F.lag("last_price").over(across).alias("carried"))
+    joined = rows.join(boundaries, ["appid", "period"], "left").withColumn(
+        "previous", F.when(F.col("first_of_period"), F.col("carried")).otherwise(F.col("previous")))
+    changed = joined.filter(F.col("previous").isNotNull() & ~F.col("previous").eqNullSafe(F.col("price")))
+    return changed.select(
+        F.col("appid").alias("app_id"), F.col("ingested_at").alias("changed_at"),
+        F.col("previous.final").alias("previous_final_cents"), F.col("price.final").alias("price_final_cents"),
+        F.col("previous.currency").alias("previous_currency"), F.col("price.currency").alias("price_currency"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -238,6 +269,12 @@ def monthly_players_approx_median(spark: SparkSession, source_dir: str) -> DataF
     return approx_median_players(points)
 
 
+def game_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price changes between consecutive successful snapshots of each app."""
+    snapshots, _ = _inputs(spark, source_dir)
+    return price_changes(snapshots)
+
+
 def app_details_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the keyed app details raw table from the snapshot landing.
 
@@ -336,3 +373,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY appid ORDER BY ingested_at DESC,
 
 PLAYER_COUNTS_LOAD_SQL = f"""WITH {_SETTLED_SERIES_SQL}
 SELECT source, appid, observed_at, concurrent_players, ingested_at FROM settled"""
+
+PRICE_CHANGES_SQL = """
+WITH good AS (
+  SELECT appid, ingested_at, load_seq,
+         CAST(json_extract_string(price_overview, '$.final') AS INTEGER) AS final,
+         json_extract_string(price_overview, '$.currency') AS currency
+  FROM app_snapshots WHERE success),
+ordered AS (
+  SELECT *, lag(final) OVER w AS previous_final, lag(currency) OVER w AS previous_currency,
+         row_number() OVER w AS n
+  FROM good WINDOW w AS (PARTITION BY appid ORDER BY ingested_at, load_seq))
+SELECT appid AS app_id, ingested_at AS changed_at, previous_final AS previous_final_cents,
+       final AS price_final_cents, previous_currency, currency AS price_currency
+FROM ordered
+WHERE n > 1 AND (previous_final IS DISTINCT FROM final OR previous_currency IS DISTINCT FROM currency)"""
