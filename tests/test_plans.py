@@ -71,4 +71,6 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 def test_price_changes_never_sort_a_whole_app_in_one_window(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     text = plan(games.price_changes(read_table(spark, src, "app_snapshots")))
-    assert "hashpartitioning(appid#" in text and "SinglePartition" not in text
+    import re
+    assert re.search(r"hashpartitioning\(appid#\d+L?, period#\d+", text)
+    assert "SinglePartition" not in text
