@@ -20,6 +20,9 @@ from riverbed.operators.load import merge_partitions
 from riverbed.streaming.keyed import bucket, keyed_handler, landing_stream, run_to_end
 
 APP_BUCKETS = 64
+# Files read per micro-batch when the caller sets no limit: bounds the work of
+# one batch (and of a restart) however much has landed.
+DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def _dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
@@ -27,7 +30,7 @@ def _dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_weather_hourly(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+def stream_weather_hourly(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
                           period: str = "month") -> str:
     """Insert-if-absent of hourly rows as they land: per (time, latitude,
     longitude) the row with the smallest inserted_at, then load_seq, even when
@@ -44,7 +47,7 @@ def stream_weather_hourly(spark: SparkSession, source_dir: str, max_files_per_tr
     return table
 
 
-def stream_player_counts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> str:
+def stream_player_counts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Upsert of player points as they land, last write wins per point.
     Partitioned by the month of observed_at."""
     table, checkpoint = _dirs(spark, source_dir, "player_counts")
@@ -56,7 +59,7 @@ def stream_player_counts(spark: SparkSession, source_dir: str, max_files_per_tri
     return table
 
 
-def stream_app_snapshots(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> str:
+def stream_app_snapshots(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Latest snapshot per app as snapshots land, failures included (the view
     drops apps whose latest fetch failed). Partitioned by a hash bucket of appid."""
     table, checkpoint = _dirs(spark, source_dir, "app_snapshots")
@@ -67,7 +70,7 @@ def stream_app_snapshots(spark: SparkSession, source_dir: str, max_files_per_tri
     return table
 
 
-def stream_fetch_outcomes(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> str:
+def stream_fetch_outcomes(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Running counts of fetch attempts per source and UTC fetch day.
 
     A streaming aggregation keeps the totals (one small row per source and
