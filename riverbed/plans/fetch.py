@@ -10,12 +10,15 @@ failures instead of aborting, since the archive is what the service returned.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators.normalize import expand_listing
 from riverbed.sources import requests as R
-from riverbed.sources.fetch import attach_recorded, fetch, http_transport, recorded_transport, store_responses
+from riverbed.sources.fetch import (attach_recorded, fetch, http_transport, no_wait, recorded_transport,
+                                   store_responses)
 from riverbed.sources.tables import read_table
 from riverbed.session import warehouse_dir
 
@@ -62,7 +65,7 @@ def fetch_creatures(spark: SparkSession, listing: DataFrame, stored: DataFrame |
     reqs = items.select(F.lit("creature_detail").alias("source"), F.col("name").alias("request_key"),
                         F.col("url").alias("endpoint"))
     reqs, transport = _transport(reqs, stored)
-    sleep = (lambda s: None) if stored is not None else __import__("time").sleep
+    sleep = no_wait if stored is not None else time.sleep
     return fetch(reqs, transport, attempts=DETAIL_ATTEMPTS, policy=policy, sleep=sleep)
 
 

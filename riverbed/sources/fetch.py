@@ -55,6 +55,10 @@ def http_transport(timeout: float = 30.0) -> Transport:
     return send
 
 
+def no_wait(seconds: float) -> None:
+    """A sleep that does not wait, for replays that answer at once."""
+
+
 def recorded_transport(request: dict, attempt: int) -> tuple:
     """Answer attempt ``attempt`` from the request's ``recorded`` responses."""
     recorded = request.get("recorded")
