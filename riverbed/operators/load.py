@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,22 +145,37 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 def publish_model(df: DataFrame, path: str, name: str, checks: Sequence[tuple[str, str]] = (),
                   accepted: Mapping[str, Sequence[str]] | None = None, strict: bool = False) -> DataFrame:
-    """Replace a model table, then run its declared checks on what was written.
+    """Replace a model table, then report its declared checks.
 
     ``checks`` are ``(column, kind)`` pairs; ``accepted`` maps a column to its
-    accepted values. The report is written next to the table (``<path>__checks``)
-    and failures are logged, or raised when ``strict``."""
-    table = materialize(df, path)
-    suite = [Check(name, col, kind) for col, kind in checks]
-    for col, values in (accepted or {}).items():
-        suite.append(Check(name, col, "accepted_values", tuple(values)))
+    accepted values. Not-null counts are observed while the table is written
+    (no second scan); uniqueness and accepted-values checks run on the written
+    table. The report is written next to the table (``<path>__checks``) and
+    failures are logged, or raised when ``strict``."""
+    spark = df.sparkSession
+    not_null = [c for c, kind in checks if kind == "not_null"]
+    seen = Observation(f"checks_{name}") if not_null else None
+    out = df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(f"nn_{i}") for i, c in enumerate(not_null)]) \
+        if seen else df
+    out.write.mode("overwrite").parquet(path)
+    table = spark.read.parquet(path)
+    rows = []
+    if seen:
+        found = seen.get
+        rows += [(name, c, "not_null", int(found[f"nn_{i}"])) for i, c in enumerate(not_null)]
+    suite = [Check(name, c, kind) for c, kind in checks if kind != "not_null"]
+    suite += [Check(name, c, "accepted_values", tuple(v)) for c, v in (accepted or {}).items()]
     if suite:
-        report = run_checks({name: table}, suite)
+        rows += [(r["table_name"], r["column_name"], r["check_name"], r["failures"])
+                 for r in run_checks({name: table}, suite).collect()]
+    if rows:
+        report = spark.createDataFrame(rows, "table_name string, column_name string, check_name string, "
+                                             "failures bigint").withColumn(
+            "status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
         report.write.mode("overwrite").parquet(path + "__checks")
-        failed = [r.asDict() for r in df.sparkSession.read.parquet(path + "__checks")
-                  .filter(F.col("status") == "fail").collect()]
-        for r in failed:
-            log.warning("check %s on %s.%s failed on %s rows", r["check_name"], name, r["column_name"], r["failures"])
+        failed = [r for r in rows if r[3] > 0]
+        for t, c, kind, n in failed:
+            log.warning("check %s on %s.%s failed on %s rows", kind, t, c, n)
         if failed and strict:
             raise AssertionError(f"checks failed on {name}: {failed}")
     return table

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators.checks import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Check, run_checks
@@ -152,23 +152,21 @@ def _audit(df: DataFrame, rules: Mapping[str, Column], repaired: Mapping[str, tu
 
 def load_contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations per landing and rule (zeros included). Writes each landing,
-    split into ``conforming`` and ``quarantined`` rows, under ``<warehouse>/audit``."""
+    split into ``conforming`` and ``quarantined`` rows, under ``<warehouse>/audit``.
+
+    The counts are observed while each landing is written, so every landing
+    is read once."""
     base = f"{warehouse_dir(spark, source_dir)}/audit"
-    counts = []
     fixes = repairs()
+    counts: list[tuple[str, str, int]] = []
     for table, rules in load_rules().items():
-        path = f"{base}/{table}"
         audited = _audit(read_table(spark, source_dir, table), rules, fixes.get(table, {}))
-        audited.write.mode("overwrite").partitionBy("load_outcome").parquet(path)
-        found = (spark.read.parquet(path).select(F.explode("violations").alias("rule"))
-                 .groupBy("rule").agg(F.count(F.lit(1)).alias("violations")))
-        names = spark.createDataFrame([(table, r) for r in rules], "table_name string, rule string")
-        counts.append(names.join(found, "rule", "left").select(
-            "table_name", "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        seen = Observation(f"audit_{table}")
+        observed = audited.observe(seen, *[F.count_if(F.array_contains("violations", r)).alias(r) for r in rules])
+        observed.write.mode("overwrite").partitionBy("load_outcome").parquet(f"{base}/{table}")
+        found = seen.get
+        counts.extend((table, r, int(found[r])) for r in rules)
+    return spark.createDataFrame(counts, "table_name string, rule string, violations bigint")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
