@@ -2,8 +2,10 @@
 
 ``models_full_refresh`` rebuilds every model of the chosen domains in
 dependency order: each model is written, and models downstream of it read the
-written table, as the model graph prescribes. Then the declared checks of
-those models run over the written tables and the report is written too.
+written table, as the model graph prescribes. Models that are joined
+downstream are written as catalog tables bucketed by the join keys, so those
+joins read co-located buckets instead of shuffling. Then the declared checks
+of the models run over the written tables and the report is written too.
 
 ``landing_schema_widen`` creates a keyed raw table with its first columns if
 it is missing, loads the landing into it, then adds the columns introduced
@@ -13,6 +15,7 @@ is safe to repeat.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +31,27 @@ from riverbed.sources.tables import WEATHER_HOURLY_COLUMNS, read_table
 DOMAINS = ("customers", "weather", "games", "creatures")
 
 
+def _database(spark: SparkSession, source_dir: str) -> str:
+    """Catalog database of the refreshed models of one input folder."""
+    name = "riverbed_" + re.sub(r"[^a-z0-9]+", "_", warehouse_dir(spark, source_dir).rsplit("/", 1)[-1].lower())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    return name
+
+
 def _refresh_domain(spark: SparkSession, source_dir: str, domain: str, base: str) -> dict[str, DataFrame]:
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    database = _database(spark, source_dir)
+
     def put(name: str, df: DataFrame) -> DataFrame:
         return materialize(df, f"{base}/{name}")
 
+    def put_bucketed(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Write a model as a catalog table bucketed by ``keys``: models joined
+        on those keys downstream then read matching buckets with no shuffle."""
+        (df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+         .option("path", f"{base}/{name}").saveAsTable(f"{database}.{name}"))
+        return spark.table(f"{database}.{name}")
+
     def land(name: str) -> DataFrame:
         return read_table(spark, source_dir, name)
 
@@ -39,8 +59,10 @@ def _refresh_domain(spark: SparkSession, source_dir: str, domain: str, base: str
         return {"customer_summary": put("customer_summary", customers.summary(land("raw_customers")))}
     if domain == "weather":
         hourly = put("weather_hourly_model", weather.hourly_model(land("weather_hourly")))
-        daily = put("weather_daily_model", weather.daily_model(land("weather_daily")))
-        rollup = put("weather_daily_from_hourly", weather.daily_from_hourly(land("weather_hourly")))
+        place_day = weather.PLACE_DAY
+        daily = put_bucketed("weather_daily_model", weather.daily_model(land("weather_daily")), place_day)
+        rollup = put_bucketed("weather_daily_from_hourly", weather.daily_from_hourly(land("weather_hourly")),
+                              place_day)
         quality = put("weather_daily_quality", weather.quality_from_models(daily, rollup))
         return {"weather_hourly_model": hourly, "weather_daily_model": daily,
                 "weather_daily_from_hourly": rollup, "weather_daily_quality": quality}
@@ -52,10 +74,11 @@ def _refresh_domain(spark: SparkSession, source_dir: str, domain: str, base: str
         return {"game_monthly_players": monthly, "game_app_details": details, "game_focus_games": focus,
                 "game_focus_monthly": focus_monthly}
     if domain == "creatures":
-        base_m = put("creature_base", creatures.base_model(land("creatures")))
-        slots = put("creature_type_slots", creatures.type_slots(land("creature_types")))
-        pivot = put("creature_stat_pivot", creatures.stat_pivot(land("creature_stats")))
-        abilities = put("creature_ability_rows", creatures.ability_rows(land("creature_abilities")))
+        key = ["pokemon_id"]
+        base_m = put_bucketed("creature_base", creatures.base_model(land("creatures")), key)
+        slots = put_bucketed("creature_type_slots", creatures.type_slots(land("creature_types")), key)
+        pivot = put_bucketed("creature_stat_pivot", creatures.stat_pivot(land("creature_stats")), key)
+        abilities = put_bucketed("creature_ability_rows", creatures.ability_rows(land("creature_abilities")), key)
         summary = put("creature_summary", creatures.summary_from_models(base_m, slots, pivot, abilities))
         return {"creature_base": base_m, "creature_type_slots": slots, "creature_stat_pivot": pivot,
                 "creature_ability_rows": abilities, "creature_summary": summary}

@@ -74,3 +74,19 @@ def test_price_changes_never_sort_a_whole_app_in_one_window(spark, data_dir):
     import re
     assert re.search(r"hashpartitioning\(appid#\d+L?, period#\d+", text)
     assert "SinglePartition" not in text
+
+
+def test_refreshed_creature_models_join_without_shuffle(spark, data_dir):
+    from riverbed.plans import refresh
+    src = os.path.join(data_dir, "sf0.001")
+    refresh.refresh_models(spark, src, domains=["creatures"])
+    db = refresh._database(spark, src)
+    parts = [spark.table(f"{db}.{n}") for n in ("creature_base", "creature_type_slots", "creature_stat_pivot",
+                                                 "creature_ability_rows")]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(creatures.summary_from_models(*parts))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Exchange" not in text and text.count("SortMergeJoin") == 3
