@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from riverbed.operators import corpus as K
 from riverbed.session import warehouse_dir
+from riverbed.sources.tables import read_table
 
 
 def _nodes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/manifest_nodes.parquet")
+    return read_table(spark, source_dir, "manifest_nodes")
 
 
 def _columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/node_columns.parquet")
+    return read_table(spark, source_dir, "node_columns")
 
 
 def corpus_neighbour_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riverbed.session import apply_settings
+
 RAW_CUSTOMERS = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("first_name", T.StringType()),
@@ -161,8 +163,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a landed table with its declared schema, or any other table as stored.
 
     A declared schema keeps types stable whatever the files say, and lets the
-    Parquet reader prune columns and push filters down.
+    Parquet reader prune columns and push filters down. Reading pins the
+    session to UTC and ANSI mode, which every job relies on (dates are taken
+    from timestamps unshifted, and bad casts fail).
     """
+    apply_settings(spark)
     schema = LANDING_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.operators.load import merge_partitions
+from riverbed.session import apply_settings
 
 
 def landing_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -25,6 +26,7 @@ def landing_stream(spark: SparkSession, folder: str, name: str, schema: T.Struct
 
     A landing stored as a directory of files is streamed file by file; one
     stored as a single file is picked out of its folder by name."""
+    apply_settings(spark)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
