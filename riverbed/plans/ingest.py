@@ -151,18 +151,22 @@ def _creature_table(spark: SparkSession, source_dir: str, name: str) -> DataFram
 
 
 def creature_ingest_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw creature table after loading the stored creature documents (all four tables load together)."""
     return _creature_table(spark, source_dir, "creatures")
 
 
 def creature_ingest_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw creature types table after loading the stored creature documents."""
     return _creature_table(spark, source_dir, "creature_types")
 
 
 def creature_ingest_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw creature stats table after loading the stored creature documents."""
     return _creature_table(spark, source_dir, "creature_stats")
 
 
 def creature_ingest_abilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw creature abilities table after loading the stored creature documents."""
     return _creature_table(spark, source_dir, "creature_abilities")
 
 
