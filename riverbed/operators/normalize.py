@@ -221,7 +221,8 @@ def unwrap_envelope(responses: DataFrame) -> DataFrame:
     The entry is looked up by the request key; ``data`` is kept only on
     success. Four scalars are read from it, the six fragments and the whole
     ``data`` are kept as JSON text (the text ``null`` when missing or
-    unsuccessful). A failed fetch still gives a row, with success false."""
+    unsuccessful). A failed fetch still gives a row, with success false.
+    ``data`` is parsed once into a variant and every field is read from it."""
     rows = spread(responses.filter(F.col("source") == "steam_store_appdetails"))
     entry_text = F.when(_response_ok(), F.try_element_at(F.from_json("body", "map<string,string>"),
                                                          F.col("request_key")))
@@ -234,10 +235,10 @@ def unwrap_envelope(responses: DataFrame) -> DataFrame:
     return staged.select(
         F.col("request_key").cast("bigint").alias("appid"),
         "success", "status_code",
-        F.get_json_object("data", "$.type").alias("type"),
-        F.get_json_object("data", "$.name").alias("name"),
-        F.get_json_object("data", "$.is_free").cast("boolean").alias("is_free"),
-        F.get_json_object("data", "$.required_age").cast("int").alias("required_age"),
+        F.try_variant_get("dv", "$.type", "string").alias("type"),
+        F.try_variant_get("dv", "$.name", "string").alias("name"),
+        F.try_variant_get("dv", "$.is_free", "boolean").alias("is_free"),
+        F.variant_get("dv", "$.required_age", "string").cast("int").alias("required_age"),
         *[json_fragment(F.col("dv"), f"$.{f}").alias(f) for f in
           ("price_overview", "developers", "publishers", "categories", "genres", "release_date")],
         F.coalesce(F.col("data"), F.lit("null")).alias("payload"),
