@@ -39,10 +39,15 @@ def build_session(master: str | None = None, app_name: str = "riverbed", **setti
     return spark
 
 
+PINNED_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.ansi.enabled": "true"}
+
+
 def apply_settings(spark: SparkSession) -> None:
-    """Pin the runtime settings the jobs depend on (UTC, ANSI) on an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.ansi.enabled", "true")
+    """Pin the runtime settings the jobs depend on (UTC, ANSI) on an existing
+    session; settings already in place are left untouched."""
+    for key, value in PINNED_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -74,7 +79,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the folder layout of written tables, stream progress and state.
 # Raised whenever a table's layout changes, so saved progress of an older
 # layout is never resumed against a new one.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
