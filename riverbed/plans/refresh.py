@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -85,13 +86,20 @@ def _refresh_domain(spark: SparkSession, source_dir: str, domain: str, base: str
     raise ValueError(f"unknown domain: {domain}")
 
 
-def refresh_models(spark: SparkSession, source_dir: str, domains: Sequence[str] = DOMAINS) -> DataFrame:
+def refresh_models(spark: SparkSession, source_dir: str, domains: Sequence[str] = DOMAINS,
+                   threads: int = 4) -> DataFrame:
     """Rebuild the models of ``domains`` in dependency order, replace their
-    tables, then check them. Returns the written check report."""
+    tables, then check them. Returns the written check report.
+
+    Domains do not depend on each other, so up to ``threads`` of them are
+    rebuilt at once (their Spark jobs share the cluster); within a domain the
+    models are built in dependency order."""
     base = f"{warehouse_dir(spark, source_dir)}/models"
+    _database(spark, source_dir)
     built: dict[str, DataFrame] = {}
-    for domain in domains:
-        built.update(_refresh_domain(spark, source_dir, domain, base))
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(domains)))) as pool:
+        for models in pool.map(lambda d: _refresh_domain(spark, source_dir, d, base), domains):
+            built.update(models)
     suite = [c for c in DECLARED_SUITE if c.table in built]
     report = run_checks(built, suite)
     path = f"{base}/_refresh_report"
