@@ -17,6 +17,8 @@ stored keys, and upserts recompute the same next state.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,15 @@ def _wh(spark: SparkSession, source_dir: str) -> str:
     return warehouse_dir(spark, source_dir)
 
 
+def _run_side_by_side(steps) -> None:
+    """Run independent writes of one batch at once; the first failure is raised
+    after all have finished (replaying the batch repairs a partial load)."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for f in futures:
+        f.result()
+
+
 # ---------------------------------------------------------------- weather
 
 
@@ -66,19 +77,23 @@ def load_forecasts(spark: SparkSession, source_dir: str) -> dict[str, str]:
     parsed = N.parse_forecasts(read_table(spark, source_dir, "api_responses")).drop("body").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
+        parsed.count()
         accepted, rejects = N.check_aligned(parsed)
         hourly = N.unnest_parallel(accepted, "hourly", "timestamp", "time")
         daily = N.unnest_parallel(accepted, "daily", "date", "date")
-        rejects.write.mode("overwrite").parquet(f"{wh}/quarantine/weather_forecast_rejects")
         paths = {"hourly": f"{wh}/raw/weather_hourly_ingested", "daily": f"{wh}/raw/weather_daily_ingested"}
-        load_insert_missing(spark, paths["hourly"], WEATHER_HOURLY_COLUMNS, hourly,
-                            ["time", "latitude", "longitude"], FIRST_FETCH,
-                            quarantine=f"{wh}/quarantine/weather_hourly_rows",
-                            partition=("month", F.trunc(F.to_date("time"), "month")))
-        load_insert_missing(spark, paths["daily"], WEATHER_DAILY_COLUMNS, daily,
-                            ["date", "latitude", "longitude"], FIRST_FETCH,
-                            quarantine=f"{wh}/quarantine/weather_daily_rows",
-                            partition=("month", F.trunc(F.col("date"), "month")))
+        steps = [
+            lambda: rejects.write.mode("overwrite").parquet(f"{wh}/quarantine/weather_forecast_rejects"),
+            lambda: load_insert_missing(spark, paths["hourly"], WEATHER_HOURLY_COLUMNS, hourly,
+                                        ["time", "latitude", "longitude"], FIRST_FETCH,
+                                        quarantine=f"{wh}/quarantine/weather_hourly_rows",
+                                        partition=("month", F.trunc(F.to_date("time"), "month"))),
+            lambda: load_insert_missing(spark, paths["daily"], WEATHER_DAILY_COLUMNS, daily,
+                                        ["date", "latitude", "longitude"], FIRST_FETCH,
+                                        quarantine=f"{wh}/quarantine/weather_daily_rows",
+                                        partition=("month", F.trunc(F.col("date"), "month"))),
+        ]
+        _run_side_by_side(steps)
     finally:
         parsed.unpersist()
     return paths
@@ -135,11 +150,15 @@ def load_creatures(spark: SparkSession, source_dir: str) -> dict[str, str]:
     docs = N.parse_creatures(read_table(spark, source_dir, "api_responses")).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {}
     try:
+        docs.count()
         rows = creature_rows_of(docs)
+        steps = []
         for name, (schema, keys, required, lengths) in CREATURE_TABLES.items():
             paths[name] = f"{wh}/raw/{name}_ingested"
-            load_insert_missing(spark, paths[name], schema, rows[name], keys, FIRST_FETCH, required, lengths,
-                                quarantine=f"{wh}/quarantine/{name}_rows")
+            steps.append(lambda name=name, schema=schema, keys=keys, required=required, lengths=lengths:
+                         load_insert_missing(spark, paths[name], schema, rows[name], keys, FIRST_FETCH, required,
+                                             lengths, quarantine=f"{wh}/quarantine/{name}_rows"))
+        _run_side_by_side(steps)
     finally:
         docs.unpersist()
     return paths

@@ -14,6 +14,7 @@ per table and rule.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -158,14 +159,19 @@ def load_contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     is read once."""
     base = f"{warehouse_dir(spark, source_dir)}/audit"
     fixes = repairs()
-    counts: list[tuple[str, str, int]] = []
-    for table, rules in load_rules().items():
+
+    def audit(item: tuple[str, dict[str, Column]]) -> list[tuple[str, str, int]]:
+        table, rules = item
         audited = _audit(read_table(spark, source_dir, table), rules, fixes.get(table, {}))
         seen = Observation(f"audit_{table}")
         observed = audited.observe(seen, *[F.count_if(F.array_contains("violations", r)).alias(r) for r in rules])
         observed.write.mode("overwrite").partitionBy("load_outcome").parquet(f"{base}/{table}")
         found = seen.get
-        counts.extend((table, r, int(found[r])) for r in rules)
+        return [(table, r, int(found[r])) for r in rules]
+
+    # The landings are independent: audit them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = [row for rows in pool.map(audit, load_rules().items()) for row in rows]
     return spark.createDataFrame(counts, "table_name string, rule string, violations bigint")
 
 
