@@ -263,15 +263,19 @@ def game_details_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the stored app details, last fetch wins, and append their fetch-log rows."""
     wh = _wh(spark, source_dir)
     rows = app_detail_rows(read_table(spark, source_dir, "api_responses")).persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{wh}/raw/app_details_ingested"
     try:
-        table = load_upsert(spark, f"{wh}/raw/app_details_ingested", APP_DETAILS_COLUMNS,
-                            rows.withColumn("pos", F.lit(0)), ["appid"], LAST_FETCH,
-                            partition=("bucket", F.pmod(F.xxhash64("appid"), F.lit(APP_BUCKETS)).cast("int")))
-        append_log(spark, f"{wh}/logs/fetch_log", detail_audit(rows), ["fetched_at", "response_id"],
-                   FETCH_LOG_COLUMNS.fieldNames())
+        rows.count()
+        _run_side_by_side([
+            lambda: load_upsert(spark, path, APP_DETAILS_COLUMNS, rows.withColumn("pos", F.lit(0)), ["appid"],
+                                LAST_FETCH, partition=("bucket", F.pmod(F.xxhash64("appid"),
+                                                                        F.lit(APP_BUCKETS)).cast("int"))),
+            lambda: append_log(spark, f"{wh}/logs/fetch_log", detail_audit(rows), ["fetched_at", "response_id"],
+                               FETCH_LOG_COLUMNS.fieldNames()),
+        ])
     finally:
         rows.unpersist()
-    return table
+    return spark.read.schema(APP_DETAILS_COLUMNS).parquet(path).select(*APP_DETAILS_COLUMNS.fieldNames())
 
 
 def player_series_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,15 +283,19 @@ def player_series_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     log each response as ok or failed with its point count."""
     wh = _wh(spark, source_dir)
     decoded = N.decode_points(read_table(spark, source_dir, "api_responses")).persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{wh}/raw/player_series_ingested"
     try:
-        table = load_upsert(spark, f"{wh}/raw/player_series_ingested", PLAYER_SERIES_COLUMNS,
-                            N.explode_points(decoded), ["source", "appid", "observed_at"], LAST_FETCH,
-                            partition=("month", F.trunc(F.to_date("observed_at"), "month")))
-        append_log(spark, f"{wh}/logs/fetch_log", chart_audit(decoded), ["fetched_at", "response_id"],
-                   FETCH_LOG_COLUMNS.fieldNames())
+        decoded.count()
+        _run_side_by_side([
+            lambda: load_upsert(spark, path, PLAYER_SERIES_COLUMNS, N.explode_points(decoded),
+                                ["source", "appid", "observed_at"], LAST_FETCH,
+                                partition=("month", F.trunc(F.to_date("observed_at"), "month"))),
+            lambda: append_log(spark, f"{wh}/logs/fetch_log", chart_audit(decoded), ["fetched_at", "response_id"],
+                               FETCH_LOG_COLUMNS.fieldNames()),
+        ])
     finally:
         decoded.unpersist()
-    return table
+    return spark.read.schema(PLAYER_SERIES_COLUMNS).parquet(path).select(*PLAYER_SERIES_COLUMNS.fieldNames())
 
 
 def store_probe_classify(spark: SparkSession, source_dir: str) -> DataFrame:
