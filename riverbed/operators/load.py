@@ -42,13 +42,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
                for s in fs.listStatus(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this run created itself."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def insert_missing(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
                    order: Sequence[str | Column]) -> DataFrame:
     """Rows of ``batch`` to append under first-write-wins.
