@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.json import json_int, json_text
 from riverbed.operators.aggregate import rollup_monthly
-from riverbed.operators.load import materialize, publish_model, write_state
+from riverbed.operators.load import materialize, publish_model
 from riverbed.operators.settle import keep_latest, last_written
 from riverbed.operators.transform import attach_metrics, keep_keys
 from riverbed.session import warehouse_dir
@@ -281,9 +281,7 @@ def app_details_load(spark: SparkSession, source_dir: str) -> DataFrame:
     The table is a function of the whole landing, so a rerun after a stop
     writes the same table."""
     snapshots, _ = _inputs(spark, source_dir)
-    path = _raw_path(spark, source_dir, "app_details")
-    write_state(settle_app_snapshots(snapshots), path, sort_by=SNAPSHOT_KEYS)
-    return spark.read.parquet(path)
+    return materialize(settle_app_snapshots(snapshots), _raw_path(spark, source_dir, "app_details"))
 
 
 def player_counts_load(spark: SparkSession, source_dir: str) -> DataFrame:
