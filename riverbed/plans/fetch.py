@@ -24,6 +24,8 @@ from riverbed.session import warehouse_dir
 
 CREATURE_LIMIT = 500
 DETAIL_ATTEMPTS = 3
+# Requests in flight per task for creature details.
+DETAIL_THREADS = 10
 
 
 def _transport(requests: DataFrame, stored: DataFrame | None):
@@ -66,7 +68,8 @@ def fetch_creatures(spark: SparkSession, listing: DataFrame, stored: DataFrame |
                         F.col("url").alias("endpoint"))
     reqs, transport = _transport(reqs, stored)
     sleep = no_wait if stored is not None else time.sleep
-    return fetch(reqs, transport, attempts=DETAIL_ATTEMPTS, policy=policy, sleep=sleep)
+    return fetch(reqs, transport, attempts=DETAIL_ATTEMPTS, policy=policy, sleep=sleep,
+                 threads_per_task=DETAIL_THREADS)
 
 
 def weather_fetch(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+from concurrent.futures import ThreadPoolExecutor
 import time
 import urllib.error
 import urllib.request
@@ -85,13 +86,17 @@ def _failed(status) -> bool:
 
 def fetch(requests: DataFrame, transport: Transport, attempts: int = 1, policy: str = "raise",
           backoff: Callable[[int], float] = lambda k: float(2 ** (k - 1)),
-          sleep: Callable[[float], None] = time.sleep, concurrency: int | None = None) -> DataFrame:
+          sleep: Callable[[float], None] = time.sleep, concurrency: int | None = None,
+          threads_per_task: int = 1) -> DataFrame:
     """One response row per attempt: each request is tried up to ``attempts``
     times while it fails (no status or status >= 400), waiting ``backoff(k)``
     seconds after failed attempt k (1 s, then 2 s by default).
 
     ``policy`` decides what a request that still fails becomes: ``raise``
-    fails the job, ``record`` keeps all its attempts, ``skip`` drops it."""
+    fails the job, ``record`` keeps all its attempts, ``skip`` drops it.
+    ``concurrency`` spreads the requests over that many tasks, and each task
+    sends up to ``threads_per_task`` requests at once; the service sees at
+    most their product in flight."""
     if policy not in ("raise", "record", "skip"):
         raise ValueError(f"unknown failure policy: {policy}")
     cols = requests.columns
@@ -100,33 +105,40 @@ def fetch(requests: DataFrame, transport: Transport, attempts: int = 1, policy:
             requests = requests.withColumn(c, F.lit(None).cast("double"))
     if concurrency:
         requests = requests.repartition(concurrency)
+    names = [c.split(" ")[0] for c in RESPONSE_SCHEMA.split(", ")]
+
+    def one(request: dict) -> list[dict]:
+        rows = []
+        for k in range(1, attempts + 1):
+            status, body, error, fetched_at = transport(request, k)
+            if fetched_at is None:
+                fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            rows.append({"source": request["source"], "request_key": request["request_key"],
+                         "endpoint": request["endpoint"],
+                         "requested_latitude": request.get("requested_latitude"),
+                         "requested_longitude": request.get("requested_longitude"),
+                         "attempt": k, "status_code": status,
+                         "body": body, "error_message": error, "fetched_at": fetched_at})
+            if not _failed(status):
+                break
+            if k < attempts:
+                sleep(backoff(k))
+        if _failed(rows[-1]["status_code"]):
+            if policy == "raise":
+                raise RuntimeError(f"request failed after {attempts} attempt(s): {request['endpoint']}")
+            if policy == "skip":
+                return []
+        return rows
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for request in batch.to_dict("records"):
-                rows = []
-                for k in range(1, attempts + 1):
-                    status, body, error, fetched_at = transport(request, k)
-                    if fetched_at is None:
-                        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                    rows.append({"source": request["source"], "request_key": request["request_key"],
-                                 "endpoint": request["endpoint"],
-                                 "requested_latitude": request.get("requested_latitude"),
-                                 "requested_longitude": request.get("requested_longitude"),
-                                 "attempt": k, "status_code": status,
-                                 "body": body, "error_message": error, "fetched_at": fetched_at})
-                    if not _failed(status):
-                        break
-                    if k < attempts:
-                        sleep(backoff(k))
-                if _failed(rows[-1]["status_code"]):
-                    if policy == "raise":
-                        raise RuntimeError(f"request failed after {attempts} attempt(s): {request['endpoint']}")
-                    if policy == "skip":
-                        continue
-                out.extend(rows)
-            frame = pd.DataFrame(out, columns=[c.split(" ")[0] for c in RESPONSE_SCHEMA.split(", ")])
+            records = batch.to_dict("records")
+            if threads_per_task > 1:
+                with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
+                    results = list(pool.map(one, records))
+            else:
+                results = [one(r) for r in records]
+            frame = pd.DataFrame([row for rows in results for row in rows], columns=names)
             frame["attempt"] = frame["attempt"].astype("int32")
             frame["status_code"] = frame["status_code"].astype("Int32")
             yield frame

@@ -46,3 +46,11 @@ def test_target_keys(spark):
     assert got == [(7, None), (10, "Counter-Strike")]
     with pytest.raises(Exception):
         target_keys(spark.createDataFrame([("10,x",)], "ids string"), "ids").collect()
+
+
+def test_threads_per_task_give_the_same_responses(spark):
+    reqs = requests(spark, [f"k{i}" for i in range(30)] + ["slow", "down"])
+    one = fetch(reqs, flaky, attempts=3, policy="record", sleep=lambda s: None)
+    many = fetch(reqs, flaky, attempts=3, policy="record", sleep=lambda s: None, threads_per_task=8)
+    cols = ["request_key", "attempt", "status_code"]
+    assert sorted(map(tuple, one.select(cols).collect())) == sorted(map(tuple, many.select(cols).collect()))
