@@ -54,3 +54,12 @@ def test_threads_per_task_give_the_same_responses(spark):
     many = fetch(reqs, flaky, attempts=3, policy="record", sleep=lambda s: None, threads_per_task=8)
     cols = ["request_key", "attempt", "status_code"]
     assert sorted(map(tuple, one.select(cols).collect())) == sorted(map(tuple, many.select(cols).collect()))
+
+
+def test_stored_responses_continue_ids(spark, scratch):
+    from riverbed.sources.fetch import store_responses
+    out = fetch(requests(spark, ["a", "b", "c"]), flaky, attempts=1, policy="record")
+    first = store_responses(spark, f"{scratch}/responses", out)
+    second = store_responses(spark, f"{scratch}/responses", out)
+    assert sorted(r["response_id"] for r in first.collect()) == [1, 2, 3]
+    assert sorted(r["response_id"] for r in second.collect()) == [4, 5, 6]
