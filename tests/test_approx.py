@@ -15,7 +15,7 @@ def test_median_rank_is_close_to_the_middle(spark, data_dir):
     points = points.sort_values(["ingested_at", "load_seq"]).drop_duplicates(
         ["source", "appid", "observed_at"], keep="last")
     points = points[(points["source"] == "steamcharts") & points["concurrent_players"].notna()]
-    points["month"] = points["observed_at"].dt.tz_convert("UTC").dt.to_period("M").dt.start_time.dt.date
+    points["month"] = points["observed_at"].dt.tz_convert("UTC").dt.tz_localize(None).dt.to_period("M").dt.start_time.dt.date
     groups = {k: sorted(g["concurrent_players"].astype(int)) for k, g in points.groupby(["appid", "month"])}
     assert len(got) == len(groups)
     for row in got.itertuples():
