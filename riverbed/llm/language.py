@@ -26,7 +26,7 @@ from riverbed.llm.ftrl import Ftrl, probabilities
 TRAIN_ROWS = 6_000
 TABLE_BITS = 15
 EPOCHS = 3
-SCALE = 10.0  # brings averages over a text near one
+SCALE = 30.0  # brings averages over a text near one
 SETTINGS = {"alpha": 0.5, "beta": 1.0, "l1": 0.02, "l2": 0.01}
 UNKNOWN = "und"
 PART = 200_000  # characters handled at once

@@ -24,9 +24,9 @@ from riverbed.llm.ftrl import Ftrl, probabilities
 
 TRAIN_ROWS = 15_000
 TABLE_BITS = 20
-EPOCHS = 4
+EPOCHS = 8
 REJECT_SCORE = 0.7
-SETTINGS = {"alpha": 0.1, "beta": 1.0, "l1": 1.5, "l2": 0.5}
+SETTINGS = {"alpha": 1.0, "beta": 1.0, "l1": 3.0, "l2": 0.0}
 WORD_BYTES = word_bytes()
 
 
