@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 def exact_mean_2dp(col: Column) -> Column:
     """Mean of the non-NULL values as ``decimal(18,2)``, rounded once, half away
     from zero; NULL when there are none. Sums exactly as a decimal first, since
-    ``avg`` over decimals rounds twice."""
-    total = F.sum(col).cast("decimal(38,0)")
+    ``avg`` over decimals rounds twice; twenty digits hold any 64-bit sum and leave
+    the quotient enough places."""
+    total = F.sum(col).cast("decimal(20,0)")
     return F.try_divide(total, F.count(col)).cast("decimal(18,2)")
 
 

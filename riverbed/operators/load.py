@@ -259,6 +259,14 @@ def merge_partitions(updates: DataFrame, path: str, partition_col: str,
      .partitionBy(partition_col).parquet(path))
 
 
+def add_rejected(spark: SparkSession, bad: DataFrame, path: str) -> None:
+    """Append rejected rows to the quarantine at ``path``; those of earlier batches
+    stay, and a replayed batch adds nothing."""
+    if table_exists(spark, path):
+        bad = bad.exceptAll(spark.read.schema(bad.schema).parquet(path))
+    bad.write.mode("append").parquet(path)
+
+
 def load_insert_missing(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
                         keys: Sequence[str], order: Sequence[str], required: Sequence[str] = (),
                         max_lengths: Mapping[str, int] | None = None,
@@ -275,7 +283,7 @@ def load_insert_missing(spark: SparkSession, path: str, schema: T.StructType, ba
     ensure_table(spark, path, schema)
     good, bad = conform(batch, schema, list(keys) + list(required), max_lengths, carry=order)
     if quarantine:
-        bad.write.mode("overwrite").parquet(quarantine)
+        add_rejected(spark, bad, quarantine)
     stored_schema = schema
     if partition is None:
         target = spark.read.schema(schema).parquet(path)

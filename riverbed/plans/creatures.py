@@ -8,7 +8,7 @@ joins share the key ``pokemon_id`` so Spark shuffles each input once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.logic import (POWER_DEFAULT, POWER_TIERS, SPEED_DEFAULT, SPEED_TIERS, combine_labels,
@@ -290,3 +290,41 @@ WHERE power_tier NOT IN ('Legendary', 'Strong', 'Average', 'Weak') GROUP BY powe
 
 DUPLICATE_IDS_SQL = """
 SELECT id, count(*) AS occurrences FROM creatures WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
+
+
+FETCH_OUTCOMES_SQL = """
+WITH marked AS (
+  SELECT *, CASE WHEN attempt > lag(attempt) OVER w THEN 0 ELSE 1 END AS starts
+  FROM api_responses WHERE source = 'creature_detail'
+  WINDOW w AS (PARTITION BY endpoint ORDER BY fetched_at, response_id)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY endpoint ORDER BY fetched_at, response_id ROWS UNBOUNDED PRECEDING) AS request,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN len(json_keys(body)) END AS fields
+  FROM marked
+)
+SELECT first(response_id ORDER BY fetched_at, response_id) AS first_response_id, endpoint,
+       first(request_key ORDER BY fetched_at, response_id) AS request_key, min(fetched_at) AS requested_at, count(*) AS attempts,
+       last(status_code ORDER BY fetched_at, response_id) AS last_status_code,
+       CASE WHEN coalesce(bool_or(status_code = 200 AND fields > 0), false) THEN 'succeeded'
+            WHEN coalesce(bool_or(attempt >= 3 OR status_code = 200 AND fields = 0), false) THEN 'failed' ELSE 'open' END AS outcome
+FROM numbered GROUP BY endpoint, request
+"""
+
+
+def creature_fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per creature detail request: the attempts made and the outcome. A request's attempts
+    are numbered upwards; an attempt that isn't greater than the one before starts the next request."""
+    attempts = read_table(spark, source_dir, "api_responses").filter(F.col("source") == "creature_detail")
+    order = Window.partitionBy("endpoint").orderBy("fetched_at", "response_id")
+    goes_on = F.coalesce(F.col("attempt") > F.lag("attempt").over(order), F.lit(False))
+    fields = F.size(F.json_object_keys("body"))
+    answered = F.col("status_code") == 200
+    at = F.struct("fetched_at", "response_id")
+    requests = attempts.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("request", F.sum("starts").over(order))
+    return requests.groupBy("endpoint", "request").agg(
+        F.min_by("response_id", at).alias("first_response_id"), F.min_by("request_key", at).alias("request_key"),
+        F.min("fetched_at").alias("requested_at"), F.count("*").alias("attempts"), F.max_by("status_code", at).alias("last_status_code"),
+        F.coalesce(F.bool_or(answered & (fields > 0)), F.lit(False)).alias("succeeded"),
+        F.coalesce(F.bool_or((F.col("attempt") >= 3) | answered & (fields == 0)), F.lit(False)).alias("failed"),
+    ).select("first_response_id", "endpoint", "request_key", "requested_at", "attempts", "last_status_code",
+             F.when(F.col("succeeded"), "succeeded").when(F.col("failed"), "failed").otherwise("open").alias("outcome"))

@@ -22,9 +22,9 @@ from riverbed.sources.fetch import (attach_recorded, fetch, http_transport, no_w
 from riverbed.sources.tables import read_table
 from riverbed.session import warehouse_dir
 
-CREATURE_LIMIT = 500
 DETAIL_ATTEMPTS = 3
-# Requests in flight per task for creature details.
+# Creature details: tasks, and requests in flight per task.
+DETAIL_TASKS = 4
 DETAIL_THREADS = 10
 
 
@@ -59,17 +59,24 @@ def fetch_games(spark: SparkSession, targets: DataFrame, stored: DataFrame | Non
     return fetch(reqs, transport, attempts=1, policy=policy)
 
 
+def fetch_listings(calls: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Responses of creature listing requests (source, request_key, endpoint)."""
+    sleep = no_wait if stored is not None else time.sleep
+    requests, transport = _transport(calls, stored)
+    return fetch(requests, transport, attempts=DETAIL_ATTEMPTS, policy="record", sleep=sleep)
+
+
 def fetch_creatures(spark: SparkSession, listing: DataFrame, stored: DataFrame | None = None,
-                    limit: int = CREATURE_LIMIT, policy: str = "record") -> DataFrame:
-    """Detail requests for the first ``limit`` creatures of each listing, with
-    three attempts and backoff each."""
+                    limit: int | None = None, policy: str = "record") -> DataFrame:
+    """Detail requests for the creatures of all listings (the first ``limit`` of each
+    if given), one per endpoint, with three attempts and backoff each."""
     items = expand_listing(listing, limit)
     reqs = items.select(F.lit("creature_detail").alias("source"), F.col("name").alias("request_key"),
-                        F.col("url").alias("endpoint"))
+                        F.col("url").alias("endpoint")).groupBy("source", "endpoint").agg(F.min("request_key").alias("request_key"))
     reqs, transport = _transport(reqs, stored)
     sleep = no_wait if stored is not None else time.sleep
     return fetch(reqs, transport, attempts=DETAIL_ATTEMPTS, policy=policy, sleep=sleep,
-                 threads_per_task=DETAIL_THREADS)
+                 concurrency=DETAIL_TASKS, threads_per_task=DETAIL_THREADS)
 
 
 def weather_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +100,9 @@ def game_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def creature_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the creature listing fan-out: detail requests for the stored
-    listings, three attempts each, every attempt stored."""
+    """Replay the creature fetch: call the listings, store them, then request every
+    listed creature's details, three attempts each, every attempt stored."""
     stored = read_table(spark, source_dir, "api_responses")
-    return _store(spark, source_dir, fetch_creatures(spark, stored, stored))
+    calls = stored.filter(F.col("source") == "creature_listing").groupBy("source", "request_key").agg(F.min("endpoint").alias("endpoint"))
+    listings = _store(spark, source_dir, fetch_listings(calls, stored))
+    return listings.unionByName(_store(spark, source_dir, fetch_creatures(spark, listings, stored)))

@@ -386,3 +386,19 @@ SELECT appid AS app_id, ingested_at AS changed_at, previous_final AS previous_fi
        final AS price_final_cents, previous_currency, currency AS price_currency
 FROM ordered
 WHERE n > 1 AND (previous_final IS DISTINCT FROM final OR previous_currency IS DISTINCT FROM currency)"""
+
+
+SNAPSHOT_FRESHNESS_SQL = """
+SELECT appid AS app_id, max(ingested_at) AS latest_fetch_at, max(ingested_at) FILTER (success) AS latest_success_at,
+       CAST(floor((epoch_us(max(ingested_at)) - epoch_us(max(ingested_at) FILTER (success))) / 1000000) AS BIGINT) AS age_seconds
+FROM app_snapshots GROUP BY appid
+"""
+
+
+def game_snapshot_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per app: how old its latest successful snapshot is at its latest fetch."""
+    snapshots = read_table(spark, source_dir, "app_snapshots")
+    latest = snapshots.groupBy(F.col("appid").alias("app_id")).agg(
+        F.max("ingested_at").alias("latest_fetch_at"), F.max(F.when(F.col("success"), F.col("ingested_at"))).alias("latest_success_at"))
+    age = F.floor((F.unix_micros("latest_fetch_at") - F.unix_micros("latest_success_at")) / 1_000_000)
+    return latest.withColumn("age_seconds", age.cast("bigint"))

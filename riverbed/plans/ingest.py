@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators import normalize as N
-from riverbed.operators.load import append_log, load_insert_missing, load_upsert, number_rows
+from riverbed.operators.load import append_log, load_insert_missing, load_upsert, table_exists
 from riverbed.session import warehouse_dir
 from riverbed.sources.tables import (APP_DETAILS_COLUMNS, CREATURE_ABILITY_COLUMNS, CREATURE_COLUMNS,
                                      CREATURE_STAT_COLUMNS, CREATURE_TYPE_COLUMNS, FETCH_LOG_COLUMNS,
@@ -245,12 +245,14 @@ def audit_rows(responses: DataFrame) -> DataFrame:
 
 
 def game_fetch_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The audit log of every stored game-source fetch, ids 1..n by fetch time
-    then response id, written as the log table."""
-    rows = audit_rows(read_table(spark, source_dir, "api_responses"))
-    numbered = number_rows(rows, ["fetched_at", "response_id"]).select(*FETCH_LOG_COLUMNS.fieldNames())
+    """The audit log of every stored game-source fetch. Responses not logged yet are
+    appended, with ids that go on from the last one by fetch time then response id;
+    the stored log also has the response ids, which tell what is new."""
+    responses = read_table(spark, source_dir, "api_responses")
     path = f"{_wh(spark, source_dir)}/logs/game_fetch_log"
-    numbered.write.mode("overwrite").parquet(path)
+    if table_exists(spark, path):
+        responses = responses.join(spark.read.parquet(path).select("response_id"), "response_id", "left_anti")
+    append_log(spark, path, audit_rows(responses), ["fetched_at", "response_id"], columns=[*FETCH_LOG_COLUMNS.fieldNames(), "response_id"])
     return spark.read.schema(FETCH_LOG_COLUMNS).parquet(path)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riverbed.operators.checks import run_checks
-from riverbed.operators.load import ensure_table, load_insert_missing, materialize
+from riverbed.operators.load import ensure_table, load_insert_missing, materialize, table_exists
 from riverbed.plans import creatures, customers, games, weather
 from riverbed.plans.quality import DECLARED_SUITE
 from riverbed.session import warehouse_dir
@@ -94,7 +94,8 @@ def refresh_models(spark: SparkSession, source_dir: str, domains: Sequence[str]
     Domains do not depend on each other, so up to ``threads`` of them are
     rebuilt at once (their Spark jobs share the cluster); within a domain the
     models are built in dependency order."""
-    base = f"{warehouse_dir(spark, source_dir)}/models"
+    # A folder of its own: the single-model jobs replace plain files in theirs, which bucketed tables can't read.
+    base = f"{warehouse_dir(spark, source_dir)}/refreshed"
     _database(spark, source_dir)
     built: dict[str, DataFrame] = {}
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(domains)))) as pool:
@@ -119,11 +120,13 @@ HOURLY_FIRST_COLUMNS = ("time", "temperature_2m", "relative_humidity_2m", "wind_
 
 def landing_schema_widen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the hourly raw table with its first columns, load the first
-    written hourly rows into it, then widen it to the current schema. Returns
-    the table read with the current schema (earlier rows read NULL in the new
-    columns)."""
+    written hourly rows into it, then widen it to the current schema. Once the
+    table is wide, later loads fill all columns; rows loaded before read NULL in
+    the new ones. Returns the table read with the current schema."""
     path = f"{warehouse_dir(spark, source_dir)}/raw/weather_hourly_widened"
-    first = T.StructType([f for f in WEATHER_HOURLY_COLUMNS.fields if f.name in HOURLY_FIRST_COLUMNS])
+    first = WEATHER_HOURLY_COLUMNS
+    if not table_exists(spark, path):
+        first = T.StructType([f for f in WEATHER_HOURLY_COLUMNS.fields if f.name in HOURLY_FIRST_COLUMNS])
     ensure_table(spark, path, first)
     landed = read_table(spark, source_dir, "weather_hourly")
     load_insert_missing(spark, path, first, landed, ["time", "latitude", "longitude"], ["inserted_at", "load_seq"],

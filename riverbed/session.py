@@ -79,7 +79,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the folder layout of written tables, stream progress and state.
 # Raised whenever a table's layout changes, so saved progress of an older
 # layout is never resumed against a new one.
-LAYOUT_VERSION = 10
+LAYOUT_VERSION = 11
 
 
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:

@@ -19,6 +19,7 @@ import datetime as dt
 import sys
 from concurrent.futures import ThreadPoolExecutor
 import time
+import uuid
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -38,6 +39,9 @@ RESPONSE_SCHEMA = ("source string, request_key string, endpoint string, requeste
                    "requested_longitude double, attempt int, status_code int, body string, error_message string, "
                    "fetched_at timestamp")
 
+# Requests whose responses one task holds in memory at a time.
+RESPONSES_HELD = 100
+
 Transport = Callable[[dict, int], tuple]
 
 
@@ -131,8 +135,9 @@ def fetch(requests: DataFrame, transport: Transport, attempts: int = 1, policy:
         return rows
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            records = batch.to_dict("records")
+        parts = (batch[a:a + RESPONSES_HELD] for batch in batches for a in range(0, len(batch), RESPONSES_HELD))
+        for part in parts:
+            records = part.to_dict("records")
             if threads_per_task > 1:
                 with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
                     results = list(pool.map(one, records))
@@ -148,7 +153,13 @@ def fetch(requests: DataFrame, transport: Transport, attempts: int = 1, policy:
 
 def store_responses(spark: SparkSession, path: str, responses: DataFrame) -> DataFrame:
     """Append fetched responses to the response table at ``path`` with ids
-    continuing after the largest stored one; returns the rows of this call."""
+    continuing after the largest stored one; returns the rows of this call.
+
+    The responses are stored as received before they are numbered, since numbering
+    reads its input more than once and every request must be sent only once."""
+    received = f"{path}__received/{uuid.uuid4().hex}"
+    responses.write.parquet(received)
+    responses = spark.read.schema(responses.schema).parquet(received)
     start = 1
     if table_exists(spark, path):
         start = (spark.read.parquet(path).agg(F.max("response_id")).first()[0] or 0) + 1

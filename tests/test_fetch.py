@@ -1,10 +1,13 @@
 """Fetching with retries and failure policies, through a fake transport (no
 network). All responses here are made up for the test."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from riverbed.sources.fetch import fetch
+from riverbed.plans.fetch import fetch_creatures
+from riverbed.sources.fetch import RESPONSE_SCHEMA, fetch, store_responses
 from riverbed.sources.requests import build_requests, target_keys
 
 
@@ -57,9 +60,30 @@ def test_threads_per_task_give_the_same_responses(spark):
 
 
 def test_stored_responses_continue_ids(spark, scratch):
-    from riverbed.sources.fetch import store_responses
     out = fetch(requests(spark, ["a", "b", "c"]), flaky, attempts=1, policy="record")
     first = store_responses(spark, f"{scratch}/responses", out)
     second = store_responses(spark, f"{scratch}/responses", out)
     assert sorted(r["response_id"] for r in first.collect()) == [1, 2, 3]
     assert sorted(r["response_id"] for r in second.collect()) == [4, 5, 6]
+
+
+def test_storing_sends_each_request_once(spark, scratch):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(request, attempt):
+        calls.add(1)
+        return 200, "{}", None, None
+
+    out = fetch(requests(spark, [f"k{i}" for i in range(40)]), counted, attempts=3)
+    assert store_responses(spark, f"{scratch}/responses", out).count() == 40
+    assert calls.value == 40
+
+
+def test_a_long_listing_is_requested_whole_and_each_endpoint_once(spark):
+    # A made-up listing of 600 creatures, stored twice.
+    body = json.dumps({"results": [{"name": f"c{i}", "url": f"http://service.invalid/{i}"} for i in range(600)]})
+    listing = spark.createDataFrame([(1, "creature_listing", 200, body), (2, "creature_listing", 200, body)],
+                                    "response_id long, source string, status_code int, body string")
+    stored = spark.createDataFrame([], "response_id long, " + RESPONSE_SCHEMA)
+    out = fetch_creatures(spark, listing, stored).groupBy("endpoint").count().collect()
+    assert len(out) == 600 and {r["count"] for r in out} == {3}

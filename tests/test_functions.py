@@ -65,8 +65,8 @@ def test_row_total_is_null_when_any_part_is(spark):
 
 
 def test_exact_mean_rounds_once(spark):
-    groups = [(1, [1] + [0] * 200), (2, [2] + [1] * 199), (3, [10, None]), (4, [None])]
+    groups = [(1, [1] + [0] * 200), (2, [2] + [1] * 199), (3, [10, None]), (4, [None]), (5, [50] + [0] * 10_000)]
     rows = [(g, v) for g, vs in groups for v in vs]
     df = spark.createDataFrame(rows, "g int, v int")
     got = {r["g"]: r["m"] for r in df.groupBy("g").agg(exact_mean_2dp(F.col("v")).alias("m")).collect()}
-    assert got == {1: Decimal("0.00"), 2: Decimal("1.01"), 3: Decimal("10.00"), 4: None}
+    assert got == {1: Decimal("0.00"), 2: Decimal("1.01"), 3: Decimal("10.00"), 4: None, 5: Decimal("0.00")}

@@ -104,3 +104,11 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark, scratch):
     table = load_upsert(spark, path, schema, second, ["k", "day"], ["seq"], partition=part)
     assert rows(table, "k", "v") == [("a", 1), ("b", None), ("c", 3)]
     assert sorted(os.listdir(f"{path}/{january[0]}")) == january_files, "untouched partition kept its files"
+
+
+def test_quarantined_rows_of_earlier_batches_stay(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    for name in ("first", "second", "second"):
+        batch = spark.createDataFrame([(None, name, 1)], "id long, name string, seq int")
+        load_insert_missing(spark, f"{scratch}/table", schema, batch, ["id"], ["seq"], quarantine=f"{scratch}/bad")
+    assert sorted(r["name"] for r in spark.read.parquet(f"{scratch}/bad").collect()) == ["first", "second"]

@@ -23,6 +23,8 @@ CASES = [
     (games.app_details_load, games.APP_DETAILS_LOAD_SQL),
     (games.player_counts_load, games.PLAYER_COUNTS_LOAD_SQL),
     (games.game_price_changes, games.PRICE_CHANGES_SQL),
+    (games.game_snapshot_freshness, games.SNAPSHOT_FRESHNESS_SQL),
+    (creatures.creature_fetch_outcomes, creatures.FETCH_OUTCOMES_SQL),
     (weather.weather_hourly_load, weather.HOURLY_LOAD_SQL),
     (weather.weather_daily_load, weather.DAILY_LOAD_SQL),
     (weather.weather_hourly_model, weather.HOURLY_MODEL_SQL),
