@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from riverbed.llm.common import cut, read, ship_package
 from riverbed.llm.components import components
 
-SHARD_ROWS = 20_000   # fingerprints that one task compares
+SHARD_ROWS = 4_000    # fingerprints that one task compares
 LEAF_ROWS = 256
 SAMPLE_ROWS = 20_000  # fingerprints that place the vantage points
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
