@@ -30,11 +30,11 @@ def words(text: Column) -> Column:
 
 
 def windows(tokens: Column, size: Column | int) -> Column:
-    """Array of (position, words joined by blanks) for every run of ``size`` words."""
+    """Array of (position, size, words joined by blanks) for every run of ``size`` words."""
     size = F.lit(size) if isinstance(size, int) else size
     last = F.size(tokens) - size
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.concat_ws(" ", F.slice(tokens, i + 1, size)).alias("window")))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), size.alias("size"), F.concat_ws(" ", F.slice(tokens, i + 1, size)).alias("window")))
 
 
 def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
@@ -60,8 +60,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     small = known.count() <= BROADCAST_WINDOWS
     base = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("text_hash"),
                        words(F.col(text)).alias("tokens"))
-    every = F.concat(*[F.transform(windows(F.col("tokens"), n), lambda w, n=n: F.struct(w["at"].alias("at"), F.lit(n).alias("size"), w["window"].alias("window")))
-                       for n in sizes])
+    every = F.concat(*[windows(F.col("tokens"), n) for n in sizes])
     # The first element stands for the document itself, so that one without a hit keeps its row.
     itself = F.array(F.struct(F.lit(-1).alias("at"), F.size("tokens").alias("size"), F.lit("").alias("window")))
     each = base.select("key", "row", "text_hash", F.explode(F.concat(itself, every)).alias("w")).select("key", "row", "text_hash", "w.*")
