@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riverbed.llm.common import chunks, read, ship_package
 from riverbed.llm.pretokens import pieces
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_200_000
 LONG_PIECE = 64
 TOKENS = "struct<ids binary, ends binary>"
 
