@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riverbed.llm.common import chunks, read, ship_package
 from riverbed.llm.pretokens import pieces
 
-CACHED_PIECES = 1_200_000
+CACHED_PIECES = 400_000
 LONG_PIECE = 64
 TOKENS = "struct<ids binary, ends binary>"
 
@@ -112,7 +112,8 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> bytes:
 class PieceCache:
     """Encodes texts from the cached ids of their pieces; ``learn`` adds the ids of new ones."""
 
-    def __init__(self):
+    def __init__(self, most: int = CACHED_PIECES):
+        self.most = most
         self.cache: dict[bytes, bytes] = {}
 
     def learn(self, found: set[bytes]) -> None:
@@ -124,7 +125,7 @@ class PieceCache:
         ids = list(map(self.cache.get, found))
         if None in ids:
             new = {p for x, p in zip(ids, found) if x is None}
-            if len(self.cache) + len(new) > CACHED_PIECES:
+            if len(self.cache) + len(new) > self.most:
                 self.cache.clear()
             self.learn(new)
             ids = [self.cache[p] if x is None else x for x, p in zip(ids, found)]

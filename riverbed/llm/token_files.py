@@ -35,6 +35,7 @@ from riverbed.llm.bpe import PieceCache
 from riverbed.llm.common import chunks, cut, new_folder, read, ship_package
 
 SHARD_TOKENS = 2_000_000
+CACHED_PIECES = 1_200_000  # about 300 MB in a worker; the library is slow on single pieces
 HEADER = np.dtype([("magic", "S8"), ("partition", "<u4"), ("sequence", "<u4"), ("documents", "<u4"), ("keyed", "<u4"),
                    ("buckets", "<u4"), ("id_bytes", "<u4"), ("tokens", "<u8")])
 TAKEN_SLOT = np.uint32(1 << 31)  # marks a shift that is itself the slot of a bucket's only key
@@ -45,7 +46,7 @@ class LibraryPieces(PieceCache):
 
     def __init__(self, definition: bytes):
         from tokenizers import Tokenizer
-        super().__init__()
+        super().__init__(CACHED_PIECES)
         self.tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         self.model = self.tokenizer.model
         # The library writes bytes as printable characters: those that are printable stay, the others follow from 256 on.
