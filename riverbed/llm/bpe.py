@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from riverbed.llm.common import chunks, read, ship_package
 from riverbed.llm.pretokens import pieces
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
+ROWS_HELD = 500  # rows of a batch that are Python objects at a time
 LONG_PIECE = 64
 TOKENS = "struct<ids binary, ends binary>"
 
@@ -160,6 +161,13 @@ class Codec(PieceCache):
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@functools.cache
+def token_bytes(rank_lines: bytes) -> list[bytes]:
+    """The bytes of every token, by id."""
+    ranks = {int(r): base64.b64decode(t) for t, r in map(bytes.split, rank_lines.splitlines()) if t}
+    return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
+
+
 @functools.cache
 def codec(rank_lines: bytes) -> Codec:
     return Codec(rank_lines)
@@ -173,11 +181,13 @@ def encoder(spark: SparkSession, rank_file: str):
 
     @F.arrow_udf(TOKENS)
     def encode(texts: pa.Array) -> pa.Array:
-        own, values, ids = codec(shared.value), texts.to_pylist(), []
-        for a, b in chunks(values):
-            ids += own.encode(values[a:b])
-        ends = [np.cumsum(own.widths[np.frombuffer(x, "<u4")], dtype="<u4").tobytes() for x in ids]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(ends, pa.binary())], ["ids", "ends"])
+        own, parts = codec(shared.value), []
+        for a in range(0, len(texts), ROWS_HELD):
+            values = texts.slice(a, ROWS_HELD).to_pylist()
+            ids = [x for i, j in chunks(values) for x in own.encode(values[i:j])]
+            ends = [np.cumsum(own.widths[np.frombuffer(x, "<u4")], dtype="<u4").tobytes() for x in ids]
+            parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(ends, pa.binary())], ["ids", "ends"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.binary()), ("ends", pa.binary())]))
 
     return encode
 
@@ -190,8 +200,11 @@ def decoder(spark: SparkSession, rank_file: str):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        own = codec(shared.value)
-        return pa.array([None if x is None else own.decode(x) for x in ids.to_pylist()], pa.binary())
+        tokens = token_bytes(shared.value)
+        whole = lambda x: b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist()))
+        parts = [pa.array([None if x is None else whole(x) for x in ids.slice(a, ROWS_HELD).to_pylist()], pa.binary())
+                 for a in range(0, len(ids), ROWS_HELD)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return decode
 
