@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import riverbed
 from riverbed.session import shared_dir
 
+TEXTS_IN_BATCH = 1_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -23,7 +24,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, once per application."""
+    """Let the executors import this package, once per application, and keep the
+    batches they exchange with Python small: texts can be long, and by default a
+    batch has 10,000 of them."""
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > TEXTS_IN_BATCH:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_IN_BATCH)
     context = spark.sparkContext
     if not getattr(context, "_riverbed_shipped", False):
         root = Path(riverbed.__file__).parent
