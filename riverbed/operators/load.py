@@ -7,15 +7,14 @@
 - ``ensure_table``: create a table or add nullable columns; safe to repeat.
 - ``conform``: cast to a table's types and split off rows that break its contract.
 
-Parquet has no MERGE or primary key, so keyed writes either append only new
-rows (insert-if-absent) or write the next table state after cutting its lineage
-with ``checkpoint()``, so the folder being replaced is never read while written.
+Parquet has no MERGE or primary key, so keyed writes append only new rows, or go
+to published batches (``riverbed.operators.batches``) that are settled when read.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,8 @@ from riverbed.operators.settle import keep_first, keep_latest
 log = logging.getLogger("riverbed")
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The file system of a path and the path in its terms."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -35,7 +35,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a written table (a folder with a commit marker or data) exists."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return False
     return any(not s.getPath().getName().startswith((".", "_")) or s.getPath().getName() == "_SUCCESS"
@@ -119,17 +119,6 @@ def append_log(spark: SparkSession, path: str, rows: DataFrame, order: Sequence[
     return spark.read.parquet(path)
 
 
-def write_state(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df``.
-
-    The frame's lineage is cut with a reliable checkpoint first, so a state
-    computed from the table itself can replace it."""
-    state = df.checkpoint(eager=True)
-    if sort_by:
-        state = state.sortWithinPartitions(*sort_by)
-    state.write.mode("overwrite").parquet(path)
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Full refresh: replace the model table at ``path`` and read it back."""
     df.write.mode("overwrite").parquet(path)
@@ -234,31 +223,6 @@ def conform(batch: DataFrame, schema: T.StructType, required: Sequence[str],
     return good, bad
 
 
-def merge_partitions(updates: DataFrame, path: str, partition_col: str,
-                     resolve: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge ``updates`` into the table at ``path``, touching only the
-    partitions (values of ``partition_col``) that ``updates`` contains.
-
-    ``resolve`` turns stored plus new rows of those partitions into the rows to
-    keep. The merged rows are checkpointed before the overwrite, so the
-    partitions being replaced are never read while written. The touched values
-    are collected to the driver: one per partition, bounded by the batch's span."""
-    spark = updates.sparkSession
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    combined = updates
-    if table_exists(spark, path):
-        stored = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_col).isin(touched))
-        combined = stored.unionByName(updates)
-    # Sorting within tasks (not repartitioning by the partition column) keeps
-    # many writers per partition, so a partition holding a hot key is not
-    # written by one task.
-    merged = resolve(combined).checkpoint(eager=True).sortWithinPartitions(partition_col)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-
-
 def add_rejected(spark: SparkSession, bad: DataFrame, path: str) -> None:
     """Append rejected rows to the quarantine at ``path``; those of earlier batches
     stay, and a replayed batch adds nothing."""
@@ -298,29 +262,3 @@ def load_insert_missing(spark: SparkSession, path: str, schema: T.StructType, ba
     new_rows = insert_missing(target, good, keys, order).select(*stored_schema.fieldNames())
     new_rows.write.mode("append").partitionBy(name).parquet(path)
     return spark.read.schema(stored_schema).parquet(path).drop(name)
-
-
-def load_upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
-                keys: Sequence[str], order: Sequence[str],
-                partition: tuple[str, Column] | None = None) -> DataFrame:
-    """Upsert of ``batch`` into the keyed table at ``path``, last row by ``order``
-    winning within the batch. Replaying the same batch gives the same table.
-
-    With ``partition`` (derived from the key), only the partitions the batch
-    touches are rewritten; otherwise the next state of the whole table is."""
-    if partition is None:
-        ensure_table(spark, path, schema)
-        target = spark.read.schema(schema).parquet(path)
-        write_state(upsert(target, batch, keys, order, on_duplicate="last"), path, sort_by=keys)
-        return spark.read.schema(schema).parquet(path)
-    name, expr = partition
-    updates = (keep_latest(batch, keys, order).withColumn(name, expr)
-               .select(*schema.fieldNames(), name).withColumn("__from_batch", F.lit(1)))
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        ranked = rows.withColumn("__from_batch", F.coalesce(F.col("__from_batch"), F.lit(0)))
-        return keep_latest(ranked, keys, ["__from_batch"]).drop("__from_batch")
-
-    merge_partitions(updates, path, name, resolve)
-    stored = T.StructType(list(schema.fields) + [T.StructField(name, updates.schema[name].dataType)])
-    return spark.read.schema(stored).parquet(path).drop(name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.logic import parse_bool_text
 from riverbed.functions.text import blank_to_null
-from riverbed.operators.load import publish_model
+from riverbed.operators.load import materialize, publish_model
 from riverbed.session import warehouse_dir
 from riverbed.sources.tables import RAW_CUSTOMERS, load_csv, read_table
 
@@ -32,7 +32,13 @@ def null_ids(raw: DataFrame) -> DataFrame:
 
 def read_customer_file(spark: SparkSession, path: str) -> DataFrame:
     """The customer CSV file with every field as text (no type inference)."""
-    return load_csv(spark, path, RAW_CUSTOMERS)
+    raw = load_csv(spark, path, RAW_CUSTOMERS)
+    return raw.select(*[F.nullif(c, F.lit("")).alias(c) for c in raw.columns])
+
+
+def load_customer_file(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Replace the raw customer table in the folder ``table`` with the records of a CSV file, kept as text."""
+    return materialize(read_customer_file(spark, path), table)
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators.normalize import expand_listing
+from riverbed.plans.targets import latest_targets
 from riverbed.sources import requests as R
 from riverbed.sources.fetch import (attach_recorded, fetch, http_transport, no_wait, recorded_transport,
                                    store_responses)
@@ -93,9 +94,9 @@ def weather_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def game_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the three game fetches for every app of the snapshot landing."""
+    """Replay the three game fetches for every app of the latest target list."""
     stored = read_table(spark, source_dir, "api_responses")
-    targets = read_table(spark, source_dir, "app_snapshots").select("appid").distinct()
+    targets = latest_targets(read_table(spark, source_dir, "target_lists"))
     return _store(spark, source_dir, fetch_games(spark, targets, stored))
 
 

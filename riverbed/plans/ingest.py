@@ -11,43 +11,75 @@ jobs, so decoding can be replayed at any time without calling a service again.
   also appends a row to the fetch log.
 - Chart-page probes: classified as reachable or blocked.
 
-Replaying the same responses after a stop gives the same tables: inserts skip
-stored keys, and upserts recompute the same next state.
+Every run decodes only the responses that no earlier run has loaded, and publishes all
+their rows as one batch per source: a response's tables, rejected rows and log row appear
+together. Readers settle the rows by key, so replaying after a stop changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riverbed.operators import normalize as N
-from riverbed.operators.load import append_log, load_insert_missing, load_upsert, table_exists
+from riverbed.operators.batches import ARRIVALS, compact, load_arrivals, read_published
+from riverbed.operators.load import append_log, conform, table_exists
+from riverbed.operators.settle import keep_first, keep_latest
 from riverbed.session import warehouse_dir
 from riverbed.sources.tables import (APP_DETAILS_COLUMNS, CREATURE_ABILITY_COLUMNS, CREATURE_COLUMNS,
                                      CREATURE_STAT_COLUMNS, CREATURE_TYPE_COLUMNS, FETCH_LOG_COLUMNS,
                                      PLAYER_SERIES_COLUMNS, WEATHER_DAILY_COLUMNS, WEATHER_HOURLY_COLUMNS,
                                      read_table)
 
-FIRST_FETCH = ["inserted_at", "response_id", "pos"]
-# Hash buckets of the app details table: an upsert rewrites only the buckets it touches.
-APP_BUCKETS = 64
-LAST_FETCH = ["ingested_at", "response_id", "pos"]
-
-
-def _wh(spark: SparkSession, source_dir: str) -> str:
-    return warehouse_dir(spark, source_dir)
+# Where a row came from: the response and its position there.
+ORIGIN = [T.StructField("response_id", T.LongType()), T.StructField("pos", T.IntegerType())]
+
+
+class RawTable(NamedTuple):
+    """A keyed raw table and the rules its rows must meet."""
+    schema: T.StructType
+    keys: list[str]
+    settle: Callable[..., DataFrame]  # keep_first: stored rows never change; keep_latest: the last fetch wins
+    required: tuple[str, ...] = ()
+    lengths: Mapping[str, int] = {}
+
+    @property
+    def fetched(self) -> str:
+        return "inserted_at" if "inserted_at" in self.schema.fieldNames() else "ingested_at"
+
+    @property
+    def stored(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, *ORIGIN])
+
+
+PLACE = ["latitude", "longitude"]
+RAW_TABLES = {
+    "weather_hourly": RawTable(WEATHER_HOURLY_COLUMNS, ["time", *PLACE], keep_first),
+    "weather_daily": RawTable(WEATHER_DAILY_COLUMNS, ["date", *PLACE], keep_first),
+    "creatures": RawTable(CREATURE_COLUMNS, ["id"], keep_first, ("name",), {"name": 100}),
+    "creature_types": RawTable(CREATURE_TYPE_COLUMNS, ["pokemon_id", "slot"], keep_first, ("type_name",), {"type_name": 50}),
+    "creature_stats": RawTable(CREATURE_STAT_COLUMNS, ["pokemon_id", "stat_name"], keep_first, ("base_stat", "effort"), {"stat_name": 50}),
+    "creature_abilities": RawTable(CREATURE_ABILITY_COLUMNS, ["pokemon_id", "slot"], keep_first, ("ability_name", "is_hidden"), {"ability_name": 100}),
+    "app_details": RawTable(APP_DETAILS_COLUMNS, ["appid"], keep_latest),
+    "player_counts": RawTable(PLAYER_SERIES_COLUMNS, ["source", "appid", "observed_at"], keep_latest),
+}
+LOG = "fetch_log"
+LOG_ROWS = T.StructType([T.StructField("response_id", T.LongType()), *[f for f in FETCH_LOG_COLUMNS.fields if f.name != "id"]])
+REJECTED_SERIES = "rejected_series"
+REJECTED_SERIES_ROWS = "response_id long, block string, series string, series_length int, axis_length int"
 
 
-def _run_side_by_side(steps) -> None:
-    """Run independent writes of one batch at once; the first failure is raised
-    after all have finished (replaying the batch repairs a partial load)."""
+def _run_side_by_side(steps) -> list:
+    """Run independent loads at once; the first failure is raised after all have finished."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(step) for step in steps]
-    for f in futures:
-        f.result()
+    return [f.result() for f in futures]
 
 
 # ---------------------------------------------------------------- weather
@@ -67,48 +99,20 @@ def forecast_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return hourly, daily, N.series_mismatches(parsed)
 
 
-def load_forecasts(spark: SparkSession, source_dir: str) -> dict[str, str]:
-    """Decode stored forecasts and load both blocks, insert-if-absent.
-
-    Both tables are created or widened before the first write. A response is
-    loaded in both blocks or in neither; if a stop falls between the two
-    writes, replaying inserts what is missing. Returns the table folders."""
-    wh = _wh(spark, source_dir)
-    parsed = N.parse_forecasts(read_table(spark, source_dir, "api_responses")).drop("body").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.count()
-        accepted, rejects = N.check_aligned(parsed)
-        hourly = N.unnest_parallel(accepted, "hourly", "timestamp", "time")
-        daily = N.unnest_parallel(accepted, "daily", "date", "date")
-        paths = {"hourly": f"{wh}/raw/weather_hourly_ingested", "daily": f"{wh}/raw/weather_daily_ingested"}
-        steps = [
-            lambda: rejects.write.mode("overwrite").parquet(f"{wh}/quarantine/weather_forecast_rejects"),
-            lambda: load_insert_missing(spark, paths["hourly"], WEATHER_HOURLY_COLUMNS, hourly,
-                                        ["time", "latitude", "longitude"], FIRST_FETCH,
-                                        quarantine=f"{wh}/quarantine/weather_hourly_rows",
-                                        partition=("month", F.trunc(F.to_date("time"), "month"))),
-            lambda: load_insert_missing(spark, paths["daily"], WEATHER_DAILY_COLUMNS, daily,
-                                        ["date", "latitude", "longitude"], FIRST_FETCH,
-                                        quarantine=f"{wh}/quarantine/weather_daily_rows",
-                                        partition=("month", F.trunc(F.col("date"), "month"))),
-        ]
-        _run_side_by_side(steps)
-    finally:
-        parsed.unpersist()
-    return paths
+def _forecast_tables(parsed: DataFrame) -> dict[str, DataFrame]:
+    accepted, rejects = N.check_aligned(parsed)
+    return {"weather_hourly": N.unnest_parallel(accepted, "hourly", "timestamp", "time"),
+            "weather_daily": N.unnest_parallel(accepted, "daily", "date", "date"), REJECTED_SERIES: rejects}
 
 
 def weather_forecast_ingest_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hourly raw table after loading the stored forecasts."""
-    path = load_forecasts(spark, source_dir)["hourly"]
-    return spark.read.schema(WEATHER_HOURLY_COLUMNS).parquet(path).select(*WEATHER_HOURLY_COLUMNS.fieldNames())
+    return raw_table(spark, ingest_source(spark, source_dir, "weather_forecast"), "weather_hourly")
 
 
 def weather_forecast_ingest_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily raw table after loading the stored forecasts."""
-    path = load_forecasts(spark, source_dir)["daily"]
-    return spark.read.schema(WEATHER_DAILY_COLUMNS).parquet(path).select(*WEATHER_DAILY_COLUMNS.fieldNames())
+    return raw_table(spark, ingest_source(spark, source_dir, "weather_forecast"), "weather_daily")
 
 
 def weather_forecast_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,16 +122,6 @@ def weather_forecast_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- creatures
 
-CREATURE_TABLES = {
-    "creatures": (CREATURE_COLUMNS, ["id"], ["name"], {"name": 100}),
-    "creature_types": (CREATURE_TYPE_COLUMNS, ["pokemon_id", "slot"], ["type_name"], {"type_name": 50}),
-    "creature_stats": (CREATURE_STAT_COLUMNS, ["pokemon_id", "stat_name"], ["base_stat", "effort"],
-                       {"stat_name": 50}),
-    "creature_abilities": (CREATURE_ABILITY_COLUMNS, ["pokemon_id", "slot"], ["ability_name", "is_hidden"],
-                           {"ability_name": 100}),
-}
-
-
 def creature_rows(responses: DataFrame) -> dict[str, DataFrame]:
     """Parent and child rows of the stored creature documents."""
     return creature_rows_of(N.parse_creatures(responses))
@@ -143,30 +137,8 @@ def creature_rows_of(docs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def load_creatures(spark: SparkSession, source_dir: str) -> dict[str, str]:
-    """Load the four creature tables of one batch, insert-if-absent, with rows
-    breaking a table's contract set apart. Returns the table folders."""
-    wh = _wh(spark, source_dir)
-    docs = N.parse_creatures(read_table(spark, source_dir, "api_responses")).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {}
-    try:
-        docs.count()
-        rows = creature_rows_of(docs)
-        steps = []
-        for name, (schema, keys, required, lengths) in CREATURE_TABLES.items():
-            paths[name] = f"{wh}/raw/{name}_ingested"
-            steps.append(lambda name=name, schema=schema, keys=keys, required=required, lengths=lengths:
-                         load_insert_missing(spark, paths[name], schema, rows[name], keys, FIRST_FETCH, required,
-                                             lengths, quarantine=f"{wh}/quarantine/{name}_rows"))
-        _run_side_by_side(steps)
-    finally:
-        docs.unpersist()
-    return paths
-
-
 def _creature_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    path = load_creatures(spark, source_dir)[name]
-    return spark.read.schema(CREATURE_TABLES[name][0]).parquet(path)
+    return raw_table(spark, ingest_source(spark, source_dir, "creature_detail"), name)
 
 
 def creature_ingest_base(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,11 +220,12 @@ def game_fetch_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The audit log of every stored game-source fetch. Responses not logged yet are
     appended, with ids that go on from the last one by fetch time then response id;
     the stored log also has the response ids, which tell what is new."""
-    responses = read_table(spark, source_dir, "api_responses")
-    path = f"{_wh(spark, source_dir)}/logs/game_fetch_log"
+    stores = _run_side_by_side([lambda s=s: ingest_source(spark, source_dir, s) for s in GAME_SOURCES])
+    rows = reduce(DataFrame.unionByName, [read_published(spark, s, LOG, LOG_ROWS) for s in stores])
+    path = f"{warehouse_dir(spark, source_dir)}/logs/game_fetch_log"
     if table_exists(spark, path):
-        responses = responses.join(spark.read.parquet(path).select("response_id"), "response_id", "left_anti")
-    append_log(spark, path, audit_rows(responses), ["fetched_at", "response_id"], columns=[*FETCH_LOG_COLUMNS.fieldNames(), "response_id"])
+        rows = rows.join(spark.read.parquet(path).select("response_id"), "response_id", "left_anti")
+    append_log(spark, path, rows, ["fetched_at", "response_id"], columns=[*FETCH_LOG_COLUMNS.fieldNames(), "response_id"])
     return spark.read.schema(FETCH_LOG_COLUMNS).parquet(path)
 
 
@@ -262,42 +235,14 @@ def app_detail_rows(responses: DataFrame) -> DataFrame:
 
 
 def game_details_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the stored app details, last fetch wins, and append their fetch-log rows."""
-    wh = _wh(spark, source_dir)
-    rows = app_detail_rows(read_table(spark, source_dir, "api_responses")).persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{wh}/raw/app_details_ingested"
-    try:
-        rows.count()
-        _run_side_by_side([
-            lambda: load_upsert(spark, path, APP_DETAILS_COLUMNS, rows.withColumn("pos", F.lit(0)), ["appid"],
-                                LAST_FETCH, partition=("bucket", F.pmod(F.xxhash64("appid"),
-                                                                        F.lit(APP_BUCKETS)).cast("int"))),
-            lambda: append_log(spark, f"{wh}/logs/fetch_log", detail_audit(rows), ["fetched_at", "response_id"],
-                               FETCH_LOG_COLUMNS.fieldNames()),
-        ])
-    finally:
-        rows.unpersist()
-    return spark.read.schema(APP_DETAILS_COLUMNS).parquet(path).select(*APP_DETAILS_COLUMNS.fieldNames())
+    """Upsert the stored app details, last fetch wins, each response with its fetch-log row."""
+    return raw_table(spark, ingest_source(spark, source_dir, "steam_store_appdetails"), "app_details")
 
 
 def player_series_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the stored chart points, last fetch (then later element) wins, and
     log each response as ok or failed with its point count."""
-    wh = _wh(spark, source_dir)
-    decoded = N.decode_points(read_table(spark, source_dir, "api_responses")).persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{wh}/raw/player_series_ingested"
-    try:
-        decoded.count()
-        _run_side_by_side([
-            lambda: load_upsert(spark, path, PLAYER_SERIES_COLUMNS, N.explode_points(decoded),
-                                ["source", "appid", "observed_at"], LAST_FETCH,
-                                partition=("month", F.trunc(F.to_date("observed_at"), "month"))),
-            lambda: append_log(spark, f"{wh}/logs/fetch_log", chart_audit(decoded), ["fetched_at", "response_id"],
-                               FETCH_LOG_COLUMNS.fieldNames()),
-        ])
-    finally:
-        decoded.unpersist()
-    return spark.read.schema(PLAYER_SERIES_COLUMNS).parquet(path).select(*PLAYER_SERIES_COLUMNS.fieldNames())
+    return raw_table(spark, ingest_source(spark, source_dir, "steamcharts_chart_data"), "player_counts")
 
 
 def store_probe_classify(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -306,6 +251,91 @@ def store_probe_classify(spark: SparkSession, source_dir: str) -> DataFrame:
         "response_id", "appid", "status_code", "ok", "error_message", "excerpt")
 
 
+# ---------------------------------------------------------------- the whole archive
+
+class Feed(NamedTuple):
+    """How the responses of a source become rows."""
+    parse: Callable[[DataFrame], DataFrame]
+    tables: Callable[[DataFrame], Mapping[str, DataFrame]]
+    fed: tuple[str, ...] = ()    # keyed raw tables
+    beside: Mapping[str, T.StructType | str] = {}  # other tables of the same batches
+
+
+FEEDS = {
+    "weather_forecast": Feed(lambda r: N.parse_forecasts(r).drop("body"), _forecast_tables, ("weather_hourly", "weather_daily"),
+                             {REJECTED_SERIES: REJECTED_SERIES_ROWS}),
+    "creature_detail": Feed(N.parse_creatures, creature_rows_of, ("creatures", "creature_types", "creature_stats", "creature_abilities")),
+    "steam_store_appdetails": Feed(N.unwrap_envelope, lambda d: {"app_details": d.withColumn("pos", F.lit(0)), LOG: detail_audit(d)},
+                                   ("app_details",), {LOG: LOG_ROWS}),
+    "steamcharts_chart_data": Feed(N.decode_points, lambda d: {"player_counts": N.explode_points(d), LOG: chart_audit(d)},
+                                   ("player_counts",), {LOG: LOG_ROWS}),
+    "steamdb_charts_probe": Feed(N.classify_probe, lambda d: {LOG: probe_audit(d)}, (), {LOG: LOG_ROWS}),
+}
+
+
+def _stored_rows(rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rows of the keyed tables in their declared types, and beside them those that break a table's rules."""
+    out = {}
+    for name, frame in rows.items():
+        if name in RAW_TABLES:
+            table = RAW_TABLES[name]
+            out[name], out[f"{name}_rejected"] = conform(frame, table.stored, [*table.keys, *table.required], table.lengths)
+        else:
+            out[name] = frame
+    return out
+
+
+def ingest_source(spark: SparkSession, source_dir: str, source: str) -> str:
+    """Decode the stored responses of a source that no earlier run has loaded, and publish
+    their rows in all tables that the source feeds. Returns the store."""
+    feed, store = FEEDS[source], f"{warehouse_dir(spark, source_dir)}/raw/ingested/{source}"
+    responses = N.spread(read_table(spark, source_dir, "api_responses").where(F.col("source") == source))
+    if load_arrivals(spark, store, responses, "response_id", feed.parse, lambda parsed: _stored_rows(feed.tables(parsed))):
+        reasons = T.StructField("reasons", T.ArrayType(T.StringType()))
+        schemas = {ARRIVALS: "response_id long", **feed.beside}
+        for name in feed.fed:
+            stored = RAW_TABLES[name].stored
+            schemas |= {name: stored, f"{name}_rejected": T.StructType([*stored.fields, reasons])}
+        compact(spark, store, {name: read_published(spark, store, name, schema) for name, schema in schemas.items()})
+    return store
+
+
+def raw_table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A keyed raw table: of all loaded rows of a key, the one that its rule keeps."""
+    table = RAW_TABLES[name]
+    rows = read_published(spark, store, name, table.stored)
+    return table.settle(rows, table.keys, [table.fetched, "response_id", "pos"]).select(*table.schema.fieldNames())
+
+
+def supplied_keys(rows: DataFrame, table: RawTable) -> DataFrame:
+    """(response_id, rows_decoded, rows_new): the distinct keys that each response
+    supplies, and those that no response fetched earlier does."""
+    first = F.min(F.struct(table.fetched, "response_id"))
+    per_key = rows.groupBy("response_id", *table.keys).agg(F.min(table.fetched).alias(table.fetched))
+    decoded = per_key.groupBy("response_id").agg(F.count("*").alias("rows_decoded"))
+    new = (per_key.groupBy(*table.keys).agg(first.alias("first")).groupBy(F.col("first.response_id").alias("response_id"))
+           .agg(F.count("*").alias("rows_new")))
+    return decoded.join(new, "response_id", "left")
+
+
+def response_archive_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the new responses of every source into the raw tables and the fetch log, and
+    tell for each response and table how many keys it supplied and how many of them were new."""
+    fed = {s: f for s, f in FEEDS.items() if f.fed}
+    plain = [s for s in fed if s not in GAME_SOURCES]
+    _run_side_by_side([lambda: game_fetch_log(spark, source_dir), *[lambda s=s: ingest_source(spark, source_dir, s) for s in plain]])
+    parts = []
+    for source, feed in fed.items():
+        store = f"{warehouse_dir(spark, source_dir)}/raw/ingested/{source}"
+        for name in feed.fed:
+            table = RAW_TABLES[name]
+            counts = supplied_keys(read_published(spark, store, name, table.stored), table)
+            parts.append(read_published(spark, store, ARRIVALS, "response_id long").join(counts, "response_id", "left").select(
+                "response_id", F.lit(source).alias("source"), F.lit(name).alias("table_name"),
+                F.coalesce("rows_decoded", F.lit(0)).cast("long").alias("rows_decoded"), F.coalesce("rows_new", F.lit(0)).cast("long").alias("rows_new")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _series_pairs_sql() -> str:

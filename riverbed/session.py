@@ -2,8 +2,8 @@
 
 Every job runs with the session time zone pinned to UTC and ANSI mode on, so
 casts that PostgreSQL would reject also fail here and timestamps are not shifted.
-Written tables live under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), never on a machine-local path.
+Written tables live under the folder set in ``spark.riverbed.tables``, or the cluster's
+shared checkpoint folder (``spark.checkpoint.dir``), never on a machine-local path.
 """
 
 from __future__ import annotations
@@ -79,16 +79,19 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the folder layout of written tables, stream progress and state.
 # Raised whenever a table's layout changes, so saved progress of an older
 # layout is never resumed against a new one.
-LAYOUT_VERSION = 11
+LAYOUT_VERSION = 12
 
 
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     """Folder holding the tables built from one input folder.
 
     Tables built from different inputs never mix: the folder name carries the
-    input folder's base name and a short digest of its full path.
+    input folder's base name and a short digest of its full path. Set
+    ``spark.riverbed.tables`` to a folder that nobody purges; without it the tables
+    lie in the shared checkpoint folder.
     """
     source_dir = source_dir.rstrip("/")
     digest = hashlib.sha256(source_dir.encode("utf-8")).hexdigest()[:12]
     base = os.path.basename(source_dir) or "root"
-    return f"{shared_dir(spark)}/riverbed-warehouse/v{LAYOUT_VERSION}/{base}-{digest}"
+    root = spark.conf.get("spark.riverbed.tables", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/riverbed-warehouse/v{LAYOUT_VERSION}/{base}-{digest}"

@@ -176,8 +176,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV file, with a declared schema when given, else inferring types."""
-    reader = spark.read.option("header", "true")
+    """Read a headed CSV file, with a declared schema when given, else inferring types.
+
+    Quotes inside quoted text are doubled, quoted text may hold line breaks, and outer
+    white space is kept. Empty text reads as NULL."""
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', emptyValue="", nullValue="",
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)

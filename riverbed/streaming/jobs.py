@@ -16,81 +16,54 @@ from riverbed.operators.settle import keep_first, keep_latest
 from riverbed.plans.games import typed_details
 from riverbed.session import warehouse_dir
 from riverbed.sources.tables import LANDING_SCHEMAS
-from riverbed.operators.load import merge_partitions
-from riverbed.streaming.keyed import bucket, keyed_handler, landing_stream, run_to_end
+from riverbed.streaming.keyed import keep_table, landing_stream
 
-APP_BUCKETS = 64
 # Files read per micro-batch when the caller sets no limit: bounds the work of
 # one batch (and of a restart) however much has landed.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
 
-def _dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
-    base = f"{warehouse_dir(spark, source_dir)}/streams/{name}"
-    return f"{base}/table", f"{base}/checkpoint"
+def _folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{warehouse_dir(spark, source_dir)}/streams/{name}"
 
 
-def stream_weather_hourly(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
-                          period: str = "month") -> str:
+def stream_weather_hourly(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Insert-if-absent of hourly rows as they land: per (time, latitude,
     longitude) the row with the smallest inserted_at, then load_seq, even when
-    it arrives after another row of its key. Partitioned by the ``period``
-    (``month`` or ``day``) of time: a forecast load covers 17 days, so a batch
-    touches one or two months."""
-    table, checkpoint = _dirs(spark, source_dir, "weather_hourly")
-    part = F.trunc(F.to_date("time"), "month") if period == "month" else F.to_date("time")
-    stream = landing_stream(spark, source_dir, "weather_hourly", LANDING_SCHEMAS["weather_hourly"],
-                            max_files_per_trigger).withColumn("period", part)
+    it arrives after another row of its key."""
+    stream = landing_stream(spark, source_dir, "weather_hourly", LANDING_SCHEMAS["weather_hourly"], max_files_per_trigger)
     keys = ["time", "latitude", "longitude"]
-    run_to_end(stream, checkpoint,
-               keyed_handler(table, "period", lambda df: keep_first(df, keys, ["inserted_at", "load_seq"])))
-    return table
+    return keep_table(stream, _folder(spark, source_dir, "weather_hourly"), lambda df: keep_first(df, keys, ["inserted_at", "load_seq"]))
 
 
-def stream_player_counts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
-    """Upsert of player points as they land, last write wins per point.
-    Partitioned by the month of observed_at."""
-    table, checkpoint = _dirs(spark, source_dir, "player_counts")
-    stream = landing_stream(spark, source_dir, "player_counts", LANDING_SCHEMAS["player_counts"],
-                            max_files_per_trigger).withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
+def stream_player_counts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Upsert of player points as they land, last write wins per point."""
+    stream = landing_stream(spark, source_dir, "player_counts", LANDING_SCHEMAS["player_counts"], max_files_per_trigger)
     keys = ["source", "appid", "observed_at"]
-    run_to_end(stream, checkpoint,
-               keyed_handler(table, "month", lambda df: keep_latest(df, keys, ["ingested_at", "load_seq"])))
-    return table
+    return keep_table(stream, _folder(spark, source_dir, "player_counts"), lambda df: keep_latest(df, keys, ["ingested_at", "load_seq"]))
 
 
-def stream_app_snapshots(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
+def stream_app_snapshots(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Latest snapshot per app as snapshots land, failures included (the view
-    drops apps whose latest fetch failed). Partitioned by a hash bucket of appid."""
-    table, checkpoint = _dirs(spark, source_dir, "app_snapshots")
-    stream = landing_stream(spark, source_dir, "app_snapshots", LANDING_SCHEMAS["app_snapshots"],
-                            max_files_per_trigger).withColumn("bucket", bucket(["appid"], APP_BUCKETS))
-    run_to_end(stream, checkpoint,
-               keyed_handler(table, "bucket", lambda df: keep_latest(df, ["appid"], ["ingested_at", "load_seq"])))
-    return table
+    drops apps whose latest fetch failed)."""
+    stream = landing_stream(spark, source_dir, "app_snapshots", LANDING_SCHEMAS["app_snapshots"], max_files_per_trigger)
+    return keep_table(stream, _folder(spark, source_dir, "app_snapshots"), lambda df: keep_latest(df, ["appid"], ["ingested_at", "load_seq"]))
 
 
-def stream_fetch_outcomes(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
+def stream_fetch_outcomes(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Running counts of fetch attempts per source and UTC fetch day.
 
     A streaming aggregation keeps the totals (one small row per source and
     day, no watermark, so late rows still count toward their day); each batch
-    writes the updated totals over the stored ones."""
-    table, checkpoint = _dirs(spark, source_dir, "fetch_outcomes")
-    stream = landing_stream(spark, source_dir, "api_responses", LANDING_SCHEMAS["api_responses"],
-                            max_files_per_trigger)
+    publishes the updated totals. Totals only grow, so the largest are the current ones."""
+    stream = landing_stream(spark, source_dir, "api_responses", LANDING_SCHEMAS["api_responses"], max_files_per_trigger)
     status = F.col("status_code")
     counts = stream.groupBy("source", F.to_date("fetched_at").alias("fetch_date")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if((status >= 200) & (status <= 399)).alias("succeeded"),
         F.count_if(status.isNull() | (status >= 400)).alias("failed"))
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("__batch", F.lit(batch_id).cast("bigint"))
-        merge_partitions(updates, table, "fetch_date",
-                         lambda df: keep_latest(df, ["source", "fetch_date"], ["__batch"]))
-
-    run_to_end(counts, checkpoint, handle, output_mode="update")
-    return table
+    return keep_table(counts, _folder(spark, source_dir, "fetch_outcomes"),
+                      lambda df: keep_latest(df, ["source", "fetch_date"], ["attempts"]), output_mode="update")
 
 
 # ---------------------------------------------------------------- query jobs
@@ -98,28 +71,24 @@ def stream_fetch_outcomes(spark: SparkSession, source_dir: str, max_files_per_tr
 
 def weather_hourly_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keyed hourly table maintained by the stream."""
-    table = stream_weather_hourly(spark, source_dir)
-    return spark.read.parquet(table).drop("load_seq", "period")
+    return stream_weather_hourly(spark, source_dir).drop("load_seq")
 
 
 def player_counts_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keyed player series table maintained by the stream."""
-    table = stream_player_counts(spark, source_dir)
-    return spark.read.parquet(table).drop("load_seq", "month")
+    return stream_player_counts(spark, source_dir).drop("load_seq")
 
 
 def app_details_stream_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current app details from the streamed latest snapshots: apps whose
     latest snapshot failed are dropped."""
-    table = stream_app_snapshots(spark, source_dir)
-    latest = spark.read.parquet(table)
+    latest = stream_app_snapshots(spark, source_dir)
     return typed_details(latest.filter(F.col("success") == F.lit(True)))
 
 
 def fetch_outcomes_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attempts, successes and failures per source and fetch day."""
-    table = stream_fetch_outcomes(spark, source_dir)
-    return spark.read.parquet(table).select("source", "fetch_date", "attempts", "succeeded", "failed")
+    return stream_fetch_outcomes(spark, source_dir)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -1,22 +1,19 @@
 """Keyed tables maintained by streams.
 
-A stream's keyed table is partitioned by a column derived from the key (a day,
-a month or a hash bucket). Each micro-batch merges its rows with the stored
-rows of only the partitions it touches and replaces those partitions (dynamic
-partition overwrite), so work per batch follows the batch, not the table.
-Merges pick a winner per key by a total order (first or last write), which
-makes replaying a batch after a failure harmless.
+Each micro-batch is published as a batch of its own (``riverbed.operators.batches``), so
+its cost follows the batch, not the table, and stored rows are never replaced. Readers
+pick a winner per key by a total order (first or last write), which makes replaying a
+batch after a failure harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.operators.load import merge_partitions
+from riverbed.operators.batches import compact, publish, read_published
 from riverbed.session import apply_settings
 
 
@@ -50,14 +47,15 @@ def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
         raise query.exception()
 
 
-def keyed_handler(path: str, partition_col: str, pick: Callable[[DataFrame], DataFrame],
-                  ) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler that merges each batch into the keyed table at ``path``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(pick(batch), path, partition_col, pick)
-    return handle
+def keep_table(stream: DataFrame, folder: str, pick: Callable[[DataFrame], DataFrame], output_mode: str = "append") -> DataFrame:
+    """Publish everything available now to the keyed table in ``folder`` and return the
+    table; ``pick`` chooses the row that stays for each key."""
+    spark, schema = stream.sparkSession, stream.schema
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.sparkSession, folder, {"rows": pick(batch)})
 
-def bucket(cols: Sequence[str], buckets: int) -> F.Column:
-    """Stable hash bucket of key columns, for keys without a time component."""
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+    run_to_end(stream, f"{folder}/progress", handle, output_mode)
+    table = pick(read_published(spark, folder, "rows", schema))
+    compact(spark, folder, {"rows": table})
+    return table

@@ -2,14 +2,13 @@
 creation and widening, and the load contract."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.operators.load import (append_log, conform, ensure_table, insert_missing, load_insert_missing,
-                                     load_upsert, number_rows, upsert)
+                                     number_rows, upsert)
 
 KV = "k string, v int, seq int"
 
@@ -76,7 +75,7 @@ def test_conform_rejects_null_keys_and_long_names(spark):
     assert reasons == [("id_null",), ("name_null",), ("name_too_long",)]
 
 
-def test_insert_and_upsert_replay_change_nothing(spark, scratch):
+def test_insert_replay_changes_nothing(spark, scratch):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
     at = dt.datetime(2024, 1, 1)
     batch = spark.createDataFrame([("a", 1, at, 1), ("a", 2, at, 2), ("b", 3, at, 3)],
@@ -84,26 +83,6 @@ def test_insert_and_upsert_replay_change_nothing(spark, scratch):
     first = rows(load_insert_missing(spark, f"{scratch}/ins", schema, batch, ["k"], ["t", "seq"]), "k", "v")
     again = rows(load_insert_missing(spark, f"{scratch}/ins", schema, batch, ["k"], ["t", "seq"]), "k", "v")
     assert first == again == [("a", 1), ("b", 3)]
-    up1 = rows(load_upsert(spark, f"{scratch}/up", schema, batch, ["k"], ["t", "seq"]), "k", "v")
-    up2 = rows(load_upsert(spark, f"{scratch}/up", schema, batch, ["k"], ["t", "seq"]), "k", "v")
-    assert up1 == up2 == [("a", 2), ("b", 3)]
-
-
-def test_partitioned_upsert_rewrites_only_touched_partitions(spark, scratch):
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("day", T.DateType()),
-                           T.StructField("v", T.IntegerType())])
-    path = f"{scratch}/series"
-    part = ("month", F.trunc(F.col("day"), "month"))
-    first = spark.createDataFrame([("a", dt.date(2024, 1, 5), 1, 1), ("b", dt.date(2024, 2, 5), 2, 1)],
-                                  "k string, day date, v int, seq int")
-    load_upsert(spark, path, schema, first, ["k", "day"], ["seq"], partition=part)
-    january = [f for f in os.listdir(path) if f.startswith("month=2024-01")]
-    january_files = sorted(os.listdir(f"{path}/{january[0]}"))
-    second = spark.createDataFrame([("b", dt.date(2024, 2, 5), None, 2), ("c", dt.date(2024, 2, 9), 3, 2)],
-                                   "k string, day date, v int, seq int")
-    table = load_upsert(spark, path, schema, second, ["k", "day"], ["seq"], partition=part)
-    assert rows(table, "k", "v") == [("a", 1), ("b", None), ("c", 3)]
-    assert sorted(os.listdir(f"{path}/{january[0]}")) == january_files, "untouched partition kept its files"
 
 
 def test_quarantined_rows_of_earlier_batches_stay(spark, scratch):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from riverbed.plans import corpus, creatures, customers, games, ingest, quality, weather
+from riverbed.plans import corpus, creatures, customers, games, ingest, quality, targets, weather
 from riverbed.streaming import jobs as streams
 from tests.sql_check import assert_same_rows
 
@@ -56,6 +56,7 @@ CASES = [
     (ingest.player_series_ingest, ingest.SERIES_INGEST_SQL),
     (ingest.store_probe_classify, ingest.PROBE_CLASSIFY_SQL),
     (ingest.game_fetch_log, ingest.FETCH_LOG_SQL),
+    (targets.game_target_load, targets.TARGET_LOAD_SQL),
     (corpus.corpus_neighbour_profile, corpus.NEIGHBOUR_PROFILE_SQL),
     (corpus.corpus_column_overlay, corpus.COLUMN_OVERLAY_SQL),
     (corpus.corpus_doc_id_collisions, corpus.DOC_ID_COLLISIONS_SQL),

@@ -30,8 +30,7 @@ def settled(df, cols):
 def test_hourly_stream_matches_batch_in_any_order(spark, data_dir, scratch):
     src = os.path.join(data_dir, "odd")
     split_landing(src, scratch, "weather_hourly", 4, seed=7)
-    table = S.stream_weather_hourly(spark, scratch, max_files_per_trigger=1)
-    got = spark.read.parquet(table).drop("load_seq", "period")
+    got = S.stream_weather_hourly(spark, scratch, max_files_per_trigger=1).drop("load_seq")
     want = weather.settle_hourly(read_table(spark, src, "weather_hourly"))
     cols = want.columns
     assert settled(got, cols) == settled(want, cols)
@@ -46,8 +45,7 @@ def test_player_stream_restart_adds_only_new_files(spark, data_dir, scratch):
     os.rename(last, os.path.join(moved, "part-002.parquet"))
     S.stream_player_counts(spark, scratch, max_files_per_trigger=1)
     os.rename(os.path.join(moved, "part-002.parquet"), last)
-    table = S.stream_player_counts(spark, scratch, max_files_per_trigger=1)
-    got = spark.read.parquet(table).drop("load_seq", "month")
+    got = S.stream_player_counts(spark, scratch, max_files_per_trigger=1).drop("load_seq")
     want = games.settle_player_counts(read_table(spark, src, "player_counts"))
     assert settled(got, want.columns) == settled(want, want.columns)
 
