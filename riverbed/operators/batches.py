@@ -79,14 +79,15 @@ def load_arrivals(spark: SparkSession, store: str, arrivals: DataFrame, key: str
     New rows are parsed once; ``tables`` makes the rows of every table from the
     result, which are published together with the keys that they came from."""
     known = read_published(spark, store, ARRIVALS, T.StructType([arrivals.schema[key]]))
-    new = arrivals.join(known, key, "left_anti")
-    keys = new.select(key).persist(StorageLevel.MEMORY_AND_DISK)
-    parsed = parse(new).persist(StorageLevel.MEMORY_AND_DISK)
+    new = arrivals.join(known, key, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = None
     try:
-        if count := keys.count():
+        if count := new.count():
+            parsed = parse(new).persist(StorageLevel.MEMORY_AND_DISK)
             parsed.count()
-            publish(spark, store, {ARRIVALS: keys, **tables(parsed)})
+            publish(spark, store, {ARRIVALS: new.select(key), **tables(parsed)})
         return count
     finally:
-        parsed.unpersist()
-        keys.unpersist()
+        if parsed is not None:
+            parsed.unpersist()
+        new.unpersist()

@@ -289,7 +289,7 @@ def ingest_source(spark: SparkSession, source_dir: str, source: str) -> str:
     """Decode the stored responses of a source that no earlier run has loaded, and publish
     their rows in all tables that the source feeds. Returns the store."""
     feed, store = FEEDS[source], f"{warehouse_dir(spark, source_dir)}/raw/ingested/{source}"
-    responses = N.spread(read_table(spark, source_dir, "api_responses").where(F.col("source") == source))
+    responses = read_table(spark, source_dir, "api_responses").where(F.col("source") == source)
     if load_arrivals(spark, store, responses, "response_id", feed.parse, lambda parsed: _stored_rows(feed.tables(parsed))):
         reasons = T.StructField("reasons", T.ArrayType(T.StringType()))
         schemas = {ARRIVALS: "response_id long", **feed.beside}

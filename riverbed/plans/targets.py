@@ -55,5 +55,5 @@ WITH ids AS (
   SELECT DISTINCT list_id, loaded_at, known_names, CAST(trim(token, E' \\t\\n\\r\\f\\v') AS BIGINT) AS appid
   FROM (SELECT *, unnest(string_split(app_ids, ',')) AS token FROM target_lists)
   WHERE trim(token, E' \\t\\n\\r\\f\\v') <> '')
-SELECT appid, list_filter(known_names, n -> n.appid = ids.appid)[-1].name AS name, loaded_at AS ingested_at
+SELECT appid, list_filter(known_names, lambda n: n.appid = ids.appid)[-1].name AS name, loaded_at AS ingested_at
 FROM ids QUALIFY row_number() OVER (PARTITION BY appid ORDER BY loaded_at DESC, list_id DESC) = 1"""
