@@ -196,17 +196,18 @@ def creature_abilities(docs: DataFrame) -> DataFrame:
         ("is_hidden", F.coalesce(F.col("e.is_hidden"), F.lit(False)))])
 
 
-def expand_listing(responses: DataFrame, limit: int | None = 500) -> DataFrame:
+def expand_listing(responses: DataFrame, limit: int | None = 500, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
     """One detail request per listed creature: the first ``limit`` elements (all if
-    None) of each listing body's ``results``, with their 0-based position."""
+    None) of each listing body's ``results``, with their 0-based position and the
+    response's columns named in ``keep``."""
     listing = responses.filter((F.col("source") == "creature_listing") & (F.col("status_code") == 200))
     schema = "struct<results:array<struct<name:string,url:string>>>"
-    items = listing.select("response_id", F.posexplode_outer(F.from_json("body", schema).getField("results"))
+    items = listing.select(*keep, F.posexplode_outer(F.from_json("body", schema).getField("results"))
                            .alias("position", "item")).filter(F.col("position").isNotNull())
     if limit is not None:
         items = items.filter(F.col("position") < limit)
     return items.select(
-        "response_id", F.col("position").cast("int").alias("position"),
+        *keep, F.col("position").cast("int").alias("position"),
         F.col("item.name").alias("name"), F.col("item.url").alias("url"))
 
 

@@ -35,6 +35,11 @@ def corpus_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.select("unique_id", "domain", "document")
 
 
+def model_build_stages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order in which the models can be rebuilt."""
+    return K.build_stages(_nodes(spark, source_dir))
+
+
 def build_corpus(spark: SparkSession, source_dir: str) -> tuple[str, str]:
     """Write the corpus table (index fields, document text and attributes) and
     the report of colliding document ids instead of letting them overwrite
@@ -126,3 +131,19 @@ r(unique_id, ancestor_id, depth) USING KEY (unique_id, ancestor_id) AS (
   SELECT r.unique_id, e.parent, r.depth + 1 FROM r JOIN e ON r.ancestor_id = e.child
   WHERE NOT EXISTS (SELECT 1 FROM recurring.r rr WHERE rr.unique_id = r.unique_id AND rr.ancestor_id = e.parent))
 SELECT unique_id, ancestor_id, CAST(depth AS INTEGER) AS depth FROM r"""
+
+BUILD_STAGES_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT r.unique_id AS child, m.unique_id AS parent
+  FROM (SELECT unique_id, unnest(depends_on) AS dep FROM manifest_nodes WHERE resource_type = 'model') r
+  JOIN manifest_nodes m ON m.unique_id = r.dep AND m.resource_type = 'model'),
+above(model, ancestor) AS (
+  SELECT child, parent FROM e
+  UNION SELECT above.model, e.parent FROM above JOIN e ON e.child = above.ancestor),
+cyclic AS (SELECT model FROM above WHERE model = ancestor),
+unordered AS (SELECT model FROM cyclic UNION SELECT model FROM above WHERE ancestor IN (FROM cyclic)),
+chains(model, length) AS (
+  SELECT unique_id, 0 FROM manifest_nodes WHERE resource_type = 'model' AND unique_id NOT IN (FROM unordered)
+  UNION SELECT e.child, length + 1 FROM chains JOIN e ON e.parent = chains.model WHERE e.child NOT IN (FROM unordered))
+SELECT unique_id, CAST(max(length) AS INTEGER) AS stage
+FROM manifest_nodes LEFT JOIN chains ON model = unique_id WHERE resource_type = 'model' GROUP BY unique_id"""

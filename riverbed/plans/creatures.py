@@ -15,6 +15,7 @@ from riverbed.functions.logic import (POWER_DEFAULT, POWER_TIERS, SPEED_DEFAULT,
                                       dominance, row_total, tier)
 from riverbed.operators.aggregate import pivot_max, summarize_children
 from riverbed.operators.load import publish_model
+from riverbed.operators.normalize import expand_listing
 from riverbed.operators.settle import first_written
 from riverbed.operators.transform import enrich, project_typed
 from riverbed.session import warehouse_dir
@@ -328,3 +329,42 @@ def creature_fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce(F.bool_or((F.col("attempt") >= 3) | answered & (fields == 0)), F.lit(False)).alias("failed"),
     ).select("first_response_id", "endpoint", "request_key", "requested_at", "attempts", "last_status_code",
              F.when(F.col("succeeded"), "succeeded").when(F.col("failed"), "failed").otherwise("open").alias("outcome"))
+
+
+FETCH_BACKLOG_SQL = """
+WITH listings AS (
+  SELECT fetched_at, response_id, body,
+         unnest(range(CAST(coalesce(json_array_length(body, '$.results'), 0) AS BIGINT))) AS i
+  FROM api_responses WHERE source = 'creature_listing' AND status_code = 200 AND json_valid(body)
+), listed AS (
+  SELECT json_extract_string(body, '$.results[' || i || '].url') AS endpoint,
+         last(json_extract_string(body, '$.results[' || i || '].name') ORDER BY fetched_at, response_id, i) AS name
+  FROM listings GROUP BY ALL HAVING endpoint IS NOT NULL
+), tried AS (
+  SELECT endpoint, count(*) AS attempts, max(fetched_at) AS last_attempt_at,
+         coalesce(bool_or(status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0), false) AS settled
+  FROM api_responses WHERE source = 'creature_detail' GROUP BY endpoint
+)
+SELECT endpoint, name, coalesce(attempts, 0) AS failed_attempts, last_attempt_at
+FROM listed LEFT JOIN tried USING (endpoint) WHERE NOT coalesce(settled, false)
+"""
+
+
+def fetch_backlog(responses: DataFrame) -> DataFrame:
+    """Listed creatures without a usable document: the endpoint to request, the name in the
+    latest listing, and the failed attempts so far. Both sides are reduced to one row per
+    endpoint before they are joined."""
+    items = expand_listing(responses, None, keep=("fetched_at", "response_id")).filter(F.col("url").isNotNull())
+    listed = items.groupBy(F.col("url").alias("endpoint")).agg(
+        F.max_by("name", F.struct("fetched_at", "response_id", "position")).alias("name"))
+    usable = (F.col("status_code") == 200) & (F.size(F.json_object_keys("body")) > 0)
+    tried = responses.filter(F.col("source") == "creature_detail").groupBy("endpoint").agg(
+        F.count("*").alias("attempts"), F.max("fetched_at").alias("last_attempt_at"),
+        F.coalesce(F.bool_or(usable), F.lit(False)).alias("settled"))
+    return (listed.join(tried, "endpoint", "left").filter(~F.coalesce("settled", F.lit(False)))
+            .select("endpoint", "name", F.coalesce("attempts", F.lit(0)).alias("failed_attempts"), "last_attempt_at"))
+
+
+def creature_fetch_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The creature detail requests that the next run still has to make."""
+    return fetch_backlog(read_table(spark, source_dir, "api_responses"))

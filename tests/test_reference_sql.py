@@ -25,6 +25,7 @@ CASES = [
     (games.game_price_changes, games.PRICE_CHANGES_SQL),
     (games.game_snapshot_freshness, games.SNAPSHOT_FRESHNESS_SQL),
     (creatures.creature_fetch_outcomes, creatures.FETCH_OUTCOMES_SQL),
+    (creatures.creature_fetch_backlog, creatures.FETCH_BACKLOG_SQL),
     (weather.weather_hourly_load, weather.HOURLY_LOAD_SQL),
     (weather.weather_daily_load, weather.DAILY_LOAD_SQL),
     (weather.weather_hourly_model, weather.HOURLY_MODEL_SQL),
@@ -61,6 +62,7 @@ CASES = [
     (corpus.corpus_column_overlay, corpus.COLUMN_OVERLAY_SQL),
     (corpus.corpus_doc_id_collisions, corpus.DOC_ID_COLLISIONS_SQL),
     (corpus.corpus_lineage_closure, corpus.LINEAGE_CLOSURE_SQL),
+    (corpus.model_build_stages, corpus.BUILD_STAGES_SQL),
     (streams.weather_hourly_stream_load, weather.HOURLY_LOAD_SQL),
     (streams.player_counts_stream_upsert, games.PLAYER_COUNTS_LOAD_SQL),
     (streams.app_details_stream_latest, games.CURRENT_APP_DETAILS_SQL),
