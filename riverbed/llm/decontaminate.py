@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import cut, lower_ascii, read
+from riverbed.llm.common import lower_ascii, read
 
 WINDOW_WORDS = 10
 BROADCAST_WINDOWS = 1_000_000  # about 100 MB of windows
@@ -55,9 +55,9 @@ def _covered(hits: Column) -> Column:
 
 def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
     """One row per document: key, text_hash, n_words, n_hit, hits (at, size) and the sorted ids of the items found."""
-    known = cut(benchmark_windows(benchmark, size=size))
-    sizes = sorted({size, *(r[0] for r in known.select("size").distinct().collect())})  # at most ``size`` values
-    small = known.count() <= BROADCAST_WINDOWS
+    known = benchmark_windows(benchmark, size=size)
+    lengths, total = known.agg(F.collect_set("size"), F.count("*")).first()  # at most ``size`` lengths
+    sizes, small = sorted({size, *lengths}), total <= BROADCAST_WINDOWS
     base = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("text_hash"),
                        words(F.col(text)).alias("tokens"))
     every = F.concat(*[windows(F.col("tokens"), n) for n in sizes])
