@@ -15,6 +15,13 @@ def test_only_the_article_is_left():
     assert extract(PAGE, None) == "Head & shoulders\nFirst bold line\nSecond line\none\ntwo"
 
 
+def test_only_an_attribute_named_hidden_hides():
+    for attributes in ('style="overflow:hidden"', "data-hidden='false'", "title=hidden", 'data-x="a hidden b" id=x', 'aria-hidden="false"'):
+        assert extract(f"<body><div {attributes}><p>Article</p></div></body>", None) == "Article"
+    for attributes in ("hidden", 'class="a" HIDDEN=""', "hidden=hidden id=x", 'aria-hidden="true"'):
+        assert extract(f"<body><div {attributes}><p>Gone</p></div><p>Article</p></body>", None) == "Article"
+
+
 def test_a_short_page_follows_its_host(spark):
     short = '<body><div class="post 3"><p>Hi.</p></div><div class="links"><p>A long list of other things that one could read here</p></div></body>'
     rows = [(i, "http://a.example/x", PAGE) for i in range(4)] + [(8, "http://A.example/y", short), (9, None, None), (10, "nonsense", "")]
