@@ -22,6 +22,18 @@ def test_only_an_attribute_named_hidden_hides():
         assert extract(f"<body><div {attributes}><p>Gone</p></div><p>Article</p></body>", None) == "Article"
 
 
+def test_nothing_beside_the_longest_part_is_lost():
+    body = "<p>" + "Most of the text. " * 40 + "</p>"
+    whole = ["Title", "Lead", ("Most of the text. " * 40).strip()]
+    menu = '<div class="top"><a href="/">Home</a> | <a href="/b">More</a></div>'
+    inside = f'{menu}<article><h1>Title</h1><p>Lead</p><div class="entry-content">{body}</div></article>'
+    beside = f'{menu}<div class="wrap"><div class="hero"><h1><a href="/t">Title</a></h1></div><p>Lead</p><div class="part">{body}</div></div>'
+    anchors = f'<div class="part">{body}</div><div class="more"><p><a name="x">Title</p><a href="/x"><p>Lead</p></div>'
+    for page in (inside, beside):
+        assert extract(page, None).split("\n") == whole
+    assert extract(anchors, None).split("\n") == [whole[2], *whole[:2]]
+
+
 def test_a_short_page_follows_its_host(spark):
     short = '<body><div class="post 3"><p>Hi.</p></div><div class="links"><p>A long list of other things that one could read here</p></div></body>'
     rows = [(i, "http://a.example/x", PAGE) for i in range(4)] + [(8, "http://A.example/y", short), (9, None, None), (10, "nonsense", "")]
