@@ -42,6 +42,14 @@ def test_a_short_page_follows_its_host(spark):
     assert out[8] == "Hi." and out[9] == out[10] == "" and out[0].startswith("Head & shoulders\n")
 
 
+def test_a_page_of_another_layout_keeps_its_article():
+    story = ("Another layout. " * 30).strip()
+    page = f'<div class="post"><p>Small box</p></div><div class="story"><h1>Title</h1><p>{story}</p></div>'
+    assert extract(page, "div.post") == f"Small box\nTitle\n{story}"
+    assert extract(page, "div.story") == f"Small box\nTitle\n{story}"
+    assert extract(page.replace("Small box", '<a href="/">Home</a>'), "div.post") == f"Title\n{story}"
+
+
 def test_archives_round_trip(spark, scratch):
     border = "x\r\n\r\nWARC/1.1\r\ny" * 3
     payloads = ["a" * 2_000, None, "", border, "a" * 2_000, "é\r\n" * 700, "short", "short", "a" * 2_000]
