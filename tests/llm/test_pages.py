@@ -34,6 +34,13 @@ def test_nothing_beside_the_longest_part_is_lost():
     assert extract(anchors, None).split("\n") == [whole[2], *whole[:2]]
 
 
+def test_link_targets_and_classes_of_headings_hide_nothing():
+    page = """<article><h1 class="page-header">Title</h1><h2 id="related-work">Related work</h2><section id="search"><p id="notice">How to <b id="share">share</b>
+a <span class="search-term">term</span></p></section><div class="section" id="menu">Menus</div><p class="ad">Buy</p><div class="share-box">Share</div></article>
+<h2 id="social">More</h2><dl><dt id="login">login()</dt></dl><div id="sidebar">Side</div>"""
+    assert extract(page, None) == "Title\nRelated work\nHow to share a term\nMenus\nMore\nlogin()"
+
+
 def test_a_short_page_follows_its_host(spark):
     short = '<body><div class="post 3"><p>Hi.</p></div><div class="links"><p>A long list of other things that one could read here</p></div></body>'
     rows = [(i, "http://a.example/x", PAGE) for i in range(4)] + [(8, "http://A.example/y", short), (9, None, None), (10, "nonsense", "")]
