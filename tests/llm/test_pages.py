@@ -41,6 +41,10 @@ a <span class="search-term">term</span></p></section><div class="section" id="me
     assert extract(page, None) == "Title\nRelated work\nHow to share a term\nMenus\nMore\nlogin()"
 
 
+def test_a_self_closed_drawing_is_empty():
+    assert extract('<p>One <svg class="icon"/>two <math/>three</p><svg><text>Gone</text></svg><p>Four</p>', None) == "One two three\nFour"
+
+
 def test_a_short_page_follows_its_host(spark):
     short = '<body><div class="post 3"><p>Hi.</p></div><div class="links"><p>A long list of other things that one could read here</p></div></body>'
     rows = [(i, "http://a.example/x", PAGE) for i in range(4)] + [(8, "http://A.example/y", short), (9, None, None), (10, "nonsense", "")]
