@@ -2,7 +2,7 @@
 
 Features are TF-IDF weights of character n-grams (one to three characters, lower case)
 hashed into a fixed table. Document frequencies are counted over all training texts;
-the model is fitted on a bounded sample with about as many rows of each language
+the model is fitted on a bounded sample with about as many distinct texts of each language
 (``TRAIN_ROWS`` in all) by follow-the-regularised-leader with L1 and L2 penalties, and its
 probabilities are calibrated with a temperature chosen on a part of the sample that
 fitting leaves out.
@@ -86,15 +86,16 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[s
     include inverse document frequencies and the temperature."""
     ship_package(docs.sparkSession)
     known = docs.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sizes = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
+    sizes = {r[0]: r[1] for r in known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02)).collect()}
     languages = sorted(sizes)
     if not languages:
         return [], np.zeros((1 << TABLE_BITS, 0), np.float32)
     idf = inverse_frequencies(known.select("text")) * SCALE
     part = TRAIN_ROWS / len(languages)
-    shares = F.create_map(*[F.lit(x) for k in languages for x in (k, int(min(1.0, part / sizes[k]) * 1_000_000))])
-    sample = known.where(F.pmod(F.xxhash64("text"), 1_000_000) < shares[F.col("lang")])
-    rows = sample.select("lang", F.xxhash64("text").alias("at"), F.arrow_udf(gram_shares, "struct<rows binary, parts binary>")("text").alias("g")).dropDuplicates(["at", "lang"]).toArrow()
+    # Hashes are spread over all signed 64-bit numbers; those up to a language's limit are its share.
+    limits = F.create_map(*[x for k in languages for x in (F.lit(k), F.lit(int(min(1.0, part / max(1, sizes[k])) * 2**64) - 2**63 - 1).cast("long"))])
+    sample = known.withColumn("at", F.xxhash64("text")).where(F.col("at") <= limits[F.col("lang")]).dropDuplicates(["at", "lang"])
+    rows = sample.select("lang", "at", F.arrow_udf(gram_shares, "struct<rows binary, parts binary>")("text").alias("g")).toArrow()
     rows = rows.sort_by([("at", "ascending"), ("lang", "ascending")]).to_pylist()
     wanted = np.array([languages.index(r["lang"]) for r in rows], int)
     examples = [(ids := np.frombuffer(r["g"]["rows"], "<u4").astype(np.int64), np.frombuffer(r["g"]["parts"], "<f4") * idf[ids]) for r in rows]

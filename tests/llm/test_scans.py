@@ -54,6 +54,16 @@ def test_languages_on_held_out_rows(spark):
     assert {r["language"]["lang"] for r in language.identify_languages(docs, training.limit(0)).collect()} == {"und"}
 
 
+def test_copies_of_one_text_do_not_crowd_out_a_language(spark, monkeypatch):
+    learned, learn = [], language.Ftrl.learn
+    monkeypatch.setattr(language, "TRAIN_ROWS", 400)
+    monkeypatch.setattr(language.Ftrl, "learn", lambda self, rows, values, target: (learned.append(int(target.argmax())), learn(self, rows, values, target))[1])
+    train = [(f"{k} text {i}", k) for k in ("xa", "xb") for i in range(1_000)] + [("copy", "xa")] * 30_000
+    language.fit(spark.createDataFrame(train, "text string, lang string"))
+    texts = [learned.count(k) / language.EPOCHS for k in (0, 1)]
+    assert all(120 < n < 200 for n in texts)  # four fifths of 200
+
+
 def test_pipeline_on_a_small_corpus(spark, data_dir):
     import corpus_pipeline
     out = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
