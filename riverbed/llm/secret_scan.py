@@ -5,8 +5,8 @@ access key id, and a long hexadecimal string. Beside them, every long run of key
 characters is read through a sliding window whose Shannon entropy is kept up to date
 from character counts; a stretch that is too random for its character class is
 reported as ``entropy``. Runs that match an allow-list (identifiers in the usual grouped
-form, dates and versions, plain words, samples) are suppressed; pattern matches
-always stay.
+form, dates and versions, plain words) are suppressed, and so are random stretches with
+a word in them that marks samples; pattern matches always stay.
 
 Positions are code points, ends exclusive. Null and empty texts have no spans;
 repeated rows are scanned alike.
@@ -34,7 +34,9 @@ RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 # Character class of a window, by the kinds of characters in it, and the bits a character from which it counts as random.
 RANDOM_BITS = {"hex": 3.0, "digits and one case": 3.4, "digits and both cases": 3.6}
 # Runs that look random but are no secrets.
-ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_=/+-]+|[A-Za-z_=/+-]+|(\w+[/_-])*\w*(example|sample|placeholder|x{6}|0{6}|123456)\w*([/_-]\w+)*", re.IGNORECASE)
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_=/+-]+|[A-Za-z_=/+-]+")
+# What marks a random stretch as a sample. A folder or name part before the key ("sample/", "samples_") does not, but "example_" does.
+SAMPLE = re.compile(r"(example|placeholder)(?![A-Za-z0-9]{0,20}/)|(sample|x{6}|0{6}|123456)(?![A-Za-z0-9]{0,20}[/_-])", re.IGNORECASE)
 PLENTY = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
 
@@ -70,6 +72,11 @@ def random_stretches(run: str) -> list[tuple[int, int]]:
     return found
 
 
+def is_sample(run: str, start: int, end: int) -> bool:
+    """Whether a sample word lies in a stretch of a run, or reaches into it."""
+    return any(m.start() < end and m.end() > start for m in SAMPLE.finditer(run, max(0, start - 10), end + 32))
+
+
 def spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all findings, in order; kind is an index of ``KINDS``."""
     found = []
@@ -80,7 +87,7 @@ def spans(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in RUN.finditer(text):
         if not ALLOWED.fullmatch(m[0]):
-            found += [(m.start() + a, 3, m.start() + b) for a, b in random_stretches(m[0])]
+            found += [(m.start() + a, 3, m.start() + b) for a, b in random_stretches(m[0]) if not is_sample(m[0], a, b)]
     return sorted(found)
 
 

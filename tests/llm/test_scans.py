@@ -26,6 +26,14 @@ def test_random_runs_and_the_allow_list():
         assert found(text) == []
 
 
+def test_only_the_stretch_with_a_sample_word_is_a_sample():
+    run = "aB3xK9pQz7Lm2Wc8Rt5Vn1Yd"  # made up
+    assert found("Q1" + "_" * 5_000) == []
+    for before in ("sample/", "sample_", "data/examples/", "sample_" + "-" * 30):
+        assert [kind for kind, text in found(before + run) if text.endswith(run)] == ["entropy"]
+    assert found("wJ4lrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY") == found(run + "123456") == []
+
+
 def test_scan_keeps_rows(docs):
     out = scan_secrets(docs)
     assert out.columns == [*docs.columns, "secrets"] and out.count() == docs.count()
