@@ -6,8 +6,9 @@ are gzip-compressed and written by Spark's text writer, so they can go to any st
 Spark writes to, and lost tasks are written again.
 
 ``read_records`` splits archives at record borders with Spark's line reader and takes
-each block by its Content-Length. A payload that holds such a border itself is
-written with chunked transfer coding, which breaks the border up.
+each block by its Content-Length. A payload that holds such a border itself, or forms one
+with the end of the HTTP header before it, is written with chunked transfer coding, which
+breaks the border up.
 
 ``transactions`` joins requests and metadata to the captures they name and gives one
 nested row per capture. A capture without one of them has null there; of several of one
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from riverbed.llm.common import new_folder, ship_package
 
 END = "\r\n"
-BORDER = "\r\n\r\nWARC/1."
+BORDER = "\r\nWARC/1."  # without the empty line before it: the line reader misses borders that begin with a repeated part
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -49,8 +50,9 @@ def _record(kind: Column | str, record: Column, block: Column, *fields: Column)
 
 
 def _chunked(payload: Column) -> Column:
-    """Chunked transfer coding with a chunk border inside every record border of the payload."""
-    parts = F.split(payload, r"(?<=\r\n\r\nWARC)(?=/1\.)")
+    """Chunked transfer coding with a chunk border inside every record border of the payload,
+    and inside what would become one after the line end of a chunk's size."""
+    parts = F.split(payload, r"(?<=WARC)(?=/1\.)")
     return F.concat(F.array_join(F.transform(parts, lambda p: F.concat(F.lower(F.hex(F.octet_length(p).cast("long"))), F.lit(END), p, F.lit(END))), ""),
                     F.lit(f"0{END}{END}"))
 
@@ -70,7 +72,7 @@ def write_archive(captures: DataFrame, folder: str, least_revisit: int = 1000) -
     name = lambda kind, capture: F.concat(F.lit(f"<urn:{kind}:"), capture, F.lit(">"))
     response, revisited = name("capture", F.col("capture")), F.col("original").isNotNull()
     payload = F.col("payload").cast("string")
-    split = F.contains(payload, F.lit(BORDER)) & ~revisited
+    split = (F.contains(payload, F.lit(BORDER)) | payload.startswith("WARC/1.")) & ~revisited
     http = F.concat(_lines("HTTP/1.1 200 OK", _field("Content-Type", "text/html; charset=utf-8"),
                            F.when(split, F.lit("Transfer-Encoding: chunked")).otherwise(_field("Content-Length", F.octet_length("payload")))), F.lit(END))
     body = F.when(revisited, F.lit("")).when(split, _chunked(payload)).otherwise(payload)

@@ -63,7 +63,8 @@ def test_a_page_of_another_layout_keeps_its_article():
 
 def test_archives_round_trip(spark, scratch):
     border = "x\r\n\r\nWARC/1.1\r\ny" * 3
-    payloads = ["a" * 2_000, None, "", border, "a" * 2_000, "é\r\n" * 700, "short", "short", "a" * 2_000]
+    payloads = ["a" * 2_000, None, "", border, "a" * 2_000, "é\r\n" * 700, "short", "short", "a" * 2_000,
+                "WARC/1.1\r\nWARC-Type: response\r\n\r\nx", "\r\nWARC/1.0\r\nWARC-Type: request\r\n\r\n\r\nWARC/1."]
     rows = [(i, f"row{n}", "http://h.example/p?q#f" if i else None, p.encode() if p is not None else None)
             for n, (i, p) in enumerate([*enumerate(payloads), (8, payloads[8])])]
     write_archive(spark.createDataFrame(rows, "key long, capture string, url string, payload binary"), f"{scratch}/warc")
@@ -82,3 +83,9 @@ def test_archives_round_trip(spark, scratch):
         kinds.setdefault(key, []).append((response["kind"], notes.get("revisit-of")))
     assert kinds[0] == kinds[4] == [("revisit", "8")] and sorted(kinds[8], key=str) == [("response", None), ("revisit", "8")]
     assert kinds[6] == kinds[7] == [("response", None)]
+
+
+def test_no_record_of_a_large_archive_is_missed(spark, scratch):
+    rows = spark.range(0, 40_000, 1, 2).selectExpr("id as key", "concat('row', id) as capture", "'http://h.example/' as url", "cast(id as string) as html")
+    write_archive(rows.selectExpr("key", "capture", "url", "cast(html as binary) as payload"), f"{scratch}/warc")
+    assert read_records(spark, f"{scratch}/warc").count() == 3 * 40_000
