@@ -14,9 +14,9 @@ The pieces are those of the pattern
 from __future__ import annotations
 
 import functools
-import unicodedata
 
 import numpy as np
+import tiktoken
 
 # Character classes.
 LETTER, NUMBER, OTHER, BLANK, LEADING_SPACE, LAST_BLANK, SHORT_QUOTE, LONG_QUOTE, TEXT_END = range(9)
@@ -67,9 +67,20 @@ FUNCTIONS, COMPOSED = _functions()
 
 @functools.cache
 def class_table() -> np.ndarray:
-    """Class of every code point: letter, number, blank or other."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
+    """Class of every code point: letter, number, blank or other.
+
+    The tokenizer library is asked, since its letters are newer than Python's: between ``a``
+    and ``1`` a letter merges with the one and a number with the other. Planes without
+    letters are left out."""
+    points = np.array([*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)])
+    ranks = {bytes([b]): b for b in range(256)} | {b"a" + bytes([b]): 256 + b for b in range(256)}
+    ranks |= {bytes([b]) + b"1": 512 + b for b in range(256) if b != ord("a")}
+    probe = tiktoken.Encoding("classes", pat_str=r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+", mergeable_ranks=ranks, special_tokens={})
+    ids = np.array(probe.encode_ordinary("".join(f"a{chr(c)}1" for c in points)))
+    first = np.flatnonzero((ids == ord("a")) | (ids >= 256) & (ids < 512))
+    table = np.full(0x110000, OTHER, np.uint8)
+    table[points[ids[first] != ord("a")]] = LETTER
+    table[points[ids[np.append(first[1:], len(ids)) - 1] >= 512]] = NUMBER
     table[WHITE_SPACE] = BLANK
     return table
 
