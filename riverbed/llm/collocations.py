@@ -72,7 +72,8 @@ def ids_by_dictionary(docs: DataFrame, words: DataFrame) -> DataFrame:
 def ids_by_join(docs: DataFrame, words: DataFrame) -> DataFrame:
     """The same by a join, for dictionaries that are too large to send."""
     tokens = F.split(F.regexp_replace(lower_ascii(F.col("text")), r"[.,;:!?\x0A-\x0D]", " \n "), r"[ \t]+")
-    each = docs.select(F.monotonically_increasing_id().alias("row"), "lang", F.posexplode(F.filter(F.array_append(tokens, F.lit("\n")), lambda w: w != "")).alias("at", "word"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "lang", F.filter(F.array_append(tokens, F.lit("\n")), lambda w: w != "").alias("tokens"))
+    each = rows.select("row", "lang", F.posexplode("tokens").alias("at", "word"))
     found = each.join(words.select("lang", "word", "id"), ["lang", "word"], "left")
     ordered = F.array_sort(F.collect_list(F.struct("at", F.coalesce("id", F.lit(0)).cast("int").alias("id"))))
     return found.groupBy("row").agg(F.transform(ordered, lambda x: x["id"]).alias("ids")).select("ids")

@@ -60,3 +60,14 @@ def test_index_finds_every_key():
         shard = token_files.Shard(token_files.pack_shard(0, 0, [None, *keys], [b""] + [np.array([i], "<u4").tobytes() for i in range(n)]) + b"\n")
         assert [shard.get(k).tolist() for k in keys] == [[i] for i in range(n)]
         assert shard.get(10**16) is None
+
+
+def test_every_code_point_is_split_like_the_libraries_do():
+    own, ranks_library = reference()
+    with open(token_files.tokenizer_file(), "rb") as f:
+        pieces = token_files.library_pieces(f.read())
+    library = Tokenizer.from_file(token_files.tokenizer_file())
+    for a in range(0, 0x110000, 4096):
+        text = "".join(f"{chr(c)}'s {chr(c)}1 " for c in range(a, a + 4096) if not 0xD800 <= c < 0xE000)
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == ranks_library.encode_ordinary(text), hex(a)
+        assert np.frombuffer(pieces.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(a)
