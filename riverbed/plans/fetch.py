@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.normalize import expand_listing
 from riverbed.plans.targets import latest_targets
+from riverbed.operators.batches import publish, read_published
+from riverbed.plans.creatures import FETCH_BACKLOG_SQL, fetch_backlog
 from riverbed.sources import requests as R
-from riverbed.sources.fetch import (attach_recorded, fetch, http_transport, no_wait, recorded_transport,
-                                   store_responses)
+from riverbed.sources.fetch import (RESPONSE_SCHEMA, Transport, attach_recorded, fetch, http_transport, no_wait,
+                                   recorded_transport, store_responses)
+from riverbed.sources.pace import ReplayTimer, Timer, at_pace, plan_sends, send_in_slices
 from riverbed.sources.tables import read_table
 from riverbed.session import warehouse_dir
 
@@ -27,6 +30,10 @@ DETAIL_ATTEMPTS = 3
 # Creature details: tasks, and requests in flight per task.
 DETAIL_TASKS = 4
 DETAIL_THREADS = 10
+# A paced run: requests a second over all sources, tasks that send them, and requests in a slice (ten minutes).
+RUN_RATE = 10
+RUN_LANES = 8
+SLICE_REQUESTS = 6_000
 
 
 def _transport(requests: DataFrame, stored: DataFrame | None):
@@ -107,3 +114,74 @@ def creature_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
     calls = stored.filter(F.col("source") == "creature_listing").groupBy("source", "request_key").agg(F.min("endpoint").alias("endpoint"))
     listings = _store(spark, source_dir, fetch_listings(calls, stored))
     return listings.unionByName(_store(spark, source_dir, fetch_creatures(spark, listings, stored)))
+
+
+# ---------------------------------------------------------------- one paced run of all sources
+
+RUN_REQUESTS = ("source string, target string, request_key string, endpoint string, requested_latitude double, "
+                "requested_longitude double, attempts int, n long, lane int, send_second long")
+
+
+def run_requests(responses: DataFrame, lists: DataFrame) -> DataFrame:
+    """Every request of the next run, once: three for each app on the latest target list, a
+    forecast for each place asked for before, and each listed creature without a usable document."""
+    apps = latest_targets(lists)
+    games = [R.build_requests(apps, source, template, ["appid"]).withColumn("target", F.col("request_key")) for source, template in R.GAME_ENDPOINTS.items()]
+    places = (responses.where(F.col("source") == "weather_forecast").groupBy(F.col("request_key").alias("key"))
+              .agg(F.max_by(F.struct("requested_latitude", "requested_longitude"), F.struct("fetched_at", "response_id")).alias("p")).select("key", "p.*"))
+    weather = R.build_requests(places, "weather_forecast", R.FORECAST_TEMPLATE, ["requested_latitude", "requested_longitude"],
+                               key=F.col("key")).withColumn("target", F.col("key"))
+    creatures = fetch_backlog(responses).select(F.lit("creature_detail").alias("source"), F.col("endpoint").alias("target"),
+                                                F.col("name").alias("request_key"), "endpoint")
+    out = weather.drop("key").unionByName(creatures, allowMissingColumns=True)
+    for part in games:
+        out = out.unionByName(part.drop("appid"), allowMissingColumns=True)
+    return out.withColumn("attempts", F.when(F.col("source") == "creature_detail", DETAIL_ATTEMPTS).otherwise(1))
+
+
+def send_run(spark: SparkSession, store: str, requests: DataFrame, transport: Transport | None = None, timer: Timer | None = None,
+             prepare=lambda part: part, rate: int = RUN_RATE, lanes: int = RUN_LANES, slice_requests: int = SLICE_REQUESTS) -> DataFrame:
+    """Send the requests of a run at one pace and store the responses under ``store``; returns the plan.
+
+    The plan is stored first and kept: called again after a stop, the run goes on with the
+    slice that it had not finished. ``prepare`` may add to a slice's requests what the
+    transport needs."""
+    if not read_published(spark, f"{store}/plan", "requests", RUN_REQUESTS).take(1):
+        publish(spark, f"{store}/plan", {"requests": plan_sends(requests, rate, lanes, ["source", "target"])})
+    planned = read_published(spark, f"{store}/plan", "requests", RUN_REQUESTS)
+    timer = timer or Timer()
+    paced = at_pace(transport or http_transport(), rate, lanes, timer)
+
+    def send(part: DataFrame) -> DataFrame:
+        dealt = prepare(part).repartitionById(lanes, F.col("lane")).sortWithinPartitions("n")
+        return fetch(dealt, paced, policy="record", sleep=lambda s: timer.sleep(int(s * 1e6)))
+
+    send_in_slices(spark, f"{store}/answers", planned, send, slice_requests)
+    return planned
+
+
+def run_responses(spark: SparkSession, store: str) -> DataFrame:
+    """All responses that a run has published so far."""
+    return read_published(spark, f"{store}/answers", "responses", RESPONSE_SCHEMA)
+
+
+def paced_fetch_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the next run of all sources from the stored responses, at the planned pace and
+    slice by slice. Stored responses and lists name the run, so new ones start a new run."""
+    stored, lists = read_table(spark, source_dir, "api_responses"), read_table(spark, source_dir, "target_lists")
+    newest = stored.agg(F.max("response_id")).first()[0], lists.agg(F.max("list_id")).first()[0]
+    planned = send_run(spark, f"{warehouse_dir(spark, source_dir)}/runs/{newest[0]}-{newest[1]}", run_requests(stored, lists), recorded_transport,
+                       ReplayTimer(), prepare=lambda part: attach_recorded(part, stored))
+    return planned.select("source", "target", "send_second")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Which request gets which second is open; the requests and the number of rows of each second are not.
+RUN_REQUESTS_SQL = """
+WITH latest AS (SELECT app_ids FROM target_lists ORDER BY loaded_at DESC, list_id DESC LIMIT 1),
+apps AS (SELECT DISTINCT CAST(CAST(trim(t, E' \\t\\n\\r\\f\\v') AS BIGINT) AS VARCHAR) AS target
+         FROM (SELECT unnest(string_split(app_ids, ',')) AS t FROM latest) WHERE trim(t, E' \\t\\n\\r\\f\\v') <> '')
+SELECT source, target FROM apps, (VALUES ('steam_store_appdetails'), ('steamcharts_chart_data'), ('steamdb_charts_probe')) AS s(source)
+UNION ALL SELECT DISTINCT source, request_key FROM api_responses WHERE source = 'weather_forecast'
+UNION ALL SELECT 'creature_detail', endpoint FROM (""" + FETCH_BACKLOG_SQL + ")"

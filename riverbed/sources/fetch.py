@@ -26,10 +26,10 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.load import number_rows, table_exists
+from riverbed.operators.load import table_exists
 
 # The fetch loop and transports run in Python workers; ship this module's code
 # with them so executors need not have the package installed.
@@ -94,7 +94,8 @@ def fetch(requests: DataFrame, transport: Transport, attempts: int = 1, policy:
           threads_per_task: int = 1) -> DataFrame:
     """One response row per attempt: each request is tried up to ``attempts``
     times while it fails (no status or status >= 400), waiting ``backoff(k)``
-    seconds after failed attempt k (1 s, then 2 s by default).
+    seconds after failed attempt k (1 s, then 2 s by default). A column
+    ``attempts`` of the requests, if there is one, sets their number for each.
 
     ``policy`` decides what a request that still fails becomes: ``raise``
     fails the job, ``record`` keeps all its attempts, ``skip`` drops it.
@@ -112,8 +113,8 @@ def fetch(requests: DataFrame, transport: Transport, attempts: int = 1, policy:
     names = [c.split(" ")[0] for c in RESPONSE_SCHEMA.split(", ")]
 
     def one(request: dict) -> list[dict]:
-        rows = []
-        for k in range(1, attempts + 1):
+        rows, most = [], int(request.get("attempts", attempts))
+        for k in range(1, most + 1):
             status, body, error, fetched_at = transport(request, k)
             if fetched_at is None:
                 fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -125,11 +126,11 @@ def fetch(requests: DataFrame, transport: Transport, attempts: int = 1, policy:
                          "body": body, "error_message": error, "fetched_at": fetched_at})
             if not _failed(status):
                 break
-            if k < attempts:
+            if k < most:
                 sleep(backoff(k))
         if _failed(rows[-1]["status_code"]):
             if policy == "raise":
-                raise RuntimeError(f"request failed after {attempts} attempt(s): {request['endpoint']}")
+                raise RuntimeError(f"request failed after {most} attempt(s): {request['endpoint']}")
             if policy == "skip":
                 return []
         return rows
@@ -155,16 +156,18 @@ def store_responses(spark: SparkSession, path: str, responses: DataFrame) -> Dat
     """Append fetched responses to the response table at ``path`` with ids
     continuing after the largest stored one; returns the rows of this call.
 
-    The responses are stored as received before they are numbered, since numbering
-    reads its input more than once and every request must be sent only once."""
+    Every request must be sent only once, so the responses are written as they come.
+    They are numbered by file and place in it, which takes no look at their bodies."""
     received = f"{path}__received/{uuid.uuid4().hex}"
     responses.write.parquet(received)
-    responses = spark.read.schema(responses.schema).parquet(received)
     start = 1
     if table_exists(spark, path):
         start = (spark.read.parquet(path).agg(F.max("response_id")).first()[0] or 0) + 1
-    batch = number_rows(responses, ["fetched_at", "source", "request_key", "attempt"], start=start,
-                        id_col="response_id")
-    batch = batch.select("response_id", *[c for c in responses.columns]).checkpoint(eager=True)
+    rows = spark.read.schema(responses.schema).parquet(received).select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    files = rows.groupBy("file").agg(F.count("*").alias("held"))
+    before = F.sum("held").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    firsts = files.select("file", "held", (F.coalesce(before, F.lit(0)) + start).alias("first"))
+    total = files.agg(F.sum("held")).first()[0] or 0
+    batch = rows.join(F.broadcast(firsts), "file").select((F.col("first") + F.col("place")).alias("response_id"), *responses.columns)
     batch.write.mode("append").parquet(path)
-    return batch
+    return spark.read.schema(batch.schema).parquet(path).where(F.col("response_id").between(start, start + total - 1))
