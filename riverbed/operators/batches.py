@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from riverbed.operators.load import fs_path
+from riverbed.session import fs_path
 
 MOST_BATCHES = 100  # published batches that a reader opens before they are merged
 ARRIVALS = "arrivals"

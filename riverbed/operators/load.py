@@ -21,18 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.operators.checks import Check, run_checks
+from riverbed.operators.releases import build_folder, release, replace_table
 from riverbed.operators.settle import keep_first, keep_latest
+from riverbed.session import fs_path
 
 log = logging.getLogger("riverbed")
 
 
-def fs_path(spark: SparkSession, path: str):
-    """The file system of a path and the path in its terms."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a written table (a folder with a commit marker or data) exists."""
     fs, p = fs_path(spark, path)
@@ -120,9 +115,9 @@ def append_log(spark: SparkSession, path: str, rows: DataFrame, order: Sequence[
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Full refresh: replace the model table at ``path`` and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Full refresh: replace the table kept under ``path`` and read it back. The old one
+    stays readable until the new one is complete (see ``riverbed.operators.releases``)."""
+    return replace_table(df, path)
 
 
 def publish_model(df: DataFrame, path: str, name: str, checks: Sequence[tuple[str, str]] = (),
@@ -133,14 +128,15 @@ def publish_model(df: DataFrame, path: str, name: str, checks: Sequence[tuple[st
     accepted values. Not-null counts are observed while the table is written
     (no second scan); uniqueness and accepted-values checks run on the written
     table. The report is written next to the table (``<path>__checks``) and
-    failures are logged, or raised when ``strict``."""
+    failures are logged. When ``strict`` they are raised, and readers keep the old table."""
     spark = df.sparkSession
     not_null = [c for c, kind in checks if kind == "not_null"]
     seen = Observation(f"checks_{name}") if not_null else None
     out = df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(f"nn_{i}") for i, c in enumerate(not_null)]) \
         if seen else df
-    out.write.mode("overwrite").parquet(path)
-    table = spark.read.parquet(path)
+    folder = build_folder(path)
+    out.write.parquet(folder)
+    table = spark.read.parquet(folder)
     rows = []
     if seen:
         found = seen.get
@@ -154,12 +150,13 @@ def publish_model(df: DataFrame, path: str, name: str, checks: Sequence[tuple[st
         report = spark.createDataFrame(rows, "table_name string, column_name string, check_name string, "
                                              "failures bigint").withColumn(
             "status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
-        report.write.mode("overwrite").parquet(path + "__checks")
+        replace_table(report, path + "__checks")
         failed = [r for r in rows if r[3] > 0]
         for t, c, kind, n in failed:
             log.warning("check %s on %s.%s failed on %s rows", kind, t, c, n)
         if failed and strict:
             raise AssertionError(f"checks failed on {name}: {failed}")
+    release(spark, path, {"table": folder})
     return table
 
 

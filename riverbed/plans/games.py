@@ -129,9 +129,9 @@ def focus_monthly(snapshots: DataFrame, points: DataFrame, app_ids: Sequence[int
     return _join_monthly(apps, monthly, small_apps=True)
 
 
-def focus_monthly_from_models(focus: DataFrame, monthly: DataFrame, small_focus: bool = True) -> DataFrame:
+def focus_monthly_from_models(focus: DataFrame, monthly: DataFrame, small_focus: bool = False) -> DataFrame:
     """The focus monthly model from the focus games and monthly players models.
-    The focus model holds one row per listed id, so it is broadcast."""
+    Pass ``small_focus`` only for a model of bounded size; otherwise Spark chooses the join."""
     return _join_monthly(focus, monthly, small_apps=small_focus)
 
 
