@@ -18,7 +18,7 @@ together. Readers settle the rows by key, so replaying after a stop changes noth
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
@@ -300,11 +300,12 @@ def ingest_source(spark: SparkSession, source_dir: str, source: str) -> str:
     return store
 
 
-def raw_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A keyed raw table: of all loaded rows of a key, the one that its rule keeps."""
+def raw_table(spark: SparkSession, store: str, name: str, added: Sequence[T.StructField] = ()) -> DataFrame:
+    """A keyed raw table: of all loaded rows of a key, the one that its rule keeps. Rows
+    loaded before one of the ``added`` columns was written read NULL there."""
     table = RAW_TABLES[name]
-    rows = read_published(spark, store, name, table.stored)
-    return table.settle(rows, table.keys, [table.fetched, "response_id", "pos"]).select(*table.schema.fieldNames())
+    rows = read_published(spark, store, name, T.StructType([*table.stored.fields, *added]))
+    return table.settle(rows, table.keys, [table.fetched, "response_id", "pos"]).select(*table.schema.fieldNames(), *[f.name for f in added])
 
 
 def supplied_keys(rows: DataFrame, table: RawTable) -> DataFrame:
