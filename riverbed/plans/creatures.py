@@ -368,3 +368,30 @@ def fetch_backlog(responses: DataFrame) -> DataFrame:
 def creature_fetch_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The creature detail requests that the next run still has to make."""
     return fetch_backlog(read_table(spark, source_dir, "api_responses"))
+
+
+RETRY_WAITS_SQL = """
+WITH tries AS (
+  SELECT *, row_number() OVER w AS n, epoch_us(started_at) - epoch_us(lag(finished_at) OVER w) AS wait
+  FROM fetch_attempts WHERE source = 'creature_detail' WINDOW w AS (PARTITION BY request_id ORDER BY started_at, attempt_id))
+SELECT request_id, first(endpoint ORDER BY n) AS endpoint, count(*) AS attempts, list(wait ORDER BY n) FILTER (WHERE n > 1) AS waits_us,
+       count(*) FILTER (WHERE n = 2 AND wait < 1000000 OR n = 3 AND wait < 2000000) AS short_waits, greatest(count(*) - 3, 0) AS extra_attempts
+FROM tries GROUP BY request_id HAVING count(*) > 1"""
+
+RETRY_WAITS_US = (1_000_000, 2_000_000)  # the waits that the policy asks for before the second and third attempt
+
+
+def retry_waits(attempts: DataFrame) -> DataFrame:
+    """Per retried request the microseconds between the end of an attempt and the start of the
+    next, how many of the policy's waits were too short, and the attempts beyond it."""
+    tried = attempts.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("started_at", "attempt_id", "finished_at", "endpoint"))).alias("tries"))
+    tries, n = F.col("tries"), F.size("tries")
+    waits = F.transform(F.slice(tries, F.lit(2), F.greatest(n - 1, F.lit(0))), lambda t, i: F.unix_micros(t["started_at"]) - F.unix_micros(F.get(tries, i)["finished_at"]))
+    found = tried.filter(n > 1).select("request_id", F.get(tries, F.lit(0))["endpoint"].alias("endpoint"), n.cast("long").alias("attempts"), waits.alias("waits_us"))
+    short = [F.coalesce((F.get("waits_us", F.lit(i)) < least).cast("long"), F.lit(0)) for i, least in enumerate(RETRY_WAITS_US)]
+    return found.withColumns({"short_waits": short[0] + short[1], "extra_attempts": F.greatest(F.col("attempts") - len(RETRY_WAITS_US) - 1, F.lit(0))})
+
+
+def fetch_retry_waits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The waits between the attempts of every retried creature detail request."""
+    return retry_waits(read_table(spark, source_dir, "fetch_attempts").filter(F.col("source") == "creature_detail"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import json_int, json_text
-from riverbed.operators.aggregate import rollup_monthly
+from riverbed.operators.aggregate import exact_mean_2dp, rollup_monthly
 from riverbed.operators.load import materialize, publish_model
 from riverbed.operators.settle import keep_latest, last_written
 from riverbed.operators.transform import attach_metrics, keep_keys
@@ -200,6 +200,27 @@ def price_changes(snapshots: DataFrame, period: str = "day") -> DataFrame:
         F.col("previous.currency").alias("previous_currency"), F.col("price.currency").alias("price_currency"))
 
 
+def price_period_players(snapshots: DataFrame, points: DataFrame) -> DataFrame:
+    """Per app and period of unchanged price, the players while that price was in force.
+
+    An app's period starts are few, so each point finds its own among them after a plain
+    join by app; points are then counted per period before anything else is shuffled."""
+    good = keep_latest(snapshots.filter(F.col("success") == F.lit(True)), ["appid", "ingested_at"], ["load_seq"])
+    first = good.groupBy(F.col("appid").alias("app_id")).agg(F.min("ingested_at").alias("valid_from"), F.min_by("price_overview", "ingested_at").alias("po"))
+    starts = first.select("app_id", "valid_from", json_int(F.col("po"), "final").alias("price_final_cents"), json_text(F.col("po"), "currency").alias("price_currency"))
+    starts = starts.unionByName(price_changes(good).select("app_id", F.col("changed_at").alias("valid_from"), "price_final_cents", "price_currency"))
+    periods = starts.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("app_id").orderBy("valid_from")))
+    settled = settle_player_counts(points.filter(F.col("source") == F.lit(SERIES_SOURCE)))
+    known = periods.groupBy(F.col("app_id").alias("appid")).agg(F.collect_list("valid_from").alias("starts"))
+    placed = settled.join(known, "appid").withColumn("valid_from", F.array_max(F.filter("starts", lambda at: at <= F.col("observed_at"))))
+    players = placed.filter(F.col("valid_from").isNotNull()).groupBy(F.col("appid").alias("app_id"), "valid_from").agg(
+        F.count("*").alias("samples"), exact_mean_2dp(F.col("concurrent_players")).alias("avg_concurrent_players"),
+        F.max("concurrent_players").alias("peak_concurrent_players"))
+    return periods.join(players, ["app_id", "valid_from"], "left").select(
+        "app_id", "valid_from", "valid_to", "price_final_cents", "price_currency", F.coalesce("samples", F.lit(0)).cast("long").alias("samples"),
+        "avg_concurrent_players", "peak_concurrent_players")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -291,6 +312,11 @@ def player_counts_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(settle_player_counts(points), path)
 
 
+def game_price_period_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players of each app in every period of unchanged price."""
+    return price_period_players(*_inputs(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SETTLED_SERIES_SQL = """
@@ -402,3 +428,22 @@ def game_snapshot_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("ingested_at").alias("latest_fetch_at"), F.max(F.when(F.col("success"), F.col("ingested_at"))).alias("latest_success_at"))
     age = F.floor((F.unix_micros("latest_fetch_at") - F.unix_micros("latest_success_at")) / 1_000_000)
     return latest.withColumn("age_seconds", age.cast("bigint"))
+
+
+PRICE_PERIOD_PLAYERS_SQL = f"""WITH {_SETTLED_SERIES_SQL},
+good AS (
+  SELECT appid, ingested_at, CAST(json_extract_string(price_overview, '$.final') AS INTEGER) AS final,
+         json_extract_string(price_overview, '$.currency') AS currency
+  FROM app_snapshots WHERE success QUALIFY row_number() OVER (PARTITION BY appid, ingested_at ORDER BY load_seq DESC) = 1),
+changes AS (
+  SELECT * FROM good WINDOW w AS (PARTITION BY appid ORDER BY ingested_at)
+  QUALIFY row_number() OVER w = 1 OR lag(final) OVER w IS DISTINCT FROM final OR lag(currency) OVER w IS DISTINCT FROM currency),
+periods AS (SELECT *, lead(ingested_at) OVER (PARTITION BY appid ORDER BY ingested_at) AS valid_to FROM changes)
+SELECT p.appid AS app_id, p.ingested_at AS valid_from, valid_to, final AS price_final_cents, currency AS price_currency,
+       count(s.appid) AS samples,
+       CASE WHEN count(concurrent_players) > 0 THEN CAST(CAST((200 * sum(concurrent_players) + count(concurrent_players))
+         // (2 * count(concurrent_players)) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) END AS avg_concurrent_players,
+       max(concurrent_players) AS peak_concurrent_players
+FROM periods p LEFT JOIN settled s ON s.appid = p.appid AND s.source = 'steamcharts' AND s.observed_at >= p.ingested_at
+     AND (valid_to IS NULL OR s.observed_at < valid_to)
+GROUP BY ALL"""

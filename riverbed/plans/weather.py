@@ -122,6 +122,23 @@ def forecast_revisions(hourly: DataFrame) -> DataFrame:
         F.max("largest").alias("max_abs_temperature_revision"))
 
 
+def forecast_accuracy(hourly: DataFrame) -> DataFrame:
+    """How far temperature forecasts were off, per place and number of days ahead.
+
+    A row loaded after its day tells the outcome of its hour, the last such row being right
+    even if its temperature is NULL; a row loaded on an earlier day is a forecast."""
+    lead = F.date_diff(F.to_date("time"), F.to_date("inserted_at"))
+    rows = hourly.select(*HOURLY_KEYS, "inserted_at", "load_seq", "temperature_2m", lead.alias("lead_days"))
+    outcomes = rows.filter("lead_days < 0").groupBy(*HOURLY_KEYS).agg(
+        F.max_by(F.struct("temperature_2m"), F.struct("inserted_at", "load_seq")).alias("outcome"))
+    forecasts = rows.filter("lead_days > 0 AND temperature_2m IS NOT NULL").dropDuplicates([*HOURLY_KEYS, "load_seq"])
+    error = F.col("temperature_2m") - F.col("outcome.temperature_2m")
+    judged = forecasts.join(outcomes, HOURLY_KEYS).withColumn("error", error).filter("error IS NOT NULL")
+    return judged.groupBy("latitude", "longitude", "lead_days").agg(
+        F.count("*").alias("forecasts"), F.avg(F.abs("error")).alias("mean_absolute_error"), F.max(F.abs("error")).alias("max_absolute_error"),
+        F.count_if(F.col("error") > 0).alias("too_warm"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -177,6 +194,11 @@ def weather_forecast_revisions(spark: SparkSession, source_dir: str) -> DataFram
     return forecast_revisions(read_table(spark, source_dir, "weather_hourly"))
 
 
+def weather_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of temperature forecasts, per place and number of days ahead."""
+    return forecast_accuracy(read_table(spark, source_dir, "weather_hourly"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _FIRST_HOURLY = """
@@ -250,3 +272,15 @@ SELECT latitude, longitude, CAST(timezone('UTC', time) AS DATE) AS observed_date
        count(*) FILTER (WHERE redelivered) AS hours_redelivered, count(*) FILTER (WHERE revised) AS hours_revised,
        max(largest) AS max_abs_temperature_revision
 FROM per_key GROUP BY 1, 2, 3"""
+
+
+FORECAST_ACCURACY_SQL = """
+WITH rows AS (
+  SELECT DISTINCT time, latitude, longitude, temperature_2m, inserted_at, load_seq,
+         date_diff('day', CAST(timezone('UTC', inserted_at) AS DATE), CAST(timezone('UTC', time) AS DATE)) AS lead_days FROM weather_hourly),
+outcomes AS (
+  SELECT * FROM rows WHERE lead_days < 0 QUALIFY row_number() OVER (PARTITION BY time, latitude, longitude ORDER BY inserted_at DESC, load_seq DESC) = 1)
+SELECT f.latitude, f.longitude, CAST(f.lead_days AS INTEGER) AS lead_days, count(*) AS forecasts, avg(abs(f.temperature_2m - o.temperature_2m)) AS mean_absolute_error,
+       max(abs(f.temperature_2m - o.temperature_2m)) AS max_absolute_error, count(*) FILTER (WHERE f.temperature_2m > o.temperature_2m) AS too_warm
+FROM rows f JOIN outcomes o USING (time, latitude, longitude)
+WHERE f.lead_days >= 1 AND f.temperature_2m IS NOT NULL AND o.temperature_2m IS NOT NULL GROUP BY ALL"""

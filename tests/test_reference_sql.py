@@ -24,6 +24,9 @@ CASES = [
     (games.player_counts_load, games.PLAYER_COUNTS_LOAD_SQL),
     (games.game_price_changes, games.PRICE_CHANGES_SQL),
     (games.game_snapshot_freshness, games.SNAPSHOT_FRESHNESS_SQL),
+    (games.game_price_period_players, games.PRICE_PERIOD_PLAYERS_SQL),
+    (weather.weather_forecast_accuracy, weather.FORECAST_ACCURACY_SQL),
+    (creatures.fetch_retry_waits, creatures.RETRY_WAITS_SQL),
     (creatures.creature_fetch_outcomes, creatures.FETCH_OUTCOMES_SQL),
     (creatures.creature_fetch_backlog, creatures.FETCH_BACKLOG_SQL),
     (weather.weather_hourly_load, weather.HOURLY_LOAD_SQL),
