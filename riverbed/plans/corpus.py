@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators import corpus as K
+from riverbed.operators.batches import publish, published, read_published
 from riverbed.session import warehouse_dir
 from riverbed.sources.tables import read_table
 
@@ -78,8 +79,50 @@ def corpus_lineage_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.lineage_closure(_nodes(spark, source_dir))
 
 
+DOCUMENTS = "unique_id string, domain string, document string, version long"
+
+
+def current_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that ``corpus_refresh`` keeps, each as last rendered."""
+    stored = read_published(spark, f"{warehouse_dir(spark, source_dir)}/corpus/refreshed", "documents", DOCUMENTS)
+    return stored.groupBy("unique_id").agg(F.max_by(F.struct("domain", "document"), "version").alias("d")).select("unique_id", "d.*")
+
+
+def corpus_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the catalog runs that no earlier call has applied: render anew the documents that
+    show a changed column, and no others. Returns the changed nodes of every document and run.
+
+    Runs are applied in order of their ids, so a run that comes late needs a new store."""
+    nodes, columns, catalog = _nodes(spark, source_dir), _columns(spark, source_dir), read_table(spark, source_dir, "catalog_columns")
+    store = f"{warehouse_dir(spark, source_dir)}/corpus/refreshed"
+    changes = K.column_changes(columns, catalog).join(K.shown_nodes(nodes), "node_id").groupBy("catalog_id", "unique_id").agg(
+        F.array_sort(F.collect_set("node_id")).alias("changed_nodes"))
+    put = lambda docs, version, runs: publish(spark, store, {"documents": docs.select("unique_id", "domain", "document", F.lit(version).cast("long").alias("version")), "runs": runs})
+    if not published(spark, store):
+        put(K.render_documents(nodes, columns), -1, catalog.select("catalog_id").limit(0))
+    applied = read_published(spark, store, "runs", "catalog_id long")
+    new = catalog.select("catalog_id").distinct().join(applied, "catalog_id", "left_anti")
+    last = new.agg(F.max("catalog_id")).first()[0]
+    if last is not None:
+        stale = changes.join(new, "catalog_id", "left_semi").select("unique_id").distinct()
+        put(K.render_documents(nodes, K.current_columns(columns, catalog), stale), last, new)
+    return changes
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+CORPUS_REFRESH_SQL = """
+WITH sets AS (
+  SELECT node_id, catalog_id, list_sort(list(DISTINCT {'n': column_name, 't': coalesce('=' || type, ''), 'd': coalesce('=' || description, '')})) AS entries
+  FROM (SELECT node_id, catalog_id, column_name, type, description FROM catalog_columns
+        UNION ALL SELECT node_id, -1, column_name, type, description FROM node_columns WHERE origin = 'observed') GROUP BY 1, 2),
+changes AS (SELECT *, lag(entries) OVER (PARTITION BY node_id ORDER BY catalog_id) AS earlier FROM sets),
+shown AS (SELECT unique_id, unique_id AS node_id FROM manifest_nodes WHERE resource_type = 'model'
+          UNION SELECT unique_id, dep FROM (SELECT unique_id, unnest(depends_on) AS dep FROM manifest_nodes WHERE resource_type = 'model')
+          WHERE starts_with(dep, 'source.') AND dep IN (SELECT unique_id FROM manifest_nodes))
+SELECT catalog_id, unique_id, list_sort(list(DISTINCT node_id)) AS changed_nodes
+FROM changes JOIN shown USING (node_id) WHERE catalog_id >= 0 AND entries IS DISTINCT FROM earlier GROUP BY ALL"""
+
 NEIGHBOUR_PROFILE_SQL = """
 WITH models AS (SELECT * FROM manifest_nodes WHERE resource_type = 'model'),
 child AS (SELECT dep AS unique_id, list_sort(list(unique_id)) AS downstream_models

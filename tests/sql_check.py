@@ -13,7 +13,7 @@ import duckdb
 TABLES = [
     "raw_customers", "api_responses", "weather_hourly", "weather_daily", "app_snapshots", "player_counts",
     "creatures", "creature_types", "creature_stats", "creature_abilities", "manifest_nodes", "node_columns",
-    "target_lists", "fetch_attempts",
+    "target_lists", "fetch_attempts", "catalog_columns",
 ]
 
 

@@ -66,6 +66,7 @@ CASES = [
     (corpus.corpus_doc_id_collisions, corpus.DOC_ID_COLLISIONS_SQL),
     (corpus.corpus_lineage_closure, corpus.LINEAGE_CLOSURE_SQL),
     (corpus.model_build_stages, corpus.BUILD_STAGES_SQL),
+    (corpus.corpus_refresh, corpus.CORPUS_REFRESH_SQL),
     (streams.weather_hourly_stream_load, weather.HOURLY_LOAD_SQL),
     (streams.player_counts_stream_upsert, games.PLAYER_COUNTS_LOAD_SQL),
     (streams.app_details_stream_latest, games.CURRENT_APP_DETAILS_SQL),
