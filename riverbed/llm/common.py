@@ -65,7 +65,16 @@ def crc_remainder(key: Column, parts: int) -> Column:
 
 def chosen(key: Column, share: float, seed: str) -> Column:
     """True for a fixed pseudo-random ``share`` of the keys, the same on every run."""
-    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1_000_000)) < int(share * 1_000_000)
+    limit = int(min(1.0, share) * 2**64) - 2**63 - 1  # hashes are spread over all signed 64-bit numbers
+    return F.xxhash64(F.lit(seed), key) <= F.lit(limit)
+
+
+def free_prefix(frame: DataFrame) -> str:
+    """The start of names that no column of the frame has, for columns added on the way."""
+    start = "_"
+    while any(c.startswith(start) for c in frame.columns):
+        start += "_"
+    return start
 
 
 def chunks(texts: list, most: int = 1_000_000) -> Iterator[tuple[int, int]]:

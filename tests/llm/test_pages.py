@@ -1,6 +1,7 @@
 """Page extraction and archives. All pages are made up."""
 
 import hashlib
+import time
 
 from riverbed.llm.extract import extract, extract_pages
 from riverbed.llm.warc import read_records, transactions, write_archive
@@ -12,14 +13,14 @@ line</p><form><input>Mail</form><div class="ad">Buy</div><ul><li>one</li><li>two
 
 
 def test_only_the_article_is_left():
-    assert extract(PAGE, None) == "Head & shoulders\nFirst bold line\nSecond line\none\ntwo"
+    assert extract(PAGE) == "Head & shoulders\nFirst bold line\nSecond line\none\ntwo"
 
 
 def test_only_an_attribute_named_hidden_hides():
     for attributes in ('style="overflow:hidden"', "data-hidden='false'", "title=hidden", 'data-x="a hidden b" id=x', 'aria-hidden="false"'):
-        assert extract(f"<body><div {attributes}><p>Article</p></div></body>", None) == "Article"
+        assert extract(f"<body><div {attributes}><p>Article</p></div></body>") == "Article"
     for attributes in ("hidden", 'class="a" HIDDEN=""', "hidden=hidden id=x", 'aria-hidden="true"'):
-        assert extract(f"<body><div {attributes}><p>Gone</p></div><p>Article</p></body>", None) == "Article"
+        assert extract(f"<body><div {attributes}><p>Gone</p></div><p>Article</p></body>") == "Article"
 
 
 def test_nothing_beside_the_longest_part_is_lost():
@@ -30,35 +31,60 @@ def test_nothing_beside_the_longest_part_is_lost():
     beside = f'{menu}<div class="wrap"><div class="hero"><h1><a href="/t">Title</a></h1></div><p>Lead</p><div class="part">{body}</div></div>'
     anchors = f'<div class="part">{body}</div><div class="more"><p><a name="x">Title</p><a href="/x"><p>Lead</p></div>'
     for page in (inside, beside):
-        assert extract(page, None).split("\n") == whole
-    assert extract(anchors, None).split("\n") == [whole[2], *whole[:2]]
+        assert extract(page).split("\n") == whole
+    assert extract(anchors).split("\n") == [whole[2], *whole[:2]]
 
 
 def test_link_targets_and_classes_of_headings_hide_nothing():
     page = """<article><h1 class="page-header">Title</h1><h2 id="related-work">Related work</h2><section id="search"><p id="notice">How to <b id="share">share</b>
 a <span class="search-term">term</span></p></section><div class="section" id="menu">Menus</div><p class="ad">Buy</p><div class="share-box">Share</div></article>
 <h2 id="social">More</h2><dl><dt id="login">login()</dt></dl><div id="sidebar">Side</div>"""
-    assert extract(page, None) == "Title\nRelated work\nHow to share a term\nMenus\nMore\nlogin()"
+    assert extract(page) == "Title\nRelated work\nHow to share a term\nMenus\nMore\nlogin()"
 
 
 def test_a_self_closed_drawing_is_empty():
-    assert extract('<p>One <svg class="icon"/>two <math/>three</p><svg><text>Gone</text></svg><p>Four</p>', None) == "One two three\nFour"
+    assert extract('<p>One <svg class="icon"/>two <math/>three</p><svg><text>Gone</text></svg><p>Four</p>') == "One two three\nFour"
 
 
-def test_a_short_page_follows_its_host(spark):
-    short = '<body><div class="post 3"><p>Hi.</p></div><div class="links"><p>A long list of other things that one could read here</p></div></body>'
-    rows = [(i, "http://a.example/x", PAGE) for i in range(4)] + [(8, "http://A.example/y", short), (9, None, None), (10, "nonsense", "")]
-    rows = [(i, u, (p or "").replace('class="wrap"', "").replace("<div >", "").replace("More</div></div>", "More</div>") if p else p) for i, u, p in rows]
-    out = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert out[8] == "Hi." and out[9] == out[10] == "" and out[0].startswith("Head & shoulders\n")
+def texts_of(spark, pages, host="http://a.example/x"):
+    rows = [(i, host, p, 1) for i, p in enumerate(pages)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, _host int")).collect()
+    assert len(found) == len(pages) and {r["_host"] for r in found} <= {1}
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
 
 
-def test_a_page_of_another_layout_keeps_its_article():
-    story = ("Another layout. " * 30).strip()
-    page = f'<div class="post"><p>Small box</p></div><div class="story"><h1>Title</h1><p>{story}</p></div>'
-    assert extract(page, "div.post") == f"Small box\nTitle\n{story}"
-    assert extract(page, "div.story") == f"Small box\nTitle\n{story}"
-    assert extract(page.replace("Small box", '<a href="/">Home</a>'), "div.post") == f"Title\n{story}"
+def test_the_host_vote_removes_an_unmarked_sidebar(spark):
+    box = '<div class="left"><p>{} things that one could also read on these pages some day</p></div>'
+    page = '<body>{}<div class="part"><h1>Title {}</h1><p>{}</p></div></body>'
+    pages = [page.format(box.format(i), i, "A long story. " * 20) for i in range(6)] + [page.format(box.format(7), 7, "Hi.")]
+    assert texts_of(spark, pages) == [f"Title {i}\n{('A long story. ' * 20).strip()}" for i in range(6)] + ["Title 7\nHi."]
+    assert extract(pages[0]).startswith("0 things")  # one page alone cannot tell
+
+
+def test_pages_of_another_layout_and_short_ones_lose_nothing(spark):
+    usual = ['<div class="part"><p>' + "Usual text. " * 30 + "</p></div>"] * 5
+    story = '<div class="part"><p>Small box</p></div><div class="tale"><h1>Title</h1><p>{}</p></div>'
+    found = texts_of(spark, [*usual, story.format("Short."), story.format("Another layout. " * 30)])
+    assert found[5] == "Small box\nTitle\nShort." and found[6] == "Small box\nTitle\n" + ("Another layout. " * 30).strip()
+
+
+def test_heads_of_articles_stay_and_lists_of_links_go():
+    assert extract("<header>Site</header><article><header><h1>Title</h1></header><p>Text</p><footer>Tags</footer></article>") == "Title\nText"
+    links = "".join(f'<li><a href="/{i}">Place {i}</a></li>' for i in range(4))
+    assert extract(f"<body><ul>{links}</ul><p>Text with <a href='/'>a link</a></p><p><a href='/m'>More</a></p></body>") == "Text with a link\nMore"
+
+
+def test_broken_markup_is_read_in_one_pass():
+    began = time.process_time()
+    for part in ('<a href="x', "<div>", "<p><b>", "</i><div><i>", "<", "<!--", "&amp", "<div class='a"):
+        extract(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 60
+    assert extract('<p>One <a href="x>two</a></p><p>Three') == "One two\nThree"
+
+
+def test_null_and_empty_pages_and_tables(spark):
+    assert texts_of(spark, [None, "", "<html></html>", "plain"], None) == ["", "", "", "plain"]
+    assert texts_of(spark, []) == []
 
 
 def test_archives_round_trip(spark, scratch):
