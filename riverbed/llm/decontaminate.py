@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import lower_ascii, read
+from riverbed.llm.common import free_prefix, lower_ascii, read
 
 WINDOW_WORDS = 10
 BROADCAST_WINDOWS = 1_000_000  # about 100 MB of windows
@@ -75,9 +75,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` in which no window of a benchmark item occurs."""
-    found = (contamination(docs, benchmark, key, text, size).where("n_hit > 0")
-             .select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash")).distinct())
-    return docs.join(found, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")
+    own = free_prefix(docs)
+    found = contamination(docs, benchmark, key, text, size).where("n_hit > 0").select(key, "text_hash").toDF(f"{own}key", f"{own}hash").distinct()
+    return docs.join(found, F.col(key).eqNullSafe(F.col(f"{own}key")) & (F.xxhash64(text) == F.col(f"{own}hash")), "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

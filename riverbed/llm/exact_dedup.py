@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import cut, lower_ascii, read
+from riverbed.llm.common import cut, free_prefix, lower_ascii, read
 
 PREFIX_CHARS = 128
 
@@ -29,13 +29,12 @@ def _shared_prefixes(docs: DataFrame, text: Column) -> DataFrame:
 
 def content_keys(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows with ``content_key``, which exactly the rows of equal text share."""
-    own = F.col(text)
-    shared = cut(_shared_prefixes(docs, own)).select(F.col("size").alias("_size"), F.col("prefix").alias("_prefix"), F.lit(True).alias("_shared"))
-    keyed = docs.withColumns({"_own_size": F.octet_length(F.coalesce(own, F.lit(""))),
-                              "_own_prefix": F.xxhash64(lower_ascii(F.substring(own, 1, PREFIX_CHARS)))})
-    joined = keyed.join(shared, (F.col("_own_size") == F.col("_size")) & (F.col("_own_prefix") == F.col("_prefix")), "left")
-    key = (F.when(F.col("_shared"), F.sha2(lower_ascii(own), 256))
-           .otherwise(F.concat_ws(":", F.col("_own_size"), F.col("_own_prefix"))))
+    own, size, prefix, shared = F.col(text), *[f"{free_prefix(docs)}{name}" for name in ("size", "prefix", "shared")]
+    several = cut(_shared_prefixes(docs, own)).toDF(size, prefix).withColumn(shared, F.lit(True))
+    keyed = docs.withColumns({size: F.octet_length(F.coalesce(own, F.lit(""))),
+                              prefix: F.xxhash64(lower_ascii(F.substring(own, 1, PREFIX_CHARS)))})
+    joined = keyed.join(several, [size, prefix], "left")
+    key = F.when(F.col(shared), F.sha2(lower_ascii(own), 256)).otherwise(F.concat_ws(":", size, prefix))
     return joined.withColumn("content_key", key).select(*[F.col(f"`{c}`") for c in docs.columns if c != "content_key"], "content_key")
 
 

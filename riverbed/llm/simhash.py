@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.common import cut, read, ship_package
+from riverbed.llm.common import chosen, cut, free_prefix, read, ship_package
 from riverbed.llm.components import components
 
 SHARD_ROWS = 4_000    # fingerprints that one task compares
@@ -147,7 +147,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, most_bits: int = 2,
     distinct = cut(marks.groupBy("print").agg(F.min("doc_id").alias("least_id")))
     total = distinct.count()
     share = min(1.0, SAMPLE_ROWS / max(total, 1))
-    sample = distinct.where(F.pmod(F.hash("print"), 1_000_000) < int(share * 1_000_000)).select("print").orderBy("print")
+    sample = distinct.where(chosen(F.col("print"), share, "tree")).select("print").orderBy("print")
     placed = np.array([r[0] for r in sample.collect()], np.int64).view(np.uint64)
     tree = build_tree(placed, most_bits, -(-total // SHARD_ROWS))
 
@@ -175,8 +175,9 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, most_bits: int = 2, key:
     """The rows of ``docs`` without near duplicates: of each group the document with the smallest
     key stays (with all rows repeated under that key, if the table has such)."""
     groups = near_duplicate_groups(docs, shingle, most_bits, key, text)
-    dropped = groups.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(dropped, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")
+    own = free_prefix(docs)
+    dropped = groups.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(key, "text_hash").toDF(f"{own}key", f"{own}hash").distinct()
+    return docs.join(dropped, F.col(key).eqNullSafe(F.col(f"{own}key")) & (F.xxhash64(text) == F.col(f"{own}hash")), "left_anti")
 
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:

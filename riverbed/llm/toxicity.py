@@ -26,7 +26,7 @@ TRAIN_ROWS = 15_000
 TABLE_BITS = 20
 EPOCHS = 8
 REJECT_SCORE = 0.7
-SETTINGS = {"alpha": 1.0, "beta": 1.0, "l1": 3.0, "l2": 0.0}
+SETTINGS = {"alpha": 4.0, "beta": 1.0, "l1": 6.0, "l2": 0.0}  # chosen on a quarter of the learning rows
 WORD_BYTES = word_bytes()
 
 
@@ -50,13 +50,15 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     A stable pseudo-random sample of about ``TRAIN_ROWS`` labelled keys is used, which
     also bounds the table that is broadcast to find their texts."""
     ship_package(docs.sparkSession)
-    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max(label).alias("_label"))
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("label"))
     share = min(1.0, TRAIN_ROWS / max(known.count(), 1))
-    sample = known.where(chosen(F.col("_key"), share, "toxicity"))
-    rows = (docs.join(F.broadcast(sample), F.col(key) == F.col("_key")).select("_key", "_label", F.arrow_udf(distinct_features, "binary")(text).alias("rows"))
-            .dropDuplicates(["_key"]).toArrow().sort_by("_key"))
+    sample = known.where(chosen(F.col("key"), share, "toxicity"))
+    texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    # Of several texts under one key the least by hash counts, so scores do not change between runs.
+    found = texts.join(F.broadcast(sample), "key").groupBy("key", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    rows = found.select("key", "label", F.arrow_udf(distinct_features, "binary")("text").alias("rows")).toArrow().sort_by("key")
     examples = [np.append(0, np.frombuffer(x.as_py(), "<u4").astype(np.int64)) for x in rows["rows"]]
-    wanted = np.array(rows["_label"].to_pylist(), float)
+    wanted = np.array(rows["label"].to_pylist(), float)
     model, order = Ftrl((1 << TABLE_BITS) + 1, 1, **SETTINGS), np.random.default_rng(1)
     for _ in range(EPOCHS):
         for i in order.permutation(len(examples)):
