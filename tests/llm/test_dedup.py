@@ -1,5 +1,6 @@
 """Exact and near duplicates against brute force."""
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -38,6 +39,30 @@ def test_one_row_of_each_exact_group_stays_whole(docs, no_docs):
     assert exact_dedup.drop_duplicates(no_docs).count() == 0
 
 
+def test_hot_and_small_exact_groups(spark):
+    # Texts of one length and one beginning, so that only whole texts tell them apart, and one with very many copies.
+    start = "x" * 200
+    texts = ["Copy"] * 3000 + [f"{start}{i // 2:04d}" for i in range(2000)] + [None, "", "copy", "cOPx"]
+    rows = [{"doc_id": i, "text": t} for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    groups = groups_by_text(rows)
+    got = exact_dedup.duplicate_groups(docs, keep=("text",)).collect()
+    assert len(got) == len(rows)
+    assert all((r["keep_id"], r["group_size"]) == (max(same), len(same)) for r in got for same in [groups[(r["text"] or "").translate(LOWER)]])
+    assert sorted(r["doc_id"] for r in exact_dedup.drop_duplicates(docs).collect()) == sorted(map(max, groups.values()))
+
+
+def test_registered_exact_duplicates(spark, data_dir):
+    found = {r["doc_id"]: r for r in exact_dedup.exact_duplicates(spark, f"{data_dir}/odd").collect()}
+    rows = spark.read.parquet(f"{data_dir}/odd/documents.parquet").select("doc_id", "text").collect()
+    groups = groups_by_text(rows)
+    assert len(found) == len(rows)
+    for r in rows:
+        text = (r["text"] or "").translate(LOWER)
+        want = (r["doc_id"], max(groups[text]), len(groups[text]), r["doc_id"] == max(groups[text]), hashlib.sha256(text.encode()).hexdigest())
+        assert tuple(found[r["doc_id"]]) == want
+
+
 def slow_fingerprint(text):
     words = [w for w in "".join(" " if c in " \t\n\x0b\x0c\r" else c for c in (text or "").translate(LOWER)).split(" ") if w]
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
