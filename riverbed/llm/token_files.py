@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -221,6 +221,35 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(documents, "partition long, sequence long, position long, key long, start long, n_tokens long, ids binary")
 
 
+def look_up(spark: SparkSession, folder: str, keys: Sequence[int]) -> DataFrame:
+    """The stored ids of one request's keys: key, ids (packed 32-bit; null for a key that no document has).
+
+    Every shard that may hold a key answers through its index. The keys themselves go to all tasks.
+    A key asked for twice gives one row; of documents that share a key, the first stored one is taken."""
+    ship_package(spark)
+    asked = np.unique(np.array(keys, np.int64))
+    shared = spark.sparkContext.broadcast(asked)
+
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column(0):
+                shard = Shard(content.as_py())
+                if not len(shard.slots):
+                    continue
+                # Documents lie in key order, those without a key first.
+                low = np.searchsorted(shared.value, shard.keys[np.argmax(shard.keyed)], "left")
+                high = np.searchsorted(shared.value, shard.keys[-1], "right")
+                for k in shared.value[low:high].tolist():
+                    if (ids := shard.get(k)) is not None:
+                        yield pa.RecordBatch.from_pylist([{"partition": int(shard.head["partition"]), "sequence": int(shard.head["sequence"]), "key": k,
+                                                           "ids": ids.astype("<u4").tobytes()}])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
+    found = files.mapInArrow(answers, "partition long, sequence long, key long, ids binary")
+    first = found.groupBy("key").agg(F.min_by("ids", F.struct("partition", "sequence")).alias("ids"))
+    return spark.createDataFrame([(k,) for k in asked.tolist()], "key long").join(first, "key", "left")
+
+
 def with_global_start(stored: DataFrame) -> DataFrame:
     """``start`` counted over all shards in order instead of within one. Only one row per shard is ordered in a single task."""
     shards = stored.groupBy("partition", "sequence").agg(F.sum("n_tokens").alias("held"))

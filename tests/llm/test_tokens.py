@@ -54,6 +54,19 @@ def test_token_files(spark, docs, no_docs, scratch):
     assert not [f for f in os.listdir(f"{scratch}/none") if f.startswith("part") and os.path.getsize(f"{scratch}/none/{f}")]
 
 
+def test_keys_are_looked_up_across_shards(spark, docs, no_docs, scratch):
+    token_files.write_token_files(docs, f"{scratch}/tokens", token_files.tokenizer_file())
+    stored = {}
+    for r in token_files.read_token_files(spark, f"{scratch}/tokens").orderBy("partition", "sequence", "position").collect():
+        stored.setdefault(r["key"], r["ids"])
+    asked = [k for k in stored if k is not None] + [-5, 0, 99, 2**62, 7, 7]
+    found = token_files.look_up(spark, f"{scratch}/tokens", asked).collect()
+    assert len(found) == len(set(asked)) and {r["key"]: r["ids"] for r in found} == {k: stored.get(k) for k in asked}
+    assert token_files.look_up(spark, f"{scratch}/tokens", []).count() == 0
+    token_files.write_token_files(no_docs, f"{scratch}/none", token_files.tokenizer_file())
+    assert [tuple(r) for r in token_files.look_up(spark, f"{scratch}/none", [1]).collect()] == [(1, None)]
+
+
 def test_index_finds_every_key():
     for n in (0, 1, 2, 3, 40, 4_000):
         keys = random.Random(n).sample(range(-10**15, 10**15), n)
