@@ -6,7 +6,8 @@ such text gets a vote: for, if it lies in the page's best container, else agains
 counted by host and path in Spark, and every page is then extracted again from its text on
 winning paths. So a sidebar without any mark goes, which is on every page and hardly ever
 part of the best container, and a page of another layout keeps its article: paths on fewer
-than ``LEAST_PAGES`` pages of a host are not judged.
+than ``LEAST_PAGES`` pages of a host are not judged. A host's losing paths go along with each
+of its pages; if they are very many, each page gets only those that it has itself.
 
 The best container is found from the whole page inwards: one is entered if it has most of the
 running text and nothing but other containers without a heading lies beside it. An element
@@ -33,13 +34,13 @@ from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.common import cut, free_prefix, read, ship_package
 
 BROADCAST_HOSTS = 5_000    # hosts whose losing paths are small enough to send to every executor
-HOST_PATHS = 200           # losing paths of a host that are dropped, those on most pages first
+HOST_PATHS = 200           # losing paths up to which all of a host's go along with each of its pages
 LEAST_PAGES = 3
 ENTERED_SHARE = 0.6        # of a container's running text that an inner one must have to be entered
 WON_SHARE = 0.5            # of the votes on a path that must be for it
@@ -254,6 +255,11 @@ def vote(pages: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([("path", pa.string()), ("won", pa.bool_())])))
 
 
+def paths_of(pages: pa.Array) -> pa.Array:
+    """For each page the paths on which it has any block."""
+    return pa.array([sorted({">".join(b.path) for b in blocks(p.as_py() or "")}) for p in pages], pa.list_(pa.string()))
+
+
 def text_at(pages: pa.Array, lost: pa.Array) -> pa.Array:
     return pa.array([extract(p.as_py() or "", frozenset(x.as_py() or ())) for p, x in zip(pages, lost)], pa.string())
 
@@ -264,23 +270,36 @@ def host_of(url: Column) -> Column:
 
 
 def losing_paths(pages: DataFrame) -> DataFrame:
-    """(host, lost): the paths that most pages of ``pages(host, html)`` with text there have outside their best container."""
+    """(host, path): the paths that most pages of ``pages(host, html)`` with text there have outside their best container."""
     votes = pages.select("host", F.explode(F.arrow_udf(vote, "array<struct<path string, won boolean>>")("html")).alias("v"))
     counts = votes.groupBy("host", "v.path").agg(F.count_if("v.won").alias("votes"), F.count("*").alias("pages"))
-    lost = counts.where((F.col("pages") >= LEAST_PAGES) & (F.col("votes") < WON_SHARE * F.col("pages")))
-    first = Window.partitionBy("host").orderBy(F.desc("pages"), "path")
-    kept = lost.withColumn("place", F.row_number().over(first)).where(F.col("place") <= HOST_PATHS)
-    return kept.groupBy("host").agg(F.array_sort(F.collect_list("path")).alias("lost"))
+    return counts.where((F.col("pages") >= LEAST_PAGES) & (F.col("votes") < WON_SHARE * F.col("pages"))).select("host", "path")
+
+
+def losing_paths_on(pages: DataFrame, losing: DataFrame) -> DataFrame:
+    """(host, digest, lost): the losing paths that each distinct page of ``pages(host, digest, html)`` has itself."""
+    own = pages.select("host", "digest", F.explode(F.arrow_udf(paths_of, "array<string>")("html")).alias("path"))
+    return own.join(losing, ["host", "path"]).groupBy("host", "digest").agg(F.collect_set("path").alias("lost"))
 
 
 def extract_pages(pages: DataFrame, url: str = "url", page: str = "html", into: str = "text") -> DataFrame:
     """The rows with the main text of each page."""
     ship_package(pages.sparkSession)
     own = free_prefix(pages)
-    hosts = cut(losing_paths(pages.select(host_of(F.col(url)).alias("host"), F.col(page).alias("html")))).toDF(f"{own}host", f"{own}lost")
+    host, lost, many, digest = (own + n for n in ("host", "lost", "many", "digest"))
+    losing = cut(losing_paths(pages.select(host_of(F.col(url)).alias("host"), F.col(page).alias("html"))))
+    crowded = losing.groupBy("host").agg((F.count("*") > HOST_PATHS).alias("many"))
+    # Only the lists of hosts with few losing paths are gathered.
+    listed = losing.join(crowded, "host").groupBy("host", "many").agg(F.collect_set(F.when(~F.col("many"), F.col("path"))).alias("lost"))
+    hosts = cut(listed.select("host", "lost", "many")).toDF(host, lost, many)
     table = F.broadcast(hosts) if hosts.count() <= BROADCAST_HOSTS else hosts
-    found = pages.join(table, host_of(F.col(url)) == F.col(f"{own}host"), "left")
-    return found.withColumn(into, F.arrow_udf(text_at, "string")(page, f"{own}lost")).drop(f"{own}host", f"{own}lost")
+    found = pages.withColumn(host, host_of(F.col(url))).join(table, host, "left")
+    if hosts.where(many).take(1):
+        rest = found.where(many).drop(lost).withColumn(digest, F.sha2(F.col(page).cast("binary"), 256))
+        on_page = losing_paths_on(rest.select(F.col(host).alias("host"), F.col(digest).alias("digest"), F.col(page).alias("html")), losing)
+        rest = rest.join(on_page.toDF(host, digest, lost), [host, digest], "left").drop(digest)
+        found = found.where(~F.coalesce(many, F.lit(False))).unionByName(rest)
+    return found.withColumn(into, F.arrow_udf(text_at, "string")(page, lost)).drop(host, lost, many)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

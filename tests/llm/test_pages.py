@@ -61,6 +61,15 @@ def test_the_host_vote_removes_an_unmarked_sidebar(spark):
     assert extract(pages[0]).startswith("0 things")  # one page alone cannot tell
 
 
+def test_a_host_with_very_many_sidebars_loses_them_all(spark):
+    names = [f"x{a}{b}" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
+    boxes = "".join(f'<div class="{n}"><p>See {n}</p></div>' for n in names)
+    linked = boxes.replace("See xpp", '<a href="/">See xpp</a>')  # no running text in the last one
+    story = ("A long story. " * 400).strip()
+    pages = [f'<body>{linked if i == 4 else boxes}<div class="part"><h1>Title {i}</h1><p>{story}</p></div></body>' for i in range(5)]
+    assert texts_of(spark, [*pages, pages[0], None]) == [f"Title {i}\n{story}" for i in (*range(5), 0)] + [""]
+
+
 def test_pages_of_another_layout_and_short_ones_lose_nothing(spark):
     usual = ['<div class="part"><p>' + "Usual text. " * 30 + "</p></div>"] * 5
     story = '<div class="part"><p>Small box</p></div><div class="tale"><h1>Title</h1><p>{}</p></div>'
