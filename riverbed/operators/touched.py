@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 from riverbed.operators.batches import compact, publish, published, read_published
 
+TASK_ROWS = 500_000  # landed rows that one task computes results from, on average
+DEALT = "dealt"      # hash of a row's group, by which rows are dealt over tasks
+
 
 class Landing(NamedTuple):
     """Landed rows with the columns of the groups, and the column that tells when a row's event was."""
@@ -36,21 +39,30 @@ def refresh_touched(spark: SparkSession, store: str, landings: Mapping[str, Land
 
     Rows equal in the columns ``load`` form one load; a load that has gained rows counts as
     new. ``compute`` gets the landed rows of some groups whole and returns their result,
-    with the columns ``group``. No group spans more than a ``period`` (day, month)."""
+    with the columns ``group``. No group spans more than a ``period`` (day, month). The rows
+    come dealt over tasks of about ``TASK_ROWS`` rows by the hash of their group, the column ``DEALT``.
+    A ``compute`` that has it among its own keys needs no other shuffle of landed rows, and its memory
+    does not grow with the landings. (Spark compares floating keys in another form than it deals them by.)"""
     first = next(iter(landings.values())).rows
     loads = T.StructType([T.StructField("landing", T.StringType()), *_fields(first, load), T.StructField("held", T.LongType())])
     found = reduce(DataFrame.unionByName, [x.rows.groupBy(*load).agg(F.count("*").alias("held")).select(F.lit(n).alias("landing"), *load, "held") for n, x in landings.items()])
     new = found.join(read_published(spark, store, "loads", loads), loads.fieldNames(), "left_anti").checkpoint()
-    result = compute({n: x.rows for n, x in landings.items()}).schema
+    dealt = F.xxhash64(*group)
+    result = compute({n: x.rows.withColumn(DEALT, dealt) for n, x in landings.items()}).schema
     versions = T.StructType([*_fields(first, group), T.StructField("version", T.LongType())])
     tables = {"loads": loads, "groups": versions, "rows": T.StructType([*result.fields, T.StructField("version", T.LongType())])}
     if new.take(1):
-        fresh = {n: x.rows.join(new.where(F.col("landing") == n), list(load), "left_semi") for n, x in landings.items()}
-        groups = reduce(DataFrame.unionByName, [df.select(*group, F.col(landings[n].event).cast("timestamp").alias("event")) for n, df in fresh.items()])
-        groups = groups.groupBy(*group).agg(F.min("event").alias("low"), F.max("event").alias("high")).checkpoint()
+        event = {n: F.col(x.event).cast("timestamp") for n, x in landings.items()}
+        spans = {n: x.rows.groupBy(*dict.fromkeys([*load, *group])).agg(F.min(event[n]).alias("low"), F.max(event[n]).alias("high")) for n, x in landings.items()}
+        fresh = [df.join(new.where(F.col("landing") == n), list(load), "left_semi").select(*group, "low", "high") for n, df in spans.items()]
+        groups = reduce(DataFrame.unionByName, fresh).groupBy(*group).agg(F.min("low").alias("low"), F.max("high").alias("high")).checkpoint()
         low, high = groups.agg(F.date_trunc(period, F.min("low")), F.date_trunc(period, F.max("high")) + F.expr(f"INTERVAL 1 {period}")).first()
-        whole = {n: x.rows.where((F.col(x.event) >= F.lit(low)) & (F.col(x.event) < F.lit(high))).join(groups.select(*group), list(group), "left_semi")
-                 for n, x in landings.items()}
+        near = {n: x.rows.where((F.col(x.event) >= F.lit(low)) & (F.col(x.event) < F.lit(high))) for n, x in landings.items()}
+        tasks = max(spark.sparkContext.defaultParallelism, sum(df.count() for df in near.values()) // TASK_ROWS + 1)
+        # Both sides are dealt alike, so that the join keeps the tasks. Groups are distinct, so it repeats no row; a
+        # semi-join would be moved before the shuffle and bring its own.
+        chosen = groups.select(*group, dealt.alias(DEALT)).repartition(tasks, DEALT)
+        whole = {n: df.withColumn(DEALT, dealt).repartition(tasks, DEALT).join(chosen, [DEALT, *group]) for n, df in near.items()}
         done = published(spark, store)
         version = F.lit(done[-1][0] + 1 if done else 0).cast("long").alias("version")
         publish(spark, store, {"loads": new, "groups": groups.select(*group, version), "rows": compute(whole).select("*", version)})

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.aggregate import exact_mean_2dp
-from riverbed.operators.settle import keep_latest
-from riverbed.operators.touched import Landing, refresh_touched
+from riverbed.operators.settle import first_written, keep_latest
+from riverbed.operators.touched import DEALT, Landing, refresh_touched
 from riverbed.plans.games import SERIES_SOURCE
-from riverbed.plans.weather import PLACE_DAY, settle_daily, settle_hourly
+from riverbed.plans.weather import PLACE_DAY
 from riverbed.session import warehouse_dir
 from riverbed.sources.tables import read_table
 
@@ -27,13 +27,13 @@ PLACE = ["latitude", "longitude"]
 
 def day_history(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """One row per load, place and day for which it stored new hours or the reported row, with
-    the day's figures right after it. Hours are first reduced to one row per load and day."""
-    day_load = [*PLACE_DAY, "inserted_at"]
-    hours = settle_hourly(hourly).groupBy(F.to_date("time").alias("observed_date"), *PLACE, "inserted_at").agg(
+    the day's figures right after it. Hours are first reduced to one row per load and day.
+    Both frames have the day as ``observed_date``, and rows are settled within it."""
+    day_load = [DEALT, *PLACE_DAY, "inserted_at"]
+    hours = first_written(hourly, [DEALT, *PLACE_DAY, "time"]).groupBy(*day_load).agg(
         F.count("*").alias("hours_added"), F.max("temperature_2m").alias("high"), F.min("temperature_2m").alias("low"),
         F.sum(F.coalesce("precipitation", F.lit(0.0))).alias("rain"))
-    reported = settle_daily(daily).select(F.col("date").alias("observed_date"), *PLACE, "inserted_at", F.lit(True).alias("reported_added"),
-                                          "temperature_2m_max", "temperature_2m_min", "precipitation_sum")
+    reported = first_written(daily, [DEALT, *PLACE_DAY]).select(*day_load, F.lit(True).alias("reported_added"), "temperature_2m_max", "temperature_2m_min", "precipitation_sum")
     steps = hours.join(reported, day_load, "full")
     so_far = Window.partitionBy(*PLACE_DAY).orderBy("inserted_at").rowsBetween(Window.unboundedPreceding, 0)
     upto = lambda f, name: f(name).over(so_far)
@@ -48,23 +48,24 @@ def day_history(hourly: DataFrame, daily: DataFrame) -> DataFrame:
 def month_history(points: DataFrame) -> DataFrame:
     """One row per load, app and month in which it brings a point, with the month's figures
     right after it. A stored count holds from its load to the next one that brings its point."""
-    stored = keep_latest(points, ["appid", "observed_at", "ingested_at"], ["load_seq"]).select("appid", "month", "observed_at", "ingested_at", "concurrent_players")
-    of_point = Window.partitionBy("appid", "observed_at").orderBy("ingested_at")
+    app_month = [DEALT, "app_id", "month"]
+    stored = keep_latest(points, [*app_month, "observed_at", "ingested_at"], ["load_seq"]).select(*app_month, "observed_at", "ingested_at", "concurrent_players")
+    of_point = Window.partitionBy(*app_month, "observed_at").orderBy("ingested_at")
     versions = stored.withColumns({"until": F.lead("ingested_at").over(of_point), "new": F.lag("ingested_at").over(of_point).isNull()})
-    loads = stored.groupBy("appid", "month").agg(F.collect_set("ingested_at").alias("loads"))
-    held = versions.join(loads, ["appid", "month"]).withColumn("load", F.explode(F.filter(
+    loads = stored.groupBy(*app_month).agg(F.collect_set("ingested_at").alias("loads"))
+    held = versions.join(loads, app_month).withColumn("load", F.explode(F.filter(
         "loads", lambda at: (at >= F.col("ingested_at")) & F.coalesce(at < F.col("until"), F.lit(True)))))
-    return held.groupBy(F.col("appid").alias("app_id"), "month", F.col("load").alias("ingested_at")).agg(
+    return held.groupBy(*app_month, F.col("load").alias("ingested_at")).agg(
         F.count_if(F.col("new") & (F.col("load") == F.col("ingested_at"))).alias("points_added"),
         exact_mean_2dp(F.col("concurrent_players")).alias("avg_concurrent_players"), F.max("concurrent_players").alias("peak_concurrent_players"),
-        F.min("concurrent_players").alias("min_concurrent_players"), F.count("*").alias("samples_in_month"))
+        F.min("concurrent_players").alias("min_concurrent_players"), F.count("*").alias("samples_in_month")).drop(DEALT)
 
 
 def weather_quality_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each load did to each day, with the day's reconciliation after it; only touched days are recomputed."""
     hourly = read_table(spark, source_dir, "weather_hourly").withColumn("observed_date", F.to_date("time"))
     daily = read_table(spark, source_dir, "weather_daily").withColumn("observed_date", F.col("date"))
-    compute = lambda rows: day_history(rows["hourly"].drop("observed_date"), rows["daily"].drop("observed_date"))
+    compute = lambda rows: day_history(rows["hourly"], rows["daily"])
     return refresh_touched(spark, f"{warehouse_dir(spark, source_dir)}/history/weather_quality", {"hourly": Landing(hourly, "time"), "daily": Landing(daily, "date")},
                            ["inserted_at", *PLACE], PLACE_DAY, "day", compute)
 

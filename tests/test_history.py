@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from riverbed.operators import touched
 from riverbed.operators.batches import published
 from riverbed.plans import games, history, weather
 from riverbed.session import warehouse_dir
@@ -67,3 +68,15 @@ def test_months_follow_revised_counts_and_others_are_left_alone(spark, scratch):
     monthly = games.monthly_players(read_table(spark, scratch, "player_counts"))
     last = found.groupBy("app_id", "month").agg(F.max_by("peak_concurrent_players", "ingested_at").alias("peak"))
     assert rows(last) == rows(monthly.select("app_id", "month", "peak_concurrent_players"))
+
+
+def test_more_landed_rows_are_dealt_over_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(touched, "TASK_ROWS", 50)
+    landed = spark.range(4000).select(F.expr("IF(id = 1000, -0.0D, id % 1000 * 0.5D)").alias("place"), F.expr("timestamp_seconds(id)").alias("time"), F.lit(1).alias("load"))
+
+    def compute(frames):
+        return frames["points"].groupBy(touched.DEALT, "place").agg(F.count("*").alias("n")).select("place", "n", F.spark_partition_id().alias("task"))
+
+    found = touched.refresh_touched(spark, f"{scratch}/store", {"points": touched.Landing(landed, "time")}, ["load"], ["place"], "day", compute)
+    assert found.count() == 1000 and found.agg(F.sum("n")).first()[0] == 4000
+    assert found.groupBy("task").agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0] < 200
