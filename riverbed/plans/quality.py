@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riverbed.operators.checks import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Check, run_checks
 from riverbed.operators.settle import first_written
 from riverbed.plans import creatures, customers, games, weather
-from riverbed.session import warehouse_dir
+from riverbed.session import runtime_setting, warehouse_dir
 from riverbed.sources.tables import read_table
 
 
@@ -112,6 +112,9 @@ def data_test_report(spark: SparkSession, source_dir: str, suite: Sequence[Check
 
 # ---------------------------------------------------------------- load contract
 
+OUTCOMES = ("conforming", "quarantined")
+
+
 def load_rules() -> dict[str, dict[str, Column]]:
     """Per landing: rule name -> condition a violating row meets. Rows breaking a
     rule are set apart, except for the rules in ``repairs()``, fixed on load."""
@@ -143,8 +146,8 @@ def _audit(df: DataFrame, rules: Mapping[str, Column], repaired: Mapping[str, tu
     quarantining = [n for n in rules if n not in repaired]
     bad = F.arrays_overlap(F.col("violations"), F.array(*[F.lit(n) for n in quarantining])) if quarantining \
         else F.lit(False)
-    marked = marked.withColumn("load_outcome", F.when(F.coalesce(bad, F.lit(False)), "quarantined")
-                               .otherwise("conforming"))
+    conforming, quarantined = OUTCOMES
+    marked = marked.withColumn("load_outcome", F.when(F.coalesce(bad, F.lit(False)), quarantined).otherwise(conforming))
     for name, (column, value) in repaired.items():
         marked = marked.withColumn(column, F.when(F.array_contains("violations", name), value)
                                    .otherwise(F.col(column)))
@@ -156,7 +159,8 @@ def load_contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     split into ``conforming`` and ``quarantined`` rows, under ``<warehouse>/audit``.
 
     The counts are observed while each landing is written, so every landing
-    is read once."""
+    is read once. A task keeps a file open for each outcome instead of sorting
+    its rows by it, so its memory does not grow with the landing."""
     base = f"{warehouse_dir(spark, source_dir)}/audit"
     fixes = repairs()
 
@@ -170,7 +174,7 @@ def load_contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
         return [(table, r, int(found[r])) for r in rules]
 
     # The landings are independent: audit them side by side.
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with runtime_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(OUTCOMES))), ThreadPoolExecutor(max_workers=4) as pool:
         counts = [row for rows in pool.map(audit, load_rules().items()) for row in rows]
     return spark.createDataFrame(counts, "table_name string, rule string, violations bigint")
 

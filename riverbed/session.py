@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,17 @@ def apply_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def runtime_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a runtime setting at a value for a while, then give it back its own."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 
 from riverbed.operators.load import (append_log, conform, ensure_table, insert_missing, load_insert_missing,
                                      number_rows, upsert)
+from riverbed.plans import quality
+from riverbed.session import warehouse_dir
+from riverbed.sources.tables import LANDING_SCHEMAS
 
 KV = "k string, v int, seq int"
 
@@ -91,3 +94,20 @@ def test_quarantined_rows_of_earlier_batches_stay(spark, scratch):
         batch = spark.createDataFrame([(None, name, 1)], "id long, name string, seq int")
         load_insert_missing(spark, f"{scratch}/table", schema, batch, ["id"], ["seq"], quarantine=f"{scratch}/bad")
     assert sorted(r["name"] for r in spark.read.parquet(f"{scratch}/bad").collect()) == ["first", "second"]
+
+
+def test_audited_rows_are_set_apart_without_sorting_them(spark, scratch, monkeypatch):
+    # Made-up creature names: one is missing, one is too long.
+    rows = {"creatures": [(1, "a"), (2, None), (3, "b" * 101)]}
+    for table in quality.load_rules():
+        schema = LANDING_SCHEMAS[table]
+        spark.createDataFrame([(*r, *[None] * (len(schema) - 2)) for r in rows.get(table, [])], schema).write.parquet(f"{scratch}/{table}.parquet")
+    setting, during, audit = "spark.sql.maxConcurrentOutputFileWriters", [], quality._audit
+    monkeypatch.setattr(quality, "_audit", lambda *args: during.append(int(spark.conf.get(setting))) or audit(*args))
+    before = spark.conf.get(setting)
+    found = {(r["table_name"], r["rule"]): r["violations"] for r in quality.load_contract_violations(spark, scratch).collect()}
+    assert {k: n for k, n in found.items() if n} == {("creatures", "name_null"): 1, ("creatures", "name_too_long"): 1}
+    written = spark.read.parquet(f"{warehouse_dir(spark, scratch)}/audit/creatures")
+    assert {(r["id"], r["load_outcome"]) for r in written.collect()} == {(1, "conforming"), (2, "quarantined"), (3, "quarantined")}
+    # A file stays open for each outcome; with fewer allowed, Spark sorts every task's rows by outcome.
+    assert len(during) == 6 and min(during) >= 2 and spark.conf.get(setting) == before
