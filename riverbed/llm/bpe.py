@@ -125,11 +125,13 @@ class PieceCache:
         found, ends = pieces(texts)
         ids = list(map(self.cache.get, found))
         if None in ids:
-            new = {p for x, p in zip(ids, found) if x is None}
+            missing = [i for i, x in enumerate(ids) if x is None]
+            new = {found[i] for i in missing}
             if len(self.cache) + len(new) > self.most:
                 self.cache.clear()
             self.learn(new)
-            ids = [self.cache[p] if x is None else x for x, p in zip(ids, found)]
+            for i in missing:
+                ids[i] = self.cache[found[i]]
         return [b"".join(ids[a:b]) for a, b in zip([0, *(e + 1 for e in ends)], ends)]
 
 

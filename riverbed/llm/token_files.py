@@ -55,9 +55,12 @@ class LibraryPieces(PieceCache):
         self.letters = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
     def learn(self, found: set[bytes]) -> None:
+        ids, ends, tokenize = [], [], self.model.tokenize
         for piece in found:
-            tokens = self.model.tokenize(piece.decode("latin-1").translate(self.letters))
-            self.cache[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+            ids += [t.id for t in tokenize(piece.decode("latin-1").translate(self.letters))]
+            ends.append(4 * len(ids))
+        data = np.array(ids, "<u4").tobytes()
+        self.cache.update(zip(found, [data[a:b] for a, b in zip([0, *ends], ends)]))
 
 
 @functools.cache
